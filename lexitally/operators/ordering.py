@@ -34,22 +34,51 @@ def _with_block(lines: DataFrame, block_lines: int) -> DataFrame:
 
 
 def with_corpus_offsets(
-    lines: DataFrame, weight: Column, *, out: str = "offset", block_lines: int = BLOCK_LINES
+    lines: DataFrame,
+    weights: Column | dict[str, Column],
+    *,
+    out: str = "offset",
+    block_lines: int = BLOCK_LINES,
 ) -> DataFrame:
-    """Add `out` = sum of `weight` over all rows before this one in corpus order."""
-    keyed = _with_block(lines.withColumn("_w", weight.cast("long")), block_lines)
-    blocks = keyed.groupBy("file_id", "_blk").agg(F.sum("_w").alias("_bw"))
+    """Add, per weight, the sum of that weight over all rows before this one in corpus order.
+
+    `weights` is one column (the result is named `out`) or a dict of result name to column.
+    """
+    if not isinstance(weights, dict):
+        weights = {out: weights}
+    names = list(weights)
+    keyed = lines
+    for i, name in enumerate(names):
+        keyed = keyed.withColumn(f"_w{i}", weights[name].cast("long"))
+    keyed = _with_block(keyed, block_lines)
+    blocks = keyed.groupBy("file_id", "_blk").agg(*[F.sum(f"_w{i}").alias(f"_bw{i}") for i in range(len(names))])
     before_block = Window.orderBy("file_id", "_blk").rowsBetween(Window.unboundedPreceding, -1)
     starts = blocks.select(
-        "file_id", "_blk", F.coalesce(F.sum("_bw").over(before_block), F.lit(0)).alias("_bstart")
+        "file_id",
+        "_blk",
+        *[F.coalesce(F.sum(f"_bw{i}").over(before_block), F.lit(0)).alias(f"_bs{i}") for i in range(len(names))],
     )
     within = Window.partitionBy("file_id", "_blk").orderBy("line_no", "line_id").rowsBetween(
         Window.unboundedPreceding, -1
     )
     joined = keyed.join(small_side(starts, MAX_BROADCAST_BLOCKS), ["file_id", "_blk"])
-    return joined.withColumn(
-        out, (F.col("_bstart") + F.coalesce(F.sum("_w").over(within), F.lit(0))).cast("long")
-    ).drop("_w", "_blk", "_bstart")
+    for i, name in enumerate(names):
+        joined = joined.withColumn(
+            name, (F.col(f"_bs{i}") + F.coalesce(F.sum(f"_w{i}").over(within), F.lit(0))).cast("long")
+        )
+    helpers = [f"_w{i}" for i in range(len(names))] + [f"_bs{i}" for i in range(len(names))] + ["_blk"]
+    return joined.drop(*helpers)
+
+
+def seen_key_fits(lines: DataFrame) -> bool:
+    """Whether `line ordinal * 2^24 + position` fits a bigint for every word of `lines`."""
+    stats = lines.agg(F.count(F.lit(1)).alias("n"), F.max(F.length("text")).alias("m")).first()
+    n_lines, longest = stats["n"] or 0, stats["m"] or 0
+    return n_lines < (1 << (63 - POS_BITS)) and (longest + 1) // 2 < (1 << POS_BITS)
+
+
+def seen_key(ordinal: str = "_ord", pos: str = "pos") -> Column:
+    return F.col(ordinal) * F.lit(1 << POS_BITS) + F.col(pos)
 
 
 def words_in_corpus_order(
@@ -64,13 +93,11 @@ def words_in_corpus_order(
     The key is a bigint `line ordinal * 2^24 + position` when both fit, which keeps a later
     `min(seen)` inside a hash aggregate; otherwise it is the struct of the order columns.
     """
-    stats = lines.agg(F.count(F.lit(1)).alias("n"), F.max(F.length("text")).alias("m")).first()
-    n_lines, longest = stats["n"] or 0, stats["m"] or 0
-    fits = n_lines < (1 << (63 - POS_BITS)) and (longest + 1) // 2 < (1 << POS_BITS)
+    fits = seen_key_fits(lines)
     if fits:
         ordered = with_corpus_offsets(lines, F.lit(1), out="_ord")
         words = explode_words(ordered, keep=["_ord", *keep], lowercase=lowercase, tokenizer=tokenizer, positions=True)
-        seen = F.col("_ord") * F.lit(1 << POS_BITS) + F.col("pos")
+        seen = seen_key()
     else:
         words = explode_words(
             lines, keep=[*CORPUS_ORDER, *keep], lowercase=lowercase, tokenizer=tokenizer, positions=True

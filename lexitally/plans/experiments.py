@@ -89,7 +89,7 @@ def count_records_text_output(spark: SparkSession, folder: str, out_dir: str | N
     counts = word_counts(corpus_lines(spark, folder), stop_list(spark, folder))
     out = out_dir or fresh_dir(spark, "count_records_text_output")
     write_count_lines(counts, out)
-    return spark.read.option("lineSep", "\n").text(out).select("value")
+    return spark.read.text(out, lineSep="\n").select("value")
 
 
 def compressed_word_counts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

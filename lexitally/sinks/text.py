@@ -134,7 +134,7 @@ def write_report(ranked: DataFrame, folder: str, name: str, *, rank_col: str = "
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """Read a report file back as (line_no, value), numbering lines from 0 in file order."""
-    whole = spark.read.option("wholetext", "true").text(path)
+    whole = spark.read.text(path, wholetext=True)
     lines = F.split(F.col("value"), "\n", -1)
     return whole.select(F.posexplode(lines).alias("line_no", "value"), F.size(lines).alias("_n")).where(
         F.col("line_no") < F.col("_n") - 1

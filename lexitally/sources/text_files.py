@@ -32,8 +32,7 @@ def read_stopword_file(spark: SparkSession, path: str) -> DataFrame:
     """Stop words, one per line; only the '\\n' terminator is removed (no trimming, no case folding)."""
     return (
         spark.read.schema(T.StructType([T.StructField("word", T.StringType(), True)]))
-        .option("lineSep", "\n")
-        .text(path)
+        .text(path, lineSep="\n")
         .select("word")
         .distinct()
     )
@@ -44,4 +43,4 @@ def read_record_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Partition folders such as `bucket=3` come back as extra columns.
     """
-    return spark.read.option("lineSep", "\n").text(path)
+    return spark.read.text(path, lineSep="\n")
