@@ -6,6 +6,7 @@ variable.
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
@@ -28,6 +29,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -55,6 +57,7 @@ def odd_folder() -> str:
 
 def duck_views(folder: str):
     con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
     return con
@@ -73,9 +76,53 @@ def out_dir(spark):
     return fresh_dir(spark, "test")
 
 
+def norm(value):
+    """Make Spark and DuckDB values comparable: rounded floats, naive UTC times, tuples."""
+    if isinstance(value, float):
+        return round(value, 6)
+    if isinstance(value, datetime.datetime) and value.tzinfo is not None:
+        return value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    if isinstance(value, list):
+        return tuple(value)
+    return value
+
+
 def rows(df) -> list[tuple]:
-    return sorted((tuple(r) for r in df.collect()), key=repr)
+    return sorted((tuple(norm(v) for v in r) for r in df.collect()), key=repr)
 
 
 def sql_rows(con, sql: str) -> list[tuple]:
-    return sorted((tuple(r) for r in con.sql(sql).fetchall()), key=repr)
+    return sorted((tuple(norm(v) for v in r) for r in con.sql(sql).fetchall()), key=repr)
+
+
+# A hand-made corpus (made up for the tests) whose results are worked out by hand.
+TINY_LINES = [
+    (0, "s0", "The zebra saw the Zebra"),
+    (1, "s0", "apple ' apple, Parliament"),
+    (2, "s1", "  the\tapple  parliament Between "),
+    (3, "s1", "parliament council zebra ' between"),
+    (4, "s1", ""),
+    (5, "s1", None),
+]
+
+
+@pytest.fixture(scope="session")
+def tiny_folder(spark) -> str:
+    """The tiny corpus as a full set of tables: one file per source, stop list 'core'."""
+    folder = tempfile.mkdtemp(prefix="lexitally-tiny-")
+    lines = [
+        (doc, 0 if src == "s0" else 1, doc + 1, src, datetime.datetime(2026, 3, 1, doc), text)
+        for doc, src, text in TINY_LINES
+    ]
+    spark.createDataFrame(
+        lines, "line_id bigint, file_id bigint, line_no bigint, source string, published_at timestamp, text string"
+    ).coalesce(1).write.parquet(f"{folder}/corpus_lines.parquet")
+    spark.createDataFrame(
+        [("core", 1, "the"), ("core", 2, "between")], "list_name string, line_no int, word string"
+    ).coalesce(1).write.parquet(f"{folder}/stopword_lists.parquet")
+    spark.createDataFrame(
+        [(0, "f0.txt", "s0", None, "lf", datetime.datetime(2026, 3, 1)),
+         (1, "f1.txt", "s1", "utf-8", "lf", datetime.datetime(2026, 3, 2))],
+        "file_id bigint, path string, source string, encoding string, line_ending string, registered_at timestamp",
+    ).coalesce(1).write.parquet(f"{folder}/corpus_files.parquet")
+    return folder
