@@ -30,8 +30,19 @@ LATENESS = "31 days"
 
 
 def distinct_lines(lines: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Drop lines whose line_id was already seen within the watermark delay."""
-    return lines.withWatermark("published_at", lateness).dropDuplicatesWithinWatermark(["line_id"])
+    """Drop lines whose line_id was already seen.
+
+    Redelivered lines are exact copies, so (line_id, published_at) identifies a line as
+    well as line_id does, and with the publication time in the key Spark releases a
+    line's state once the watermark passes it.  A line without a publication time is
+    never late and its line_id stays remembered; such lines are a small share.
+    """
+    return lines.withWatermark("published_at", lateness).dropDuplicates(["line_id", "published_at"])
+
+
+def distinct_timed_lines(lines: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Lines with a publication time, each line_id once; all state is bounded by the watermark."""
+    return distinct_lines(lines.where(F.col("published_at").isNotNull()), lateness)
 
 
 def run_update_stream(stream: DataFrame, out_dir: str, *, checkpoint: str | None = None) -> None:
@@ -72,7 +83,7 @@ def streaming_word_counts(spark: SparkSession, folder: str, out_dir: str | None
 def _windowed_counts(
     spark: SparkSession, folder: str, out: str, duration: str, slide: str | None = None
 ) -> DataFrame:
-    lines = distinct_lines(corpus_stream(spark, folder)).where(F.col("published_at").isNotNull())
+    lines = distinct_timed_lines(corpus_stream(spark, folder))
     words = _words(spark, folder, lines, ["published_at"])
     window = F.window("published_at", duration, slide) if slide else F.window("published_at", duration)
     counts = words.groupBy(window.alias("window"), "word").agg(F.count(F.lit(1)).alias("cnt"))
@@ -105,7 +116,7 @@ def trending_words_sliding(spark: SparkSession, folder: str, out_dir: str | None
 def streaming_source_volume(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Ingest monitor: distinct lines and words received per source and hour of publication."""
     out = out_dir or fresh_dir(spark, "streaming_source_volume")
-    lines = distinct_lines(corpus_stream(spark, folder)).where(F.col("published_at").isNotNull())
+    lines = distinct_timed_lines(corpus_stream(spark, folder))
     volume = lines.groupBy("source", F.window("published_at", "1 hour").alias("window")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum(word_count("text")).cast("long").alias("words")
     )
