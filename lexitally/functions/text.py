@@ -17,6 +17,15 @@ WHITESPACE_CHARS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 )
 
+# The same white-space characters as a string, for translate().
+WHITESPACE = "".join(
+    chr(c)
+    for c in [
+        *range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680,
+        *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
+    ]
+)
+
 # A word: a maximal run of characters that are not white space; punctuation stays attached.
 WORD_PATTERN = f"[^{WHITESPACE_CHARS}]+"
 
@@ -53,15 +62,24 @@ def clean_text(text: str | Column) -> Column:
     return F.trim(F.regexp_replace(blanked, F.lit("[ \\t]+"), F.lit(" ")))
 
 
+def _split_on_spaces(text: Column) -> Column:
+    return F.array_remove(F.split(text, " ", -1), "")
+
+
 def split_words(text: str | Column, tokenizer: str = "whitespace") -> Column:
-    """Array of words of `text` (NULL for NULL text, empty for blank text)."""
+    """Array of words of `text` (NULL for NULL text, empty for blank text).
+
+    White space is first mapped to ' ' with translate(), a per-character lookup, and the
+    text is then cut at single spaces; this is far cheaper than a regular expression over
+    a 29-character class and gives the same words.
+    """
     text = as_column(text)
     if tokenizer == "whitespace":
-        return F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)
+        return _split_on_spaces(F.translate(text, WHITESPACE, " " * len(WHITESPACE)))
     if tokenizer == "alnum":
         return F.regexp_extract_all(text, F.lit(ALNUM_WORD_PATTERN), 0)
     if tokenizer == "clean":
-        return F.regexp_extract_all(text, F.lit("[^ \\t]+"), 0)
+        return _split_on_spaces(text)
     raise ValueError(f"unknown tokenizer {tokenizer!r}; expected one of {TOKENIZERS}")
 
 

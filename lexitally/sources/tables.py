@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 TABLES = ("corpus_lines", "corpus_files", "stopword_lists", "job_runs", "count_records")
 DEFAULT_STOP_LIST = "core"
 
+# Inputs up to this size on disk are spread over all cores after the scan: a small table
+# stored as one Parquet row group would otherwise be read and tokenized by one task.
+# Larger inputs already split into many tasks and are never shuffled before tokenizing.
+SMALL_INPUT_BYTES = 256 * 1024 * 1024
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -22,9 +27,26 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def path_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under a file or folder, from the file system's metadata."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
+
+
+def spread_small_input(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Spread a small input over all cores; larger inputs keep their scan splits."""
+    cores = spark.sparkContext.defaultParallelism
+    if cores > 1 and path_bytes(spark, path) <= SMALL_INPUT_BYTES:
+        return df.repartition(cores)
+    return df
+
+
 def corpus_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One row per delivered corpus line: line_id, file_id, line_no, source, published_at, text."""
-    return read_table(spark, folder, "corpus_lines")
+    path = table_path(folder, "corpus_lines")
+    return spread_small_input(spark, spark.read.parquet(path), path)
 
 
 def corpus_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -75,3 +75,9 @@ def test_whitespace_tokenizer_equals_python_split(spark, texts):
     got = {r.i: r.words for r in df.select("i", split_words(fold_case("text")).alias("words")).collect()}
     for i, text in enumerate(texts):
         assert got[i] == text.lower().split(), repr(text)
+
+
+def test_whitespace_string_matches_the_pattern_class():
+    from lexitally.functions.text import WHITESPACE
+
+    assert sorted(WHITESPACE) == sorted(PY_WHITESPACE)
