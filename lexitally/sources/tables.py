@@ -49,6 +49,12 @@ def corpus_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spread_small_input(spark, spark.read.parquet(path), path)
 
 
+def text_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Any stored table with a `text` column (documents, conversations, ...) read as a corpus."""
+    path = table_path(folder, name)
+    return spread_small_input(spark, spark.read.parquet(path), path)
+
+
 def corpus_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "corpus_files")
 

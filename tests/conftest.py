@@ -55,10 +55,10 @@ def odd_folder() -> str:
     return data_folder("odd")
 
 
-def duck_views(folder: str):
+def duck_views(folder: str, extra: tuple[str, ...] = ()):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
+    for name in TABLES + tuple(extra):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
     return con
 
