@@ -29,8 +29,9 @@ POS_BITS = 24
 
 
 def _with_block(lines: DataFrame, block_lines: int) -> DataFrame:
-    # Truncating division is monotone in line_no, so blocks follow corpus order.
-    return lines.withColumn("_blk", F.expr(f"line_no div {int(block_lines)}"))
+    # Floor division (also for negative numbers) keeps blocks in line_no order.
+    size = F.lit(int(block_lines)).cast("long")
+    return lines.withColumn("_blk", ((F.col("line_no") - F.pmod(F.col("line_no"), size)) / size).cast("long"))
 
 
 def with_corpus_offsets(

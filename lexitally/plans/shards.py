@@ -24,13 +24,20 @@ from lexitally.sources.tables import corpus_lines, stop_list
 SHARD_BYTES = 512 * 1024 * 1024
 
 
-def assign_shards(lines: DataFrame, shard_bytes: int = SHARD_BYTES, *, ordinal: bool = False) -> DataFrame:
-    """Add `offset` (bytes before the row in corpus order) and `shard`; optionally `ordinal`."""
-    weights = {"offset": text_file_bytes("text")}
+def assign_shards(
+    lines: DataFrame, shard_bytes: int = SHARD_BYTES, *, ordinal: bool = False, bytes_col: str | None = None
+) -> DataFrame:
+    """Add `offset` (bytes before the row in corpus order) and `shard`; optionally `ordinal`.
+
+    With `bytes_col`, each row's size is read from that column, so `text` need not be
+    carried through the shuffle.
+    """
+    weights = {"offset": F.col(bytes_col) if bytes_col else text_file_bytes("text")}
     if ordinal:
         weights["ordinal"] = F.lit(1)
     placed = with_corpus_offsets(lines, weights)
-    return placed.withColumn("shard", F.floor(F.col("offset") / F.lit(shard_bytes)).cast("long"))
+    # Offsets are never negative, so integer division is the floor.
+    return placed.withColumn("shard", F.expr(f"offset div {int(shard_bytes)}"))
 
 
 def write_shards(lines: DataFrame, path: str, shard_bytes: int = SHARD_BYTES) -> None:
@@ -61,11 +68,11 @@ def reshard_corpus(spark: SparkSession, folder: str, out_dir: str | None = None,
 
 def shard_summary(spark: SparkSession, folder: str, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Per shard: rows, bytes, and the file and line number of its first and last row."""
-    lines = corpus_lines(spark, folder).select(*CORPUS_ORDER, "text")
-    placed = assign_shards(lines, shard_bytes).withColumn("_bytes", text_file_bytes("text"))
+    lines = corpus_lines(spark, folder).select(*CORPUS_ORDER, text_file_bytes("text").alias("bytes"))
+    placed = assign_shards(lines, shard_bytes, bytes_col="bytes")
     return placed.groupBy("shard").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum("_bytes").cast("long").alias("bytes"),
+        F.sum("bytes").cast("long").alias("bytes"),
         F.min_by("file_id", "offset").alias("first_file_id"),
         F.min_by("line_no", "offset").alias("first_line_no"),
         F.max_by("file_id", "offset").alias("last_file_id"),

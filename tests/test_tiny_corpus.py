@@ -102,3 +102,25 @@ def test_shards_of_fifty_bytes(spark, tiny_folder):
 def test_report_name_strips_only_last_extension():
     assert report_name("/data/data_2.5GB.txt", 100) == "data_2.5GB_TOP_100_WORDS.txt"
     assert report_name("corpus", 10) == "corpus_TOP_10_WORDS.txt"
+
+
+def test_offsets_do_not_depend_on_block_size(spark, folder):
+    """Running offsets with tiny blocks (many blocks per file) equal those with one block per file."""
+    from lexitally.functions.text import text_file_bytes
+    from lexitally.operators.ordering import with_corpus_offsets
+
+    lines = corpus_lines(spark, folder).select("file_id", "line_no", "line_id", text_file_bytes("text").alias("b"))
+    small = with_corpus_offsets(lines, F.col("b"), block_lines=3).select("line_id", "offset")
+    large = with_corpus_offsets(lines, F.col("b")).select("line_id", "offset")
+    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
+
+
+def test_blocks_handle_negative_line_numbers(spark):
+    from lexitally.operators.ordering import with_corpus_offsets
+
+    df = spark.createDataFrame(
+        [(1, -5, 10), (1, -1, 11), (1, 0, 12), (1, 3, 13), (2, -70000, 14), (2, 70000, 15)],
+        "file_id bigint, line_no bigint, line_id bigint",
+    )
+    got = with_corpus_offsets(df, F.lit(1), block_lines=2).orderBy("line_id").collect()
+    assert [r.offset for r in got] == [0, 1, 2, 3, 4, 5]
