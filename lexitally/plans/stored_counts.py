@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.functions.records import record_count, record_status, record_word
+from lexitally.functions.records import record_count, record_is_wellformed, record_status, record_word
 from lexitally.functions.text import WORD_PATTERN
 from lexitally.operators.counts import merge_count_tables, sum_counts
 from lexitally.operators.ranking import top_k, top_k_per_group
@@ -35,9 +35,21 @@ def validated_records(records: DataFrame) -> DataFrame:
     )
 
 
-def valid_records(records: DataFrame) -> DataFrame:
-    """Parsed (run_id, part_file, line_no, word, cnt) of the valid lines only."""
-    return records.select(*RECORD_KEY, record_word("value").alias("word"), record_count("value").alias("cnt")).where(
+def valid_records(records: DataFrame, on_malformed: str = "drop") -> DataFrame:
+    """Parsed (run_id, part_file, line_no, word, cnt) of the valid lines only.
+
+    Lines whose count is not an integer are always skipped.  A line without exactly one
+    tab is skipped with `on_malformed="drop"` and fails the job with `"error"`.
+    """
+    if on_malformed not in ("drop", "error"):
+        raise ValueError("on_malformed must be 'drop' or 'error'")
+    cnt = record_count("value")
+    if on_malformed == "error":
+        cnt = F.when(
+            ~record_is_wellformed("value"),
+            F.raise_error(F.concat(F.lit("malformed count record: "), F.col("value"))).cast("long"),
+        ).otherwise(cnt)
+    return records.select(*RECORD_KEY, record_word("value").alias("word"), cnt.alias("cnt")).where(
         F.col("cnt").isNotNull()
     )
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TEXT_SCHEMA = T.StructType([T.StructField("text", T.StringType(), True)])
@@ -28,14 +29,21 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return out
 
 
-def read_stopword_file(spark: SparkSession, path: str) -> DataFrame:
-    """Stop words, one per line; only the '\\n' terminator is removed (no trimming, no case folding)."""
-    return (
-        spark.read.schema(T.StructType([T.StructField("word", T.StringType(), True)]))
-        .text(path, lineSep="\n")
-        .select("word")
-        .distinct()
-    )
+def read_stopword_file(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Stop words, one per line, kept exactly: only the '\\n' ending each line is removed.
+
+    A byte-order mark, a '\\r' or spaces stay part of the entry, so they only match an
+    identical word.  Stop-word files are small and are read whole (the text reader would
+    drop a leading byte-order mark).
+    """
+    if isinstance(paths, str):
+        paths = [paths]
+    raw = spark.read.format("binaryFile").load(list(paths))
+    lines = F.split(F.decode(F.col("content"), "UTF-8"), "\n", -1)
+    pieces = raw.select(F.posexplode(lines).alias("i", "word"), F.size(lines).alias("n"))
+    # The newline that ends the last line does not start another entry.
+    kept = pieces.where(~((F.col("i") == F.col("n") - 1) & (F.col("word") == "")))
+    return kept.select("word").distinct()
 
 
 def read_record_lines(spark: SparkSession, path: str) -> DataFrame:
