@@ -24,7 +24,7 @@ from lexitally.sinks.text import (
     write_count_lines,
     write_report,
 )
-from lexitally.functions.text import ALNUM_WORD_PATTERN, WORD_PATTERN
+from lexitally.functions.text import ALNUM_WORD_PATTERN, NOISE_PATTERN, WORD_PATTERN
 from lexitally.sources.tables import corpus_lines, stop_list, stopword_lists
 
 LONG_WORD_LENGTH = 6
@@ -164,3 +164,42 @@ TOP100_NORMALIZED_WORDS_SQL = _ranked_sql(
 TOP100_NORMALIZED_LONG_WORDS_SQL = _ranked_sql(
     _WORDS_SQL.format(text="lower(text)", pattern=ALNUM_WORD_PATTERN), 100, "AND length(word) > 6"
 )
+
+_LOWER_COUNTS_SQL = f"""
+    SELECT word, count(*) AS cnt
+    FROM (SELECT unnest(regexp_extract_all(lower(text), '{WORD_PATTERN}')) AS word FROM corpus_lines)
+    WHERE word NOT IN ({_CORE_STOPS_SQL}) GROUP BY word
+"""
+
+WORD_FREQUENCY_TABLE_SQL = _LOWER_COUNTS_SQL
+COMPRESSED_WORD_COUNTS_SQL = _LOWER_COUNTS_SQL
+COUNT_RECORDS_TEXT_OUTPUT_SQL = f"SELECT word || chr(9) || CAST(cnt AS VARCHAR) AS value FROM ({_LOWER_COUNTS_SQL})"
+
+TOP_REPORT_FILE_SQL = f"""
+    SELECT 0 AS line_no, 'Frequency ' || chr(9) || ' Word ' AS value
+    UNION ALL
+    SELECT rank AS line_no, CAST(cnt AS VARCHAR) || chr(9) || chr(9) || word AS value FROM ({TOP100_WORDS_SQL})
+"""
+
+_NOISE_SQL = NOISE_PATTERN.replace("'", "''")
+_CLEANED_SQL = (
+    f"lower(trim(regexp_replace(regexp_replace(text, '{_NOISE_SQL}', ' ', 'g'), '[ \\t]+', ' ', 'g'), ' '))"
+)
+
+CLEANED_TOP_WORDS_SQL = _ranked_sql(
+    f"SELECT unnest(string_split({_CLEANED_SQL}, ' ')) AS word FROM corpus_lines",
+    100,
+    "AND word <> '' AND word <> chr(39)",
+)
+
+TOP100_WORDS_PER_STOP_LIST_SQL = f"""
+    WITH c AS (SELECT word, count(*) AS cnt
+               FROM (SELECT unnest(regexp_extract_all(lower(text), '{WORD_PATTERN}')) AS word FROM corpus_lines)
+               GROUP BY word),
+    l AS (SELECT DISTINCT list_name FROM stopword_lists),
+    kept AS (SELECT l.list_name, c.word, c.cnt FROM l CROSS JOIN c
+             WHERE NOT EXISTS (SELECT 1 FROM stopword_lists s WHERE s.list_name = l.list_name AND s.word = c.word)),
+    r AS (SELECT list_name, CAST(row_number() OVER (PARTITION BY list_name ORDER BY cnt DESC, word) AS INTEGER) AS rank,
+                 word, cnt FROM kept)
+    SELECT list_name, rank, word, cnt FROM r WHERE rank <= 100
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from lexitally.functions.text import text_file_bytes
+from lexitally.functions.text import WORD_PATTERN, text_file_bytes
 from lexitally.operators.counts import count_words
 from lexitally.operators.ranking import top_k_per_group
 from lexitally.operators.stopwords import drop_stopwords, small_side
@@ -227,3 +227,40 @@ FASTEST_RECIPE_PER_EXPERIMENT_SQL = f"""
     SELECT experiment, recipe, mean_mb_per_s, runs FROM m
     QUALIFY row_number() OVER (PARTITION BY experiment ORDER BY mean_mb_per_s DESC, recipe) = 1
 """
+
+_RUN_WORDS_SQL = f"""
+    WITH runs AS (SELECT run_id, coalesce(lowercase, true) AS lc, coalesce(min_length, 0) AS ml,
+                         coalesce(stop_list, 'core') AS sl, coalesce(k, 10) AS k, input_files FROM job_runs),
+    listed AS (SELECT run_id, lc, ml, sl, k, unnest(input_files) AS file_id FROM runs),
+    words AS (SELECT l.run_id, l.sl, l.ml, l.k,
+                     unnest(regexp_extract_all(CASE WHEN l.lc THEN lower(c.text) ELSE c.text END, '{WORD_PATTERN}'))
+                         AS word
+              FROM listed l JOIN corpus_lines c USING (file_id)),
+    kept AS (SELECT run_id, k, word FROM words w WHERE length(word) > ml
+             AND NOT EXISTS (SELECT 1 FROM stopword_lists s WHERE s.list_name = w.sl AND s.word = w.word))
+    SELECT run_id, k, word, count(*) AS cnt FROM kept GROUP BY run_id, k, word
+"""
+
+RUN_CONFIGURED_JOBS_SQL = f"""
+    WITH r AS (SELECT run_id, k, CAST(row_number() OVER (PARTITION BY run_id ORDER BY cnt DESC, word) AS INTEGER)
+                   AS rank, word, cnt FROM ({_RUN_WORDS_SQL}))
+    SELECT run_id, rank, word, cnt FROM r WHERE rank <= k
+"""
+
+RUN_WORD_COUNTS_SQL = f"SELECT run_id, word, cnt FROM ({_RUN_WORDS_SQL})"
+
+RUN_CONFIG_CHECKS_SQL = """
+    WITH missing AS (SELECT DISTINCT run_id FROM (SELECT run_id, unnest(input_files) AS f FROM job_runs)
+                     WHERE f IS NULL OR f NOT IN (SELECT file_id FROM corpus_files)),
+    p AS (SELECT run_id, list_sort(list_distinct(list_filter([
+            CASE WHEN k IS NOT NULL AND k <= 0 THEN 'k_not_positive' END,
+            CASE WHEN stop_list IS NOT NULL AND stop_list NOT IN (SELECT list_name FROM stopword_lists)
+                 THEN 'unknown_stop_list' END,
+            CASE WHEN len(input_files) = 0 THEN 'no_input' END,
+            CASE WHEN run_id IN (SELECT run_id FROM missing) THEN 'missing_input' END,
+            CASE WHEN len(input_files) <> len(list_distinct(input_files)) THEN 'repeated_input' END,
+            CASE WHEN finished_at < started_at THEN 'bad_times' END,
+            CASE WHEN lower(trim(status)) NOT IN ('succeeded', 'failed', 'killed', 'running') THEN 'unknown_status' END
+          ], lambda x: x IS NOT NULL))) AS problems FROM job_runs)
+    SELECT run_id, problems FROM p WHERE len(problems) > 0
+"""

@@ -149,3 +149,20 @@ PER_SHARD_WORD_COUNTS_SQL = f"""
     WHERE word NOT IN (SELECT word FROM stopword_lists WHERE list_name = 'core')
     GROUP BY shard, word
 """
+
+SHARDED_TOP_WORDS_REPORT_SQL = f"""
+    WITH w AS (
+        SELECT shard, file_id, line_no, line_id, words[pos] AS word, pos
+        FROM (SELECT shard, file_id, line_no, line_id, regexp_extract_all(lower(text), '{WORD_PATTERN}') AS words
+              FROM ({_PLACED})),
+             LATERAL (SELECT unnest(range(1, len(words) + 1)) AS pos)),
+    per_shard AS (
+        SELECT shard, word,
+               CASE WHEN word IN (SELECT word FROM stopword_lists WHERE list_name = 'core') THEN 1 ELSE count(*) END
+                   AS cnt,
+               min((file_id, line_no, line_id, pos)) AS seen
+        FROM w WHERE word <> chr(39) GROUP BY shard, word),
+    merged AS (SELECT word, CAST(sum(cnt) AS BIGINT) AS cnt, min(seen) AS seen FROM per_shard GROUP BY word)
+    SELECT CAST(row_number() OVER (ORDER BY cnt DESC, seen) AS INTEGER) AS rank, word, cnt
+    FROM merged ORDER BY cnt DESC, seen LIMIT 100
+"""

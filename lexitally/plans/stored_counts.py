@@ -232,3 +232,19 @@ ORPHAN_COUNT_OUTPUTS_SQL = """
     FROM per_run p LEFT JOIN job_runs r USING (run_id)
     WHERE r.run_id IS NULL OR lower(trim(r.status)) <> 'succeeded' OR r.finished_at IS NULL
 """
+
+
+def _audit_sql() -> str:
+    from lexitally.plans.run_log import RUN_WORD_COUNTS_SQL
+
+    return f"""
+    WITH stored AS (SELECT run_id, word, CAST(sum(cnt) AS BIGINT) AS stored_cnt FROM ({_PARSED}) GROUP BY run_id, word),
+    fresh AS ({RUN_WORD_COUNTS_SQL})
+    SELECT s.run_id, s.word, s.stored_cnt, CAST(coalesce(f.cnt, 0) AS BIGINT) AS true_cnt,
+           CASE WHEN s.stored_cnt = coalesce(f.cnt, 0) THEN 'equal'
+                WHEN s.stored_cnt < coalesce(f.cnt, 0) THEN 'under' ELSE 'over' END AS status
+    FROM stored s LEFT JOIN fresh f ON s.run_id = f.run_id AND s.word = f.word
+    """
+
+
+AUDIT_STORED_COUNTS_SQL = _audit_sql()

@@ -97,3 +97,13 @@ def incremental_word_counts(spark: SparkSession, folder: str, table_dir: str | N
     table = table_dir or fresh_dir(spark, "incremental_word_counts")
     update_word_count_table(spark, folder, table)
     return read_word_count_table(spark, table)
+
+
+def _word_counts_sql() -> str:
+    from lexitally.plans.experiments import WORD_FREQUENCY_TABLE_SQL
+
+    return WORD_FREQUENCY_TABLE_SQL
+
+
+# Reference SQL (DuckDB dialect): after all files, the table equals one batch count.
+INCREMENTAL_WORD_COUNTS_SQL = _word_counts_sql()

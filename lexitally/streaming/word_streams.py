@@ -135,15 +135,42 @@ STREAMING_WORD_COUNTS_SQL = f"""
     WHERE word NOT IN {_CORE} GROUP BY word
 """
 
+def _bucket(seconds: int) -> str:
+    return f"to_timestamp((epoch_us(published_at) // {seconds * 1_000_000}) * {seconds})"
+
+
 WINDOWED_WORD_COUNTS_SQL = f"""
-    SELECT time_bucket(INTERVAL 1 HOUR, published_at) AS window_start, word, count(*) AS cnt
+    SELECT {_bucket(3600)} AS window_start, word, count(*) AS cnt
     FROM (SELECT published_at, unnest(regexp_extract_all(lower(text), '{WORD_PATTERN}')) AS word
           FROM ({_DISTINCT}) WHERE published_at IS NOT NULL)
     WHERE word NOT IN {_CORE} GROUP BY 1, 2
 """
 
 STREAMING_SOURCE_VOLUME_SQL = f"""
-    SELECT source, time_bucket(INTERVAL 1 HOUR, published_at) AS window_start, count(*) AS lines,
+    SELECT source, {_bucket(3600)} AS window_start, count(*) AS lines,
            CAST(sum(coalesce(len(regexp_extract_all(text, '{WORD_PATTERN}')), 0)) AS BIGINT) AS words
     FROM ({_DISTINCT}) WHERE published_at IS NOT NULL GROUP BY 1, 2
 """
+
+_TIMED_WORDS = f"""
+    SELECT published_at, unnest(regexp_extract_all(lower(text), '{WORD_PATTERN}')) AS word
+    FROM ({_DISTINCT}) WHERE published_at IS NOT NULL
+"""
+
+STREAMING_TOP_WORDS_PER_DAY_SQL = f"""
+    WITH c AS (SELECT {_bucket(86400)} AS day_start, word, count(*) AS cnt
+               FROM ({_TIMED_WORDS}) WHERE word NOT IN {_CORE} GROUP BY 1, 2),
+    r AS (SELECT day_start, CAST(row_number() OVER (PARTITION BY day_start ORDER BY cnt DESC, word) AS INTEGER) AS rank,
+                 word, cnt FROM c)
+    SELECT day_start, rank, word, cnt FROM r WHERE rank <= 10
+"""
+
+TRENDING_WORDS_SLIDING_SQL = f"""
+    WITH w AS (SELECT (epoch_us(published_at) // 21600000000) * 21600 AS s, word
+               FROM ({_TIMED_WORDS}) WHERE word NOT IN {_CORE}),
+    c AS (SELECT to_timestamp(s - b * 21600) AS window_start, word, count(*) AS cnt
+          FROM w, (SELECT unnest([0, 1, 2, 3]) AS b) GROUP BY 1, 2),
+    r AS (SELECT window_start, CAST(row_number() OVER (PARTITION BY window_start ORDER BY cnt DESC, word) AS INTEGER)
+                 AS rank, word, cnt FROM c)
+    SELECT window_start, rank, word, cnt FROM r WHERE rank <= 10
+"""

@@ -9,7 +9,7 @@ import pytest
 from conftest import data_folder, duck_views, rows, sql_rows
 
 from lexitally.plans import corpus_quality, experiments, groups, local_jobs, run_log, shards, stored_counts, tokens
-from lexitally.streaming import word_streams
+from lexitally.streaming import incremental, word_streams
 
 JOBS = [
     (experiments.top100_words, experiments.TOP100_WORDS_SQL),
@@ -54,6 +54,19 @@ JOBS = [
     (word_streams.streaming_word_counts, word_streams.STREAMING_WORD_COUNTS_SQL),
     (word_streams.windowed_word_counts, word_streams.WINDOWED_WORD_COUNTS_SQL),
     (word_streams.streaming_source_volume, word_streams.STREAMING_SOURCE_VOLUME_SQL),
+    (word_streams.streaming_top_words_per_day, word_streams.STREAMING_TOP_WORDS_PER_DAY_SQL),
+    (word_streams.trending_words_sliding, word_streams.TRENDING_WORDS_SLIDING_SQL),
+    (incremental.incremental_word_counts, incremental.INCREMENTAL_WORD_COUNTS_SQL),
+    (experiments.cleaned_top_words, experiments.CLEANED_TOP_WORDS_SQL),
+    (experiments.top100_words_per_stop_list, experiments.TOP100_WORDS_PER_STOP_LIST_SQL),
+    (experiments.word_frequency_table, experiments.WORD_FREQUENCY_TABLE_SQL),
+    (experiments.compressed_word_counts, experiments.COMPRESSED_WORD_COUNTS_SQL),
+    (experiments.count_records_text_output, experiments.COUNT_RECORDS_TEXT_OUTPUT_SQL),
+    (experiments.top_report_file, experiments.TOP_REPORT_FILE_SQL),
+    (run_log.run_configured_jobs, run_log.RUN_CONFIGURED_JOBS_SQL),
+    (run_log.run_config_checks, run_log.RUN_CONFIG_CHECKS_SQL),
+    (stored_counts.audit_stored_counts, stored_counts.AUDIT_STORED_COUNTS_SQL),
+    (shards.sharded_top_words_report, shards.SHARDED_TOP_WORDS_REPORT_SQL),
 ]
 IDS = [job.__name__ for job, _ in JOBS]
 
