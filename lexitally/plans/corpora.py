@@ -32,7 +32,7 @@ def multi_corpus_top_words(spark: SparkSession, folder: str) -> DataFrame:
     return top_words(union_corpus(spark, folder), stop_list(spark, folder), 100)
 
 
-# Reference SQL (DuckDB dialect).
+# Expected-result SQL (DuckDB dialect).
 _CORE = "(SELECT word FROM stopword_lists WHERE list_name = 'core')"
 
 

@@ -94,7 +94,7 @@ def text_file_roundtrip(spark: SparkSession, folder: str, out_dir: str | None =
     return spark.read.schema(TEXT_SCHEMA).text(out)
 
 
-# Reference SQL (DuckDB dialect).
+# Expected-result SQL (DuckDB dialect).
 CORPUS_FILE_STATS_SQL = f"""
     WITH s AS (
         SELECT file_id, count(*) AS lines, count(DISTINCT line_id) AS distinct_lines,

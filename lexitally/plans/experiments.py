@@ -136,7 +136,7 @@ def top100_words_per_stop_list(spark: SparkSession, folder: str, k: int = 100) -
     return top_k_per_group(kept, ["list_name"], k).select("list_name", "rank", "word", "cnt")
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their names).
+# Expected-result SQL (DuckDB dialect, tables registered as views under their names).
 _WORDS_SQL = """
     SELECT unnest(regexp_extract_all({text}, '{pattern}')) AS word FROM corpus_lines
 """

@@ -110,7 +110,7 @@ def word_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return words.groupBy(F.length("word").alias("length")).agg(F.count(F.lit(1)).alias("cnt"))
 
 
-# Reference SQL (DuckDB dialect).
+# Expected-result SQL (DuckDB dialect).
 _LOWER_WORDS = f"unnest(regexp_extract_all(lower(text), '{WORD_PATTERN}'))"
 _CORE = "(SELECT word FROM stopword_lists WHERE list_name = 'core')"
 

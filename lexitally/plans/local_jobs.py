@@ -41,7 +41,7 @@ def capped_top_words_first_seen(spark: SparkSession, folder: str, k: int = 10) -
     return top_k(capped, k, order=_by_count_then_first_seen()).select("rank", "word", "cnt")
 
 
-# Reference SQL (DuckDB dialect).
+# Expected-result SQL (DuckDB dialect).
 _ORDERED_WORDS = f"""
     SELECT words[pos] AS word, file_id, line_no, line_id, pos
     FROM (SELECT file_id, line_no, line_id, regexp_extract_all(lower(text), '{WORD_PATTERN}') AS words

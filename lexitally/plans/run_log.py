@@ -196,7 +196,7 @@ def fastest_recipe_per_experiment(spark: SparkSession, folder: str) -> DataFrame
     )
 
 
-# Reference SQL (DuckDB dialect).
+# Expected-result SQL (DuckDB dialect).
 _SECONDS = "(epoch_us(finished_at) - epoch_us(started_at)) / 1e6"
 _FINISHED = "lower(trim(status)) = 'succeeded' AND finished_at IS NOT NULL"
 

@@ -124,7 +124,7 @@ def sharded_top_words_report(
     )
 
 
-# Reference SQL (DuckDB dialect).
+# Expected-result SQL (DuckDB dialect).
 _PLACED = f"""
     SELECT *, CAST(floor(coalesce(sum(coalesce(strlen(text), 0) + 1) OVER (
                ORDER BY file_id, line_no, line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)

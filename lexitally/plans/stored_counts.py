@@ -173,7 +173,7 @@ def audit_stored_counts(spark: SparkSession, folder: str) -> DataFrame:
     return joined.select("run_id", "word", "stored_cnt", true_cnt.alias("true_cnt"), status.alias("status"))
 
 
-# Reference SQL (DuckDB dialect).  A valid count is checked by pattern first, because
+# Expected-result SQL (DuckDB dialect).  A valid count is checked by pattern first, because
 # DuckDB's TRY_CAST also accepts decimals and exponents.
 _FIELDS = "string_split(value, chr(9))"
 _VALID = (

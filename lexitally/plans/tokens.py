@@ -29,7 +29,7 @@ def clean_corpus_text(spark: SparkSession, folder: str) -> DataFrame:
     return corpus_lines(spark, folder).select("line_id", clean_text("text").alias("text"))
 
 
-# Reference SQL (DuckDB dialect).  Positions are 0-based.
+# Expected-result SQL (DuckDB dialect).  Positions are 0-based.
 TOKENIZE_LINES_SQL = f"""
     SELECT line_id, CAST(pos - 1 AS INTEGER) AS pos, words[pos] AS word
     FROM (SELECT line_id, regexp_extract_all(lower(text), '{WORD_PATTERN}') AS words FROM corpus_lines),

@@ -105,5 +105,5 @@ def _word_counts_sql() -> str:
     return WORD_FREQUENCY_TABLE_SQL
 
 
-# Reference SQL (DuckDB dialect): after all files, the table equals one batch count.
+# Expected-result SQL (DuckDB dialect): after all files, the table equals one batch count.
 INCREMENTAL_WORD_COUNTS_SQL = _word_counts_sql()

@@ -125,7 +125,7 @@ def streaming_source_volume(spark: SparkSession, folder: str, out_dir: str | Non
     return latest_values(spark, f"{out}/log", ["source", "window_start"], ["lines", "words"])
 
 
-# Reference SQL (DuckDB dialect).  Streams count each line_id once.
+# Expected-result SQL (DuckDB dialect).  Streams count each line_id once.
 _DISTINCT = "SELECT * FROM corpus_lines QUALIFY row_number() OVER (PARTITION BY line_id) = 1"
 _CORE = "(SELECT word FROM stopword_lists WHERE list_name = 'core')"
 

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL, compared with it on sf0.01 and on the odd tables.
+"""Every job that has expected-result SQL, compared with it on sf0.01 and on the odd tables.
 
 The odd tables add NULLs, repeated rows and repeated keys.  Rows compare as multisets.
 """
@@ -78,6 +78,6 @@ def scale(request):
 
 
 @pytest.mark.parametrize("job,sql", JOBS, ids=IDS)
-def test_job_matches_reference_sql(spark, scale, job, sql):
+def test_job_matches_expected_sql(spark, scale, job, sql):
     folder, con = scale
     assert rows(job(spark, folder)) == sql_rows(con, sql)

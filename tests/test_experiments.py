@@ -1,4 +1,4 @@
-"""The corpus-wide experiments against their reference SQL, and their stored files."""
+"""The corpus-wide experiments against their expected-result SQL, and their stored files."""
 
 from __future__ import annotations
 
