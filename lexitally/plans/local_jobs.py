@@ -13,8 +13,6 @@ from lexitally.operators.tokens import drop_lone_apostrophe
 from lexitally.plans.words import word_counts
 from lexitally.sources.tables import corpus_lines, stop_list
 
-FIRST_SEEN_ORDER = ("cnt", "seen")
-
 
 def _by_count_then_first_seen():
     return [F.desc("cnt"), F.asc("seen")]

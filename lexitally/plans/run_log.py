@@ -20,7 +20,7 @@ from lexitally.operators.ranking import top_k_per_group
 from lexitally.operators.stopwords import drop_stopwords, small_side
 from lexitally.operators.tokens import explode_words
 from lexitally.session import fresh_dir
-from lexitally.sinks.text import read_ranked_lines, write_count_lines
+from lexitally.sinks.text import read_ranked_lines
 from lexitally.sources.tables import DEFAULT_STOP_LIST, corpus_files, corpus_lines, job_runs, stopword_lists
 
 DEFAULT_K = 10

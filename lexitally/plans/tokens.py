@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lexitally.functions.text import ALNUM_WORD_PATTERN, NOISE_PATTERN, WORD_PATTERN, clean_text
 from lexitally.operators.tokens import explode_words

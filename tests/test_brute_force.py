@@ -46,7 +46,7 @@ def _run_counts(folder, lines, run):
     return counts
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_run_configured_jobs(spark, scale):
     folder = data_folder(scale)
     lines = brute.load(folder, "corpus_lines")
@@ -66,7 +66,10 @@ def test_rerunning_a_run_replaces_only_its_output(spark, folder, out_dir):
     assert sorted(tuple(r) for r in again.collect()) == before
 
 
-def test_audit_stored_counts(spark, folder, lines):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_audit_stored_counts(spark, scale):
+    folder = data_folder(scale)
+    lines = brute.load(folder, "corpus_lines")
     runs = {r["run_id"]: r for r in brute.load(folder, "job_runs")}
     stored = Counter()
     for rec in brute.load(folder, "count_records"):
@@ -83,7 +86,9 @@ def test_audit_stored_counts(spark, folder, lines):
     assert sorted(got) == sorted(expected)
 
 
-def test_run_config_checks(spark, folder):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_run_config_checks(spark, scale):
+    folder = data_folder(scale)
     lists = {r["list_name"] for r in brute.load(folder, "stopword_lists")}
     files = {r["file_id"] for r in brute.load(folder, "corpus_files")}
     expected = []
@@ -122,8 +127,10 @@ def test_top100_words_per_stop_list(spark, folder, lines):
     assert sorted(got) == sorted(expected)
 
 
-@pytest.mark.parametrize("shard_bytes", [200_000, 536870912])
-def test_sharded_top_words_report(spark, folder, lines, out_dir, shard_bytes):
+@pytest.mark.parametrize("scale,shard_bytes", [("sf0.01", 200_000), ("sf0.01", 536870912), ("odd", 150_000)])
+def test_sharded_top_words_report(spark, out_dir, scale, shard_bytes):
+    folder = data_folder(scale)
+    lines = brute.load(folder, "corpus_lines")
     stops = brute.stop_set(folder)
     offset, merged, first = 0, Counter(), {}
     per_shard = defaultdict(Counter)
