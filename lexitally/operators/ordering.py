@@ -1,15 +1,21 @@
-"""Operators that depend on corpus order: running offsets, first appearance, prior maxima.
+"""Operators that depend on corpus order: running totals, shards, first appearance, prior maxima.
 
 Corpus order sorts rows by (file_id, line_no, line_id); equal keys are identical copies.
-A running total over the whole corpus is computed in two levels so that no task holds
-more than one block of lines:
-
-1. rows are grouped into blocks of `BLOCK_LINES` consecutive line numbers of one file,
-   and a small table of per-block totals gets its own running sum;
-2. the block starts are joined back (broadcast when the block table is small enough)
-   and a window within each block adds the rows before it.
-
-A file holding a third of the corpus is therefore still spread over many blocks.
+Rows are grouped into blocks of `BLOCK_LINES` consecutive line numbers of one file.  The
+block table has one row per block, with its totals, the totals of all blocks before it,
+and its index in corpus order.  It is computed from a narrow scan, is small (about one
+row per 65,536 lines), and is checkpointed so the questions below read it once:
+
+- a row's running group (such as its 512 MiB shard) comes straight from its block when
+  the block lies inside one group; only blocks that straddle a group boundary (at most
+  one per boundary) order their own rows with a window;
+- a word's first appearance is packed into one bigint (block index, line within the
+  block, position) so that `min()` stays a hash aggregate and no row is shuffled;
+- running offsets for every row, when a job needs them, come from a window inside each
+  block added to the block's start.
+
+No task holds more than one block of lines, so a file holding a third of the corpus is
+spread over many tasks.
 """
 
 from __future__ import annotations
@@ -25,15 +31,42 @@ from lexitally.operators.tokens import explode_words
 CORPUS_ORDER = ("file_id", "line_no", "line_id")
 BLOCK_LINES = 1 << 16
 MAX_BROADCAST_BLOCKS = 2_000_000
+# Straddling blocks' file ids are pushed into the scan as a filter up to this many files.
+MAX_PUSHED_FILES = 100_000
 POS_BITS = 24
 
 
-def _with_block(lines: DataFrame, block_lines: int) -> DataFrame:
-    # Floor division (also for negative numbers) keeps blocks in line_no order.
+def with_block(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """Add `_blk`, the block of the row's line number (floor division, also below zero)."""
     size = F.lit(int(block_lines)).cast("long")
     return lines.withColumn("_blk", ((F.col("line_no") - F.pmod(F.col("line_no"), size)) / size).cast("long"))
 
 
+def block_table(keyed: DataFrame, sums: Sequence[str] = (), aggs: Sequence[Column] = ()) -> DataFrame:
+    """One checkpointed row per block of `keyed` (which has `_blk`).
+
+    For each column in `sums`: its total in the block and `_start_<col>`, its total over all
+    earlier blocks.  `_block_idx` numbers blocks 0, 1, ... in corpus order.  The running
+    sums run over the small block table in one task.
+    """
+    blocks = keyed.groupBy("file_id", "_blk").agg(
+        *[F.sum(c).cast("long").alias(c) for c in sums], *aggs, F.count(F.lit(1)).alias("_rows")
+    )
+    order = Window.orderBy("file_id", "_blk")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    table = blocks.select(
+        "*",
+        *[F.coalesce(F.sum(c).over(before), F.lit(0)).cast("long").alias(f"_start_{c}") for c in sums],
+        (F.row_number().over(order) - 1).cast("long").alias("_block_idx"),
+    )
+    return table.checkpoint()
+
+
+def line_key(block_lines: int = BLOCK_LINES) -> Column:
+    """A bigint that sorts lines in corpus order (ties only between rows of one line number)."""
+    return F.col("_block_idx") * F.lit(int(block_lines)) + F.pmod(F.col("line_no"), F.lit(int(block_lines)))
+
+
 def with_corpus_offsets(
     lines: DataFrame,
     weights: Column | dict[str, Column],
@@ -44,6 +77,7 @@ def with_corpus_offsets(
     """Add, per weight, the sum of that weight over all rows before this one in corpus order.
 
     `weights` is one column (the result is named `out`) or a dict of result name to column.
+    Every row is ordered by a window inside its block, so the rows move once.
     """
     if not isinstance(weights, dict):
         weights = {out: weights}
@@ -51,13 +85,10 @@ def with_corpus_offsets(
     keyed = lines
     for i, name in enumerate(names):
         keyed = keyed.withColumn(f"_w{i}", weights[name].cast("long"))
-    keyed = _with_block(keyed, block_lines)
-    blocks = keyed.groupBy("file_id", "_blk").agg(*[F.sum(f"_w{i}").alias(f"_bw{i}") for i in range(len(names))])
-    before_block = Window.orderBy("file_id", "_blk").rowsBetween(Window.unboundedPreceding, -1)
-    starts = blocks.select(
-        "file_id",
-        "_blk",
-        *[F.coalesce(F.sum(f"_bw{i}").over(before_block), F.lit(0)).alias(f"_bs{i}") for i in range(len(names))],
+    keyed = with_block(keyed, block_lines)
+    sums = [f"_w{i}" for i in range(len(names))]
+    starts = block_table(keyed.select("file_id", "_blk", *sums), sums).select(
+        "file_id", "_blk", *[f"_start_{c}" for c in sums]
     )
     within = Window.partitionBy("file_id", "_blk").orderBy("line_no", "line_id").rowsBetween(
         Window.unboundedPreceding, -1
@@ -65,21 +96,62 @@ def with_corpus_offsets(
     joined = keyed.join(small_side(starts, MAX_BROADCAST_BLOCKS), ["file_id", "_blk"])
     for i, name in enumerate(names):
         joined = joined.withColumn(
-            name, (F.col(f"_bs{i}") + F.coalesce(F.sum(f"_w{i}").over(within), F.lit(0))).cast("long")
+            name, (F.col(f"_start__w{i}") + F.coalesce(F.sum(f"_w{i}").over(within), F.lit(0))).cast("long")
         )
-    helpers = [f"_w{i}" for i in range(len(names))] + [f"_bs{i}" for i in range(len(names))] + ["_blk"]
-    return joined.drop(*helpers)
+    return joined.drop(*sums, *[f"_start_{c}" for c in sums], "_blk")
+
 
+def with_running_groups(
+    lines: DataFrame,
+    weight: Column,
+    size: int,
+    *,
+    out: str = "group",
+    key: str | None = None,
+    block_lines: int = BLOCK_LINES,
+) -> DataFrame:
+    """Add `out` = (total `weight` of all earlier rows in corpus order) div `size`.
 
-def seen_key_fits(lines: DataFrame) -> bool:
-    """Whether `line ordinal * 2^24 + position` fits a bigint for every word of `lines`."""
-    stats = lines.agg(F.count(F.lit(1)).alias("n"), F.max(F.length("text")).alias("m")).first()
-    n_lines, longest = stats["n"] or 0, stats["m"] or 0
-    return n_lines < (1 << (63 - POS_BITS)) and (longest + 1) // 2 < (1 << POS_BITS)
+    A block whose rows all fall in one group takes that group from the block table; only
+    the rows of blocks straddling a boundary are ordered with a window, and the scan for
+    them is narrowed to their files.  With `key`, also add a bigint that sorts rows in
+    corpus order (see `line_key`).
+    """
+    keyed = with_block(lines.withColumn("_w", weight.cast("long")), block_lines)
+    blocks = block_table(keyed.select("file_id", "_blk", "_w"), ["_w"]).select(
+        "file_id",
+        "_blk",
+        "_block_idx",
+        F.col("_start__w").alias("_bs"),
+        F.expr(f"_start__w div {int(size)}").alias("_g0"),
+        F.expr(f"(_start__w + greatest(_w - 1, 0)) div {int(size)}").alias("_g1"),
+    )
+    straddling = blocks.where(F.col("_g0") != F.col("_g1")).select("file_id").distinct()
+    straddling_files = [r.file_id for r in straddling.limit(MAX_PUSHED_FILES + 1).collect()]
+    joined = keyed.join(small_side(blocks, MAX_BROADCAST_BLOCKS), ["file_id", "_blk"])
+    if key:
+        joined = joined.withColumn(key, line_key(block_lines))
+    helpers = ["_w", "_blk", "_block_idx", "_bs", "_g0", "_g1"]
+    inside = joined.where(F.col("_g0") == F.col("_g1")).withColumn(out, F.col("_g0"))
+    if not straddling_files:
+        return inside.drop(*helpers)
+    across = joined.where(F.col("_g0") != F.col("_g1"))
+    if len(straddling_files) <= MAX_PUSHED_FILES:
+        across = across.where(F.col("file_id").isin(straddling_files))
+    within = Window.partitionBy("file_id", "_blk").orderBy("line_no", "line_id").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offset = F.col("_bs") + F.coalesce(F.sum("_w").over(within), F.lit(0))
+    across = across.withColumn(out, F.floor(offset / F.lit(int(size))).cast("long"))
+    return inside.unionByName(across).drop(*helpers)
 
 
-def seen_key(ordinal: str = "_ord", pos: str = "pos") -> Column:
-    return F.col(ordinal) * F.lit(1 << POS_BITS) + F.col(pos)
+def _ids_unique_per_line(keyed: DataFrame) -> bool:
+    """True if no two different line_ids share a (file_id, line_no); copies share both."""
+    clashes = keyed.groupBy("file_id", "line_no").agg(
+        (F.min("line_id") != F.max("line_id")).alias("_clash")
+    )
+    return clashes.where(F.col("_clash")).limit(1).count() == 0
 
 
 def words_in_corpus_order(
@@ -88,17 +160,36 @@ def words_in_corpus_order(
     keep: Sequence[str] = (),
     lowercase: bool | Column = True,
     tokenizer: str = "whitespace",
+    block_lines: int = BLOCK_LINES,
 ) -> DataFrame:
     """Words with a `seen` key that sorts them in corpus order (line, then position).
 
-    The key is a bigint `line ordinal * 2^24 + position` when both fit, which keeps a later
-    `min(seen)` inside a hash aggregate; otherwise it is the struct of the order columns.
+    When (file_id, line_no) identifies a line and the bits fit, `seen` packs the block
+    index, the line within the block and the position into one bigint taken from the
+    scanned rows and the broadcast block table: nothing is shuffled before the count.
+    Otherwise each line gets its ordinal from a window inside its block, or, beyond 63
+    bits, `seen` is the struct of the order columns.
     """
-    fits = seen_key_fits(lines)
-    if fits:
-        ordered = with_corpus_offsets(lines, F.lit(1), out="_ord")
+    keyed = with_block(lines, block_lines)
+    blocks = block_table(keyed.select("file_id", "_blk", "text"), aggs=[F.max(F.length("text")).alias("_longest")])
+    stats = blocks.agg(F.count(F.lit(1)).alias("n"), F.max("_longest").alias("m")).first()
+    n_blocks, longest = stats["n"] or 0, stats["m"] or 0
+    block_bits = max(1, (n_blocks - 1).bit_length())
+    line_bits = (int(block_lines) - 1).bit_length()
+    pos_bits = max(1, max(0, (longest + 1) // 2 - 1).bit_length())
+    if block_bits + line_bits + pos_bits <= 63 and _ids_unique_per_line(keyed):
+        index = small_side(blocks.select("file_id", "_blk", "_block_idx"), MAX_BROADCAST_BLOCKS)
+        joined = keyed.join(index, ["file_id", "_blk"])
+        words = explode_words(
+            joined, keep=["_block_idx", "line_no", *keep], lowercase=lowercase, tokenizer=tokenizer, positions=True
+        )
+        seen = line_key(block_lines) * F.lit(1 << pos_bits) + F.col("pos")
+        return words.select(*keep, "word", seen.alias("seen"))
+    n_lines = blocks.agg(F.sum("_rows")).first()[0] or 0
+    if n_lines < (1 << (63 - POS_BITS)) and (longest + 1) // 2 < (1 << POS_BITS):
+        ordered = with_corpus_offsets(lines, F.lit(1), out="_ord", block_lines=block_lines)
         words = explode_words(ordered, keep=["_ord", *keep], lowercase=lowercase, tokenizer=tokenizer, positions=True)
-        seen = seen_key()
+        seen = F.col("_ord") * F.lit(1 << POS_BITS) + F.col("pos")
     else:
         words = explode_words(
             lines, keep=[*CORPUS_ORDER, *keep], lowercase=lowercase, tokenizer=tokenizer, positions=True
@@ -116,7 +207,7 @@ def with_prior_max(
     lines: DataFrame, value: str, *, out: str = "prior_max", block_lines: int = BLOCK_LINES
 ) -> DataFrame:
     """Add `out` = the largest `value` among rows of the same file with a smaller line_no."""
-    keyed = _with_block(lines, block_lines)
+    keyed = with_block(lines, block_lines)
     blocks = keyed.groupBy("file_id", "_blk").agg(F.max(value).alias("_bmax"))
     earlier_blocks = Window.partitionBy("file_id").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     before = blocks.select("file_id", "_blk", F.max("_bmax").over(earlier_blocks).alias("_before"))

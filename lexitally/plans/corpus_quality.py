@@ -59,11 +59,13 @@ def reregistered_files(spark: SparkSession, folder: str) -> DataFrame:
 def late_line_report(spark: SparkSession, folder: str, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Lines published more than an hour before a line that precedes them in the same file."""
     timed = corpus_lines(spark, folder).where(F.col("published_at").isNotNull())
-    timed = timed.select("line_id", "file_id", "line_no", "published_at")
+    # Copies of a line are identical: collapse them first (map-side) so that a line
+    # delivered many times is one row in its block's window.
+    timed = timed.select("line_id", "file_id", "line_no", "published_at").distinct()
     with_prior = with_prior_max(timed, "published_at")
     lateness = (F.unix_micros("prior_max") - F.unix_micros("published_at")) / F.lit(1_000_000.0)
     late = with_prior.withColumn("lateness_seconds", lateness).where(F.col("lateness_seconds") > late_after_seconds)
-    return late.groupBy("line_id", "file_id", "line_no").agg(F.max("lateness_seconds").alias("lateness_seconds"))
+    return late.select("line_id", "file_id", "line_no", "lateness_seconds")
 
 
 def stopword_list_load(spark: SparkSession, folder: str) -> DataFrame:

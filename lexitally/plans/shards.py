@@ -2,8 +2,9 @@
 
 Shards are data, not Spark partitions: a row's shard is its byte offset in corpus order
 divided by the shard size, where each row takes its UTF-8 bytes plus a newline.  Rows
-are never split.  Offsets come from the two-level running sum in
-`lexitally.operators.ordering`, so no task sees more than one block of lines.
+are never split.  Shards come from `with_running_groups`: blocks of lines that lie
+inside one shard take it from the small block table, and only the few blocks that
+straddle a shard boundary order their rows, so counting per shard moves no text.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lexitally.functions.text import WORD_PATTERN, text_file_bytes
 from lexitally.operators.counts import count_words
-from lexitally.operators.ordering import CORPUS_ORDER, seen_key, seen_key_fits, with_corpus_offsets
+from lexitally.operators.ordering import CORPUS_ORDER, with_running_groups, words_in_corpus_order
 from lexitally.operators.ranking import top_k
 from lexitally.operators.stopwords import cap_stopwords, drop_stopwords
 from lexitally.operators.tokens import drop_lone_apostrophe, explode_words
@@ -25,19 +26,15 @@ SHARD_BYTES = 512 * 1024 * 1024
 
 
 def assign_shards(
-    lines: DataFrame, shard_bytes: int = SHARD_BYTES, *, ordinal: bool = False, bytes_col: str | None = None
+    lines: DataFrame, shard_bytes: int = SHARD_BYTES, *, bytes_col: str | None = None, key: str | None = None
 ) -> DataFrame:
-    """Add `offset` (bytes before the row in corpus order) and `shard`; optionally `ordinal`.
+    """Add `shard` = (bytes of all earlier rows in corpus order) div `shard_bytes`.
 
-    With `bytes_col`, each row's size is read from that column, so `text` need not be
-    carried through the shuffle.
+    With `bytes_col`, each row's size is read from that column instead of `text`; with
+    `key`, a bigint that sorts rows in corpus order is added too.
     """
-    weights = {"offset": F.col(bytes_col) if bytes_col else text_file_bytes("text")}
-    if ordinal:
-        weights["ordinal"] = F.lit(1)
-    placed = with_corpus_offsets(lines, weights)
-    # Offsets are never negative, so integer division is the floor.
-    return placed.withColumn("shard", F.expr(f"offset div {int(shard_bytes)}"))
+    weight = F.col(bytes_col) if bytes_col else text_file_bytes("text")
+    return with_running_groups(lines, weight, shard_bytes, out="shard", key=key)
 
 
 def write_shards(lines: DataFrame, path: str, shard_bytes: int = SHARD_BYTES) -> None:
@@ -46,10 +43,10 @@ def write_shards(lines: DataFrame, path: str, shard_bytes: int = SHARD_BYTES) ->
     The global sort range-partitions by (shard, corpus order), so each task writes a
     consecutive run of rows and part files follow corpus order within a shard folder.
     """
-    placed = assign_shards(lines.select(*CORPUS_ORDER, "text"), shard_bytes, ordinal=True)
+    placed = assign_shards(lines.select(*CORPUS_ORDER, "text"), shard_bytes)
     (
         placed.orderBy("shard", *CORPUS_ORDER)
-        .select(*CORPUS_ORDER, "text", "offset", "ordinal", "shard")
+        .select(*CORPUS_ORDER, "text", "shard")
         .write.mode("errorifexists")
         .partitionBy("shard")
         .parquet(path)
@@ -67,16 +64,20 @@ def reshard_corpus(spark: SparkSession, folder: str, out_dir: str | None = None,
 
 
 def shard_summary(spark: SparkSession, folder: str, shard_bytes: int = SHARD_BYTES) -> DataFrame:
-    """Per shard: rows, bytes, and the file and line number of its first and last row."""
+    """Per shard: rows, bytes, and the file and line number of its first and last row.
+
+    Only sizes and keys are read; the first and last rows are found with `min_by`/`max_by`
+    over a bigint corpus-order key, so the aggregate stays a hash aggregate.
+    """
     lines = corpus_lines(spark, folder).select(*CORPUS_ORDER, text_file_bytes("text").alias("bytes"))
-    placed = assign_shards(lines, shard_bytes, bytes_col="bytes")
+    placed = assign_shards(lines, shard_bytes, bytes_col="bytes", key="_key")
     return placed.groupBy("shard").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("bytes").cast("long").alias("bytes"),
-        F.min_by("file_id", "offset").alias("first_file_id"),
-        F.min_by("line_no", "offset").alias("first_line_no"),
-        F.max_by("file_id", "offset").alias("last_file_id"),
-        F.max_by("line_no", "offset").alias("last_line_no"),
+        F.min_by("file_id", "_key").alias("first_file_id"),
+        F.min_by("line_no", "_key").alias("first_line_no"),
+        F.max_by("file_id", "_key").alias("last_file_id"),
+        F.max_by("line_no", "_key").alias("last_line_no"),
     )
 
 
@@ -90,15 +91,9 @@ def per_shard_word_counts(spark: SparkSession, folder: str, shard_bytes: int = S
 def sharded_top_words(shards: DataFrame, stops: DataFrame, k: int = 100) -> DataFrame:
     """Count each shard with stop words capped at one, merge, and rank by count then first appearance.
 
-    `shards` holds the written shard parts (corpus order columns, text, ordinal, shard).
+    `shards` holds the corpus order columns, `text` and `shard` of every row.
     """
-    if seen_key_fits(shards):
-        words = explode_words(shards, keep=["shard", "ordinal"], positions=True)
-        words = words.select("shard", "word", seen_key("ordinal").alias("seen"))
-    else:
-        words = explode_words(shards, keep=["shard", *CORPUS_ORDER], positions=True)
-        words = words.select("shard", "word", F.struct(*CORPUS_ORDER, "pos").alias("seen"))
-    words = drop_lone_apostrophe(words)
+    words = drop_lone_apostrophe(words_in_corpus_order(shards, keep=["shard"]))
     per_shard = words.groupBy("shard", "word").agg(F.count(F.lit(1)).alias("cnt"), F.min("seen").alias("seen"))
     capped = cap_stopwords(per_shard, stops)
     merged = capped.groupBy("word").agg(F.sum("cnt").cast("long").alias("cnt"), F.min("seen").alias("seen"))
@@ -125,30 +120,47 @@ def sharded_top_words_report(
 
 
 # Expected-result SQL (DuckDB dialect).
-_PLACED = f"""
+
+
+def placed_sql(shard_bytes: int = SHARD_BYTES) -> str:
+    """Rows of corpus_lines with their shard (DuckDB dialect)."""
+    return f"""
     SELECT *, CAST(floor(coalesce(sum(coalesce(strlen(text), 0) + 1) OVER (
                ORDER BY file_id, line_no, line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
-               / {SHARD_BYTES}) AS BIGINT) AS shard
+               / {shard_bytes}) AS BIGINT) AS shard
     FROM corpus_lines
-"""
+    """
+
+
+def reshard_corpus_sql(shard_bytes: int = SHARD_BYTES) -> str:
+    return f"SELECT line_id, file_id, line_no, shard FROM ({placed_sql(shard_bytes)})"
 
-RESHARD_CORPUS_SQL = f"SELECT line_id, file_id, line_no, shard FROM ({_PLACED})"
 
-SHARD_SUMMARY_SQL = f"""
+def shard_summary_sql(shard_bytes: int = SHARD_BYTES) -> str:
+    return f"""
     SELECT shard, count(*) AS lines, CAST(sum(coalesce(strlen(text), 0) + 1) AS BIGINT) AS bytes,
            arg_min(file_id, (file_id, line_no, line_id)) AS first_file_id,
            arg_min(line_no, (file_id, line_no, line_id)) AS first_line_no,
            arg_max(file_id, (file_id, line_no, line_id)) AS last_file_id,
            arg_max(line_no, (file_id, line_no, line_id)) AS last_line_no
-    FROM ({_PLACED}) GROUP BY shard
-"""
+    FROM ({placed_sql(shard_bytes)}) GROUP BY shard
+    """
 
-PER_SHARD_WORD_COUNTS_SQL = f"""
+
+def per_shard_word_counts_sql(shard_bytes: int = SHARD_BYTES) -> str:
+    return f"""
     SELECT shard, word, count(*) AS cnt
-    FROM (SELECT shard, unnest(regexp_extract_all(lower(text), '{WORD_PATTERN}')) AS word FROM ({_PLACED}))
+    FROM (SELECT shard, unnest(regexp_extract_all(lower(text), '{WORD_PATTERN}')) AS word
+          FROM ({placed_sql(shard_bytes)}))
     WHERE word NOT IN (SELECT word FROM stopword_lists WHERE list_name = 'core')
     GROUP BY shard, word
-"""
+    """
+
+
+RESHARD_CORPUS_SQL = reshard_corpus_sql()
+SHARD_SUMMARY_SQL = shard_summary_sql()
+PER_SHARD_WORD_COUNTS_SQL = per_shard_word_counts_sql()
+_PLACED = placed_sql()
 
 SHARDED_TOP_WORDS_REPORT_SQL = f"""
     WITH w AS (

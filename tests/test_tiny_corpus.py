@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lexitally.operators.ranking import top_k_per_group
 from lexitally.plans import experiments, groups, local_jobs, shards
+from lexitally.operators import ordering
 from lexitally.plans.words import top_words, word_counts
 from lexitally.sinks.text import report_name, write_count_lines, write_report
 from lexitally.sources.tables import corpus_lines, stop_list
@@ -55,7 +56,6 @@ def test_sharded_counts_cap_stop_words_per_shard(spark, tiny_folder):
     lines = corpus_lines(spark, tiny_folder)
     parts = lines.select(
         "file_id", "line_no", "line_id", "text",
-        F.col("line_id").alias("ordinal"),
         F.when(F.col("source") == "s0", 0).otherwise(1).cast("long").alias("shard"),
     )
     got = shards.sharded_top_words(parts, stop_list(spark, tiny_folder), k=100)
@@ -94,9 +94,17 @@ def test_report_file_bytes(spark, tiny_folder, out_dir):
 
 
 def test_shards_of_fifty_bytes(spark, tiny_folder):
-    placed = shards.assign_shards(corpus_lines(spark, tiny_folder), 50).orderBy("line_id").collect()
-    assert [r.offset for r in placed] == [0, 24, 50, 83, 118, 119]
-    assert [r.shard for r in placed] == [0, 0, 1, 1, 2, 2]
+    from lexitally.functions.text import text_file_bytes
+    from lexitally.operators.ordering import with_corpus_offsets
+
+    lines = corpus_lines(spark, tiny_folder)
+    offsets = with_corpus_offsets(lines, text_file_bytes("text")).orderBy("line_id").collect()
+    assert [r.offset for r in offsets] == [0, 24, 50, 83, 118, 119]
+    for block_lines in (1 << 16, 2):
+        placed = ordering.with_running_groups(
+            lines, text_file_bytes("text"), 50, out="shard", block_lines=block_lines
+        ).orderBy("line_id")
+        assert [r.shard for r in placed.collect()] == [0, 0, 1, 1, 2, 2]
 
 
 def test_report_name_strips_only_last_extension():
