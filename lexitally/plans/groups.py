@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.functions.text import WORD_PATTERN
+from lexitally.functions.text import WORD_PATTERN, fold_case, split_words
 from lexitally.operators.counts import count_words, sum_counts
 from lexitally.operators.ranking import top_k, top_k_per_group
 from lexitally.operators.stopwords import flag_stopwords
@@ -55,11 +55,14 @@ def combiner_truncated_top_words(spark: SparkSession, folder: str, n: int = 10,
 def file_frequency_per_word(spark: SparkSession, folder: str) -> DataFrame:
     """For every lower-cased word (stop words kept): the files and distinct lines holding it.
 
-    Distinct (word, file, line) triples are counted in stages, so no aggregate needs more
-    than one distinct column and nothing is expanded.
+    Words repeated within a line are dropped before exploding, then distinct (word, file,
+    line) triples are counted in stages, so no aggregate needs more than one distinct
+    column and nothing is expanded.
     """
-    words = corpus_words(corpus_lines(spark, folder), keep=["file_id", "line_id"])
-    per_line = words.select("word", "file_id", "line_id").distinct()
+    lines = corpus_lines(spark, folder)
+    once_per_line = F.array_distinct(split_words(fold_case("text")))
+    words = lines.select("file_id", "line_id", F.explode(once_per_line).alias("word"))
+    per_line = words.distinct()
     per_file = per_line.groupBy("word", "file_id").agg(F.count(F.lit(1)).alias("lines"))
     return per_file.groupBy("word").agg(
         F.count(F.lit(1)).alias("files"), F.sum("lines").cast("long").alias("lines")
