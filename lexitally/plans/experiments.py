@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexitally.functions.text import ALNUM_WORD_PATTERN, NOISE_PATTERN, WORD_PATTERN
 from lexitally.operators.ranking import top_k_per_group
 from lexitally.operators.stopwords import drop_stopwords
 from lexitally.plans.words import top_words, word_counts
@@ -24,10 +25,11 @@ from lexitally.sinks.text import (
     write_count_lines,
     write_report,
 )
-from lexitally.functions.text import ALNUM_WORD_PATTERN, NOISE_PATTERN, WORD_PATTERN
 from lexitally.sources.tables import corpus_lines, stop_list, stopword_lists
 
 LONG_WORD_LENGTH = 6
+# Above this many candidate words, every list is applied to the whole frequency table.
+MAX_CANDIDATES = 1_000_000
 
 
 def _ranked_list_job(spark: SparkSession, folder: str, name: str, k: int, out_dir: str | None, **options) -> DataFrame:
@@ -121,7 +123,8 @@ def top100_words_per_stop_list(spark: SparkSession, folder: str, k: int = 100) -
 
     A list removes only its own entries, so its top K lies among the K + (list size) most
     frequent words of the corpus.  The corpus is counted once, those few candidates are
-    taken, and each list is applied to the candidates only.
+    taken, and each list is applied to the candidates only.  Lists too long for that are
+    applied to the whole table.
     """
     lists = stopword_lists(spark, folder).select("list_name", "word")
     sizes = lists.groupBy("list_name").agg(F.count_distinct("word").alias("n")).collect()
@@ -130,7 +133,9 @@ def top100_words_per_stop_list(spark: SparkSession, folder: str, k: int = 100) -
     names = sorted(r["list_name"] for r in sizes)
     n_candidates = k + max(r["n"] for r in sizes)
     counts = word_counts(corpus_lines(spark, folder))
-    candidates = counts.orderBy(F.desc("cnt"), F.asc("word")).limit(n_candidates)
+    candidates = counts
+    if n_candidates <= MAX_CANDIDATES:
+        candidates = counts.orderBy(F.desc("cnt"), F.asc("word")).limit(n_candidates)
     per_list = candidates.withColumn("list_name", F.explode(F.array(*[F.lit(n) for n in names])))
     kept = drop_stopwords(per_list, lists, keys=["list_name"])
     return top_k_per_group(kept, ["list_name"], k).select("list_name", "rank", "word", "cnt")

@@ -15,6 +15,7 @@ from lexitally.functions.text import WORD_PATTERN
 from lexitally.operators.counts import merge_count_tables, sum_counts
 from lexitally.operators.ranking import top_k, top_k_per_group
 from lexitally.operators.stopwords import drop_stopwords_folded
+from lexitally.plans.run_log import RUN_WORD_COUNTS_SQL, run_word_counts
 from lexitally.plans.words import word_counts
 from lexitally.session import fresh_dir
 from lexitally.sinks.text import read_ranked_lines, write_count_lines
@@ -157,8 +158,6 @@ def orphan_count_outputs(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_stored_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Compare each run's stored counts with a fresh count of its own inputs and settings."""
-    from lexitally.plans.run_log import run_word_counts
-
     stored = sum_counts(valid_records(count_records(spark, folder)), by=["run_id"]).withColumnRenamed(
         "cnt", "stored_cnt"
     )
@@ -234,17 +233,11 @@ ORPHAN_COUNT_OUTPUTS_SQL = """
 """
 
 
-def _audit_sql() -> str:
-    from lexitally.plans.run_log import RUN_WORD_COUNTS_SQL
-
-    return f"""
+AUDIT_STORED_COUNTS_SQL = f"""
     WITH stored AS (SELECT run_id, word, CAST(sum(cnt) AS BIGINT) AS stored_cnt FROM ({_PARSED}) GROUP BY run_id, word),
     fresh AS ({RUN_WORD_COUNTS_SQL})
     SELECT s.run_id, s.word, s.stored_cnt, CAST(coalesce(f.cnt, 0) AS BIGINT) AS true_cnt,
            CASE WHEN s.stored_cnt = coalesce(f.cnt, 0) THEN 'equal'
                 WHEN s.stored_cnt < coalesce(f.cnt, 0) THEN 'under' ELSE 'over' END AS status
     FROM stored s LEFT JOIN fresh f ON s.run_id = f.run_id AND s.word = f.word
-    """
-
-
-AUDIT_STORED_COUNTS_SQL = _audit_sql()
+"""

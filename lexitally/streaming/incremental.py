@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.operators.counts import count_words
+from lexitally.plans.experiments import WORD_FREQUENCY_TABLE_SQL
 from lexitally.plans.words import corpus_words
 from lexitally.session import fresh_dir
 from lexitally.sources.tables import corpus_files, corpus_lines, stop_list
@@ -99,11 +100,5 @@ def incremental_word_counts(spark: SparkSession, folder: str, table_dir: str | N
     return read_word_count_table(spark, table)
 
 
-def _word_counts_sql() -> str:
-    from lexitally.plans.experiments import WORD_FREQUENCY_TABLE_SQL
-
-    return WORD_FREQUENCY_TABLE_SQL
-
-
 # Expected-result SQL (DuckDB dialect): after all files, the table equals one batch count.
-INCREMENTAL_WORD_COUNTS_SQL = _word_counts_sql()
+INCREMENTAL_WORD_COUNTS_SQL = WORD_FREQUENCY_TABLE_SQL
