@@ -2,7 +2,10 @@
 
     python -m lexitally list
     python -m lexitally run top100_words --tables /data/tables [--out /shared/out] [--show 20]
-        [--save /shared/result.parquet] [--master local[*]]
+        [--save /shared/result.parquet] [--master local[*]] [--set name=value ...]
+
+`--set` passes a keyword argument to the job: `--set k=10`, `--set run_ids=1,4`,
+`--set shard_bytes=268435456`.  Numbers become ints; a comma makes a list.
 
 The session's `spark.checkpoint.dir` must name a folder every executor can reach; jobs
 that store files write under it unless --out is given.
@@ -18,6 +21,22 @@ from lexitally.jobs import JOBS
 from lexitally.session import build_session
 
 
+def parse_setting(text: str) -> tuple[str, object]:
+    """`name=value` with ints and comma-separated lists of ints recognised."""
+    name, _, raw = text.partition("=")
+    if not name or not _:
+        raise argparse.ArgumentTypeError(f"expected name=value, got {text!r}")
+
+    def convert(value: str):
+        try:
+            return int(value)
+        except ValueError:
+            return value
+
+    value = [convert(v) for v in raw.split(",")] if "," in raw else convert(raw)
+    return name, value
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="lexitally", description="Word-frequency jobs on Spark")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -29,6 +48,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--show", type=int, default=20, help="rows to print")
     run.add_argument("--save", help="also save the result as Parquet here")
     run.add_argument("--master", help="Spark master, e.g. local[*]")
+    run.add_argument("--set", dest="settings", action="append", type=parse_setting, default=[],
+                     help="job keyword argument, name=value")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -40,7 +61,10 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(master=args.master)
     job = JOBS[args.job]
     params = inspect.signature(job).parameters
-    kwargs = {}
+    kwargs = dict(args.settings)
+    unknown = [name for name in kwargs if name not in params]
+    if unknown:
+        parser.error(f"{args.job} takes no argument {', '.join(unknown)}")
     if args.out:
         for name in ("out_dir", "table_dir"):
             if name in params:

@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from lexitally.functions.text import WORD_PATTERN, word_count
@@ -45,20 +46,30 @@ def distinct_timed_lines(lines: DataFrame, lateness: str = LATENESS) -> DataFram
     return distinct_lines(lines.where(F.col("published_at").isNotNull()), lateness)
 
 
-def run_update_stream(stream: DataFrame, out_dir: str, *, checkpoint: str | None = None) -> None:
-    """Run a streaming aggregate until the available input is consumed, logging updates per batch."""
+def start_update_stream(
+    stream: DataFrame, out_dir: str, *, checkpoint: str | None = None, processing_time: str | None = None
+) -> StreamingQuery:
+    """Start a streaming aggregate that logs each micro-batch's updated rows to `out_dir`.
+
+    With `processing_time` (such as "1 minute") the query keeps running and picks up new
+    files as they land; without it, it stops once the input available now is consumed.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
-    query = (
+    writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint or f"{out_dir}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def run_update_stream(stream: DataFrame, out_dir: str, *, checkpoint: str | None = None) -> None:
+    """Run a streaming aggregate until the available input is consumed."""
+    start_update_stream(stream, out_dir, checkpoint=checkpoint).awaitTermination()
 
 
 def latest_values(spark: SparkSession, out_dir: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -71,12 +82,24 @@ def _words(spark: SparkSession, folder: str, lines: DataFrame, keep: Sequence[st
     return drop_stopwords(explode_words(lines, keep=keep), stop_list(spark, folder))
 
 
+def running_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The streaming aggregate: lower-cased non-stop word counts, each line_id counted once."""
+    lines = distinct_lines(corpus_stream(spark, folder))
+    return _words(spark, folder, lines, []).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def start_word_count_stream(spark: SparkSession, folder: str, out_dir: str, processing_time: str = "1 minute"):
+    """Keep word counts running as corpus files arrive; returns the StreamingQuery.
+
+    The current table is `latest_values(spark, f"{out_dir}/log", ["word"], ["cnt"])`.
+    """
+    return start_update_stream(running_word_counts(spark, folder), f"{out_dir}/log", processing_time=processing_time)
+
+
 def streaming_word_counts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Running lower-cased non-stop word counts, each line_id counted once."""
     out = out_dir or fresh_dir(spark, "streaming_word_counts")
-    lines = distinct_lines(corpus_stream(spark, folder))
-    counts = _words(spark, folder, lines, []).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
-    run_update_stream(counts, f"{out}/log")
+    run_update_stream(running_word_counts(spark, folder), f"{out}/log")
     return latest_values(spark, f"{out}/log", ["word"], ["cnt"])
 
 

@@ -38,3 +38,18 @@ def test_recipe_benchmark_times_every_recipe(spark, small_folder):
         (e, r) for e in recipes.EXPERIMENTS for r in recipes.RECIPES
     }
     assert all(r.seconds > 0 and r.corpus_bytes > 0 for r in got)
+
+
+def test_cli_runs_a_job_with_settings(spark, tiny_folder, tmp_path, capsys):
+    out = str(tmp_path / "runs")
+    saved = str(tmp_path / "result.parquet")
+    assert main(["run", "top_words_per_source", "--tables", tiny_folder, "--set", "k=1", "--save", saved]) == 0
+    got = sorted((r.source, r.word, r.cnt) for r in spark.read.parquet(saved).collect())
+    assert got == [("s0", "zebra", 2), ("s1", "parliament", 2)]
+    assert main(["run", "reshard_corpus", "--tables", tiny_folder, "--out", out, "--set", "shard_bytes=50"]) == 0
+    assert "shard" in capsys.readouterr().out
+
+
+def test_cli_rejects_unknown_settings(tiny_folder):
+    with pytest.raises(SystemExit):
+        main(["run", "top100_words", "--tables", tiny_folder, "--set", "nope=1"])

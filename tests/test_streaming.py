@@ -93,3 +93,19 @@ def test_incremental_table_survives_stops_and_recounts(spark, folder, out_dir):
     incremental.update_word_count_table(spark, folder, out_dir, files_per_commit=7)
     assert incremental.pending_files(spark, folder, out_dir) == []
     assert rows(incremental.read_word_count_table(spark, out_dir)) == rows(batch)
+
+
+def test_long_running_stream_picks_up_new_files(spark, folder, arriving, out_dir):
+    deliver(spark, folder, arriving, 1, "file_id < 20")
+    query = word_streams.start_word_count_stream(spark, arriving, out_dir, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        deliver(spark, folder, arriving, 2, "file_id >= 20")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = word_streams.latest_values(spark, f"{out_dir}/log", ["word"], ["cnt"])
+    lines = {r["line_id"]: r["text"] for r in brute.load(folder, "corpus_lines")}
+    stops = brute.stop_set(folder)
+    expected = Counter(w for t in lines.values() for w in brute.words(t) if w not in stops)
+    assert sorted((r.word, r.cnt) for r in got.collect()) == sorted(expected.items())
