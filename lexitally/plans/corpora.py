@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lexitally.functions.text import WORD_PATTERN
-from lexitally.plans.words import top_words
+from lexitally.operators.ranking import top_k_per_group
+from lexitally.plans.words import top_words, word_counts
 from lexitally.sources.tables import stop_list, text_table
 
 CORPUS_TABLES = ("corpus_lines", "documents", "conversations")
@@ -32,6 +33,16 @@ def multi_corpus_top_words(spark: SparkSession, folder: str) -> DataFrame:
     return top_words(union_corpus(spark, folder), stop_list(spark, folder), 100)
 
 
+def documents_top_words_per_language(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The K most frequent lower-cased non-stop words of each `lang` of the documents table.
+
+    Each language is a group; a language holding most documents still sends only K rows
+    per task to the final ranking.
+    """
+    counts = word_counts(text_table(spark, folder, "documents"), stop_list(spark, folder), by=["lang"])
+    return top_k_per_group(counts, ["lang"], k).select("lang", "rank", "word", "cnt")
+
+
 # Expected-result SQL (DuckDB dialect).
 _CORE = "(SELECT word FROM stopword_lists WHERE list_name = 'core')"
 
@@ -49,3 +60,11 @@ DOCUMENTS_TOP100_WORDS_SQL = _top_sql("SELECT text FROM documents")
 MULTI_CORPUS_TOP_WORDS_SQL = _top_sql(
     "SELECT text FROM corpus_lines UNION ALL SELECT text FROM documents UNION ALL SELECT text FROM conversations"
 )
+
+DOCUMENTS_TOP_WORDS_PER_LANGUAGE_SQL = f"""
+    WITH c AS (SELECT lang, word, count(*) AS cnt
+               FROM (SELECT lang, unnest(regexp_extract_all(lower(text), '{WORD_PATTERN}')) AS word FROM documents)
+               WHERE word NOT IN {_CORE} GROUP BY lang, word)
+    SELECT lang, CAST(row_number() OVER (PARTITION BY lang ORDER BY cnt DESC, word) AS INTEGER) AS rank, word, cnt
+    FROM c QUALIFY rank <= 10
+"""

@@ -25,6 +25,7 @@ def test_cli_lists_jobs(capsys):
     [
         (corpora.documents_top100_words, corpora.DOCUMENTS_TOP100_WORDS_SQL),
         (corpora.multi_corpus_top_words, corpora.MULTI_CORPUS_TOP_WORDS_SQL),
+        (corpora.documents_top_words_per_language, corpora.DOCUMENTS_TOP_WORDS_PER_LANGUAGE_SQL),
     ],
 )
 def test_other_corpora_match_sql(spark, job, sql):
