@@ -120,7 +120,7 @@ DUPLICATE_DELIVERIES_SQL = """
 
 REREGISTERED_FILES_SQL = """
     SELECT path, count(*) AS registrations, list_sort(list(file_id)) AS file_ids,
-           min(registered_at) AS first_registered_at
+           timezone('UTC', min(registered_at)) AS first_registered_at
     FROM corpus_files GROUP BY path HAVING count(*) > 1
 """
 

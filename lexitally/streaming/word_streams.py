@@ -159,7 +159,8 @@ STREAMING_WORD_COUNTS_SQL = f"""
 """
 
 def _bucket(seconds: int) -> str:
-    return f"to_timestamp((epoch_us(published_at) // {seconds * 1_000_000}) * {seconds})"
+    # Naive UTC timestamps, whatever DuckDB's time zone setting is.
+    return f"timezone('UTC', to_timestamp((epoch_us(published_at) // {seconds * 1_000_000}) * {seconds}))"
 
 
 WINDOWED_WORD_COUNTS_SQL = f"""
@@ -191,7 +192,7 @@ STREAMING_TOP_WORDS_PER_DAY_SQL = f"""
 TRENDING_WORDS_SLIDING_SQL = f"""
     WITH w AS (SELECT (epoch_us(published_at) // 21600000000) * 21600 AS s, word
                FROM ({_TIMED_WORDS}) WHERE word NOT IN {_CORE}),
-    c AS (SELECT to_timestamp(s - b * 21600) AS window_start, word, count(*) AS cnt
+    c AS (SELECT timezone('UTC', to_timestamp(s - b * 21600)) AS window_start, word, count(*) AS cnt
           FROM w, (SELECT unnest([0, 1, 2, 3]) AS b) GROUP BY 1, 2),
     r AS (SELECT window_start, CAST(row_number() OVER (PARTITION BY window_start ORDER BY cnt DESC, word) AS INTEGER)
                  AS rank, word, cnt FROM c)
