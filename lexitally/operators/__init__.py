@@ -3,9 +3,13 @@
 from lexitally.operators.counts import count_words, merge_count_tables, sum_counts
 from lexitally.operators.ordering import (
     CORPUS_ORDER,
+    block_table,
     count_with_first_seen,
+    line_key,
+    with_block,
     with_corpus_offsets,
     with_prior_max,
+    with_running_groups,
     words_in_corpus_order,
 )
 from lexitally.operators.ranking import by_count_then_word, top_k, top_k_per_group
@@ -21,6 +25,7 @@ from lexitally.operators.tokens import drop_lone_apostrophe, explode_words, long
 
 __all__ = [
     "CORPUS_ORDER",
+    "block_table",
     "by_count_then_word",
     "cap_stopwords",
     "count_with_first_seen",
@@ -31,14 +36,17 @@ __all__ = [
     "explode_words",
     "flag_stopwords",
     "heavy_hitters",
+    "line_key",
     "longer_than",
     "merge_count_tables",
     "small_side",
     "sum_counts",
     "top_k",
     "top_k_per_group",
+    "with_block",
     "with_corpus_offsets",
     "with_prior_max",
+    "with_running_groups",
     "with_weight",
     "words_in_corpus_order",
 ]
