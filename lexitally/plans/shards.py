@@ -42,10 +42,13 @@ def write_shards(lines: DataFrame, path: str, shard_bytes: int = SHARD_BYTES) ->
 
     The global sort range-partitions by (shard, corpus order), so each task writes a
     consecutive run of rows and part files follow corpus order within a shard folder.
+    Copies of one line share the whole sort key; a per-row id breaks the tie, so that
+    the range partitioner can spread a line delivered very many times over several tasks.
     """
     placed = assign_shards(lines.select(*CORPUS_ORDER, "text"), shard_bytes)
     (
-        placed.orderBy("shard", *CORPUS_ORDER)
+        placed.withColumn("_tie", F.monotonically_increasing_id())
+        .orderBy("shard", *CORPUS_ORDER, "_tie")
         .select(*CORPUS_ORDER, "text", "shard")
         .write.mode("errorifexists")
         .partitionBy("shard")
