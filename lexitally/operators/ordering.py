@@ -62,6 +62,11 @@ def block_table(keyed: DataFrame, sums: Sequence[str] = (), aggs: Sequence[Colum
     return table.checkpoint()
 
 
+def _broadcast_if(blocks: DataFrame, n_blocks: int) -> DataFrame:
+    """Broadcast the block table when its counted size allows, else leave the join to shuffle."""
+    return F.broadcast(blocks) if n_blocks <= MAX_BROADCAST_BLOCKS else blocks
+
+
 def line_key(block_lines: int = BLOCK_LINES) -> Column:
     """A bigint that sorts lines in corpus order (ties only between rows of one line number)."""
     return F.col("_block_idx") * F.lit(int(block_lines)) + F.pmod(F.col("line_no"), F.lit(int(block_lines)))
@@ -126,9 +131,13 @@ def with_running_groups(
         F.expr(f"_start__w div {int(size)}").alias("_g0"),
         F.expr(f"(_start__w + greatest(_w - 1, 0)) div {int(size)}").alias("_g1"),
     )
-    straddling = blocks.where(F.col("_g0") != F.col("_g1")).select("file_id").distinct()
-    straddling_files = [r.file_id for r in straddling.limit(MAX_PUSHED_FILES + 1).collect()]
-    joined = keyed.join(small_side(blocks, MAX_BROADCAST_BLOCKS), ["file_id", "_blk"])
+    straddles = F.col("_g0") != F.col("_g1")
+    stats = blocks.agg(F.count(F.lit(1)).alias("n"), F.count_if(straddles).alias("across")).first()
+    straddling_files = []
+    if stats["across"]:
+        straddling = blocks.where(straddles).select("file_id").distinct()
+        straddling_files = [r.file_id for r in straddling.limit(MAX_PUSHED_FILES + 1).collect()]
+    joined = keyed.join(_broadcast_if(blocks, stats["n"]), ["file_id", "_blk"])
     if key:
         joined = joined.withColumn(key, line_key(block_lines))
     helpers = ["_w", "_blk", "_block_idx", "_bs", "_g0", "_g1"]
@@ -142,18 +151,10 @@ def with_running_groups(
         Window.unboundedPreceding, -1
     )
     offset = F.col("_bs") + F.coalesce(F.sum("_w").over(within), F.lit(0))
-    across = across.withColumn(out, F.floor(offset / F.lit(int(size))).cast("long"))
+    across = across.withColumn("_off", offset).withColumn(out, F.expr(f"_off div {int(size)}")).drop("_off")
     return inside.unionByName(across).drop(*helpers)
 
 
-def _ids_unique_per_line(keyed: DataFrame) -> bool:
-    """True if no two different line_ids share a (file_id, line_no); copies share both."""
-    clashes = keyed.groupBy("file_id", "line_no").agg(
-        (F.min("line_id") != F.max("line_id")).alias("_clash")
-    )
-    return clashes.where(F.col("_clash")).limit(1).count() == 0
-
-
 def words_in_corpus_order(
     lines: DataFrame,
     *,
@@ -171,21 +172,34 @@ def words_in_corpus_order(
     bits, `seen` is the struct of the order columns.
     """
     keyed = with_block(lines, block_lines)
-    blocks = block_table(keyed.select("file_id", "_blk", "text"), aggs=[F.max(F.length("text")).alias("_longest")])
-    stats = blocks.agg(F.count(F.lit(1)).alias("n"), F.max("_longest").alias("m")).first()
+    # Line numbers first (copies collapse map-side), then blocks: one pass gives the block
+    # table, the longest line and whether two line_ids ever share a (file_id, line_no).
+    per_line = keyed.groupBy("file_id", "_blk", "line_no").agg(
+        F.max(F.length("text")).alias("_longest"),
+        (F.min("line_id") != F.max("line_id")).alias("_clash"),
+        F.count(F.lit(1)).alias("_copies"),
+    )
+    blocks = block_table(
+        per_line,
+        aggs=[F.max("_longest").alias("_longest"), F.max("_clash").alias("_clash"), F.sum("_copies").alias("_lines")],
+    )
+    stats = blocks.agg(
+        F.count(F.lit(1)).alias("n"), F.max("_longest").alias("m"), F.max("_clash").alias("clash"),
+        F.sum("_lines").alias("lines"),
+    ).first()
     n_blocks, longest = stats["n"] or 0, stats["m"] or 0
     block_bits = max(1, (n_blocks - 1).bit_length())
     line_bits = (int(block_lines) - 1).bit_length()
     pos_bits = max(1, max(0, (longest + 1) // 2 - 1).bit_length())
-    if block_bits + line_bits + pos_bits <= 63 and _ids_unique_per_line(keyed):
-        index = small_side(blocks.select("file_id", "_blk", "_block_idx"), MAX_BROADCAST_BLOCKS)
+    if block_bits + line_bits + pos_bits <= 63 and not stats["clash"]:
+        index = _broadcast_if(blocks.select("file_id", "_blk", "_block_idx"), n_blocks)
         joined = keyed.join(index, ["file_id", "_blk"])
         words = explode_words(
             joined, keep=["_block_idx", "line_no", *keep], lowercase=lowercase, tokenizer=tokenizer, positions=True
         )
         seen = line_key(block_lines) * F.lit(1 << pos_bits) + F.col("pos")
         return words.select(*keep, "word", seen.alias("seen"))
-    n_lines = blocks.agg(F.sum("_rows")).first()[0] or 0
+    n_lines = stats["lines"] or 0
     if n_lines < (1 << (63 - POS_BITS)) and (longest + 1) // 2 < (1 << POS_BITS):
         ordered = with_corpus_offsets(lines, F.lit(1), out="_ord", block_lines=block_lines)
         words = explode_words(ordered, keep=["_ord", *keep], lowercase=lowercase, tokenizer=tokenizer, positions=True)
