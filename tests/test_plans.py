@@ -34,3 +34,20 @@ def test_top_per_group_limits_before_the_shuffle(spark, folder):
     counts = word_counts(corpus_lines(spark, folder), stop_list(spark, folder), by=["source"])
     text = plan(top_k_per_group(counts, ["source"], 10))
     assert "WindowGroupLimit" in text
+
+
+def test_first_appearance_moves_no_rows(spark, folder):
+    from lexitally.plans.local_jobs import top_words_first_seen
+
+    text = plan(top_words_first_seen(spark, folder))
+    assert "Window [sum" not in text and "hashpartitioning(file_id" not in text
+    assert "partial_min(seen)" in text
+
+
+def test_per_shard_counts_move_no_rows(spark, folder):
+    from lexitally.plans.shards import per_shard_word_counts, shard_summary
+
+    for df in (per_shard_word_counts(spark, folder), shard_summary(spark, folder)):
+        text = plan(df)
+        assert "Window" not in text and "hashpartitioning(file_id" not in text
+        assert "SortAggregate" not in text
