@@ -41,7 +41,7 @@ def test_first_appearance_moves_no_rows(spark, folder):
 
     text = plan(top_words_first_seen(spark, folder))
     assert "Window [sum" not in text and "hashpartitioning(file_id" not in text
-    assert "partial_min(seen)" in text
+    assert "partial_min(seen" in text
 
 
 def test_per_shard_counts_move_no_rows(spark, folder):
