@@ -45,7 +45,8 @@ _BY_MODULE = {
         "corpus_file_stats", "duplicate_deliveries", "reregistered_files", "late_line_report",
         "stopword_list_load", "unused_stopwords", "text_file_roundtrip",
     ),
-    corpora: ("documents_top100_words", "multi_corpus_top_words", "documents_top_words_per_language"),
+    corpora: ("documents_top100_words", "multi_corpus_top_words", "documents_top_words_per_language",
+              "pages_cleaned_top_words"),
     recipes: ("recipe_benchmark",),
     word_streams: (
         "streaming_word_counts", "windowed_word_counts", "streaming_top_words_per_day", "trending_words_sliding",

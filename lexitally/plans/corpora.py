@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lexitally.functions.text import WORD_PATTERN
+from lexitally.functions.text import NOISE_PATTERN, WORD_PATTERN
 from lexitally.operators.ranking import top_k_per_group
 from lexitally.plans.words import top_words, word_counts
-from lexitally.sources.tables import stop_list, text_table
+from lexitally.sources.tables import read_table, stop_list, text_table
 
 CORPUS_TABLES = ("corpus_lines", "documents", "conversations")
 
@@ -43,6 +44,16 @@ def documents_top_words_per_language(spark: SparkSession, folder: str, k: int =
     return top_k_per_group(counts, ["lang"], k).select("lang", "rank", "word", "cnt")
 
 
+def pages_cleaned_top_words(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    """Top 100 words of raw web pages cleaned to English letters, URL first then HTML.
+
+    The cleaner blanks out mentions, URLs and every symbol, so page addresses and markup
+    punctuation do not count; lone apostrophes and 'core' stop words are dropped.
+    """
+    pages = read_table(spark, folder, "pages").select(F.concat_ws(" ", "url", "html").alias("text"))
+    return top_words(pages, stop_list(spark, folder), k, tokenizer="clean", drop_apostrophe=True)
+
+
 # Expected-result SQL (DuckDB dialect).
 _CORE = "(SELECT word FROM stopword_lists WHERE list_name = 'core')"
 
@@ -68,3 +79,14 @@ DOCUMENTS_TOP_WORDS_PER_LANGUAGE_SQL = f"""
     SELECT lang, CAST(row_number() OVER (PARTITION BY lang ORDER BY cnt DESC, word) AS INTEGER) AS rank, word, cnt
     FROM c QUALIFY rank <= 10
 """
+
+_PAGE_TEXT = "concat_ws(' ', url, html)"
+_NOISE_SQL = NOISE_PATTERN.replace("'", "''")
+PAGES_CLEANED_TOP_WORDS_SQL = f"""
+    WITH c AS (SELECT lower(trim(regexp_replace(regexp_replace({_PAGE_TEXT}, '{_NOISE_SQL}', ' ', 'g'),
+                                                '[ \\t]+', ' ', 'g'), ' ')) AS t FROM pages),
+    w AS (SELECT unnest(string_split(t, ' ')) AS word FROM c),
+    n AS (SELECT word, count(*) AS cnt FROM w WHERE word <> '' AND word <> chr(39) AND word NOT IN {_CORE} GROUP BY word)
+    SELECT CAST(row_number() OVER (ORDER BY cnt DESC, word) AS INTEGER) AS rank, word, cnt
+    FROM n ORDER BY cnt DESC, word LIMIT 100
+"""

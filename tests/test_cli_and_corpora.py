@@ -26,11 +26,12 @@ def test_cli_lists_jobs(capsys):
         (corpora.documents_top100_words, corpora.DOCUMENTS_TOP100_WORDS_SQL),
         (corpora.multi_corpus_top_words, corpora.MULTI_CORPUS_TOP_WORDS_SQL),
         (corpora.documents_top_words_per_language, corpora.DOCUMENTS_TOP_WORDS_PER_LANGUAGE_SQL),
+        (corpora.pages_cleaned_top_words, corpora.PAGES_CLEANED_TOP_WORDS_SQL),
     ],
 )
 def test_other_corpora_match_sql(spark, job, sql):
     folder = data_folder("sf0.01")
-    assert rows(job(spark, folder)) == sql_rows(duck_views(folder, extra=("documents", "conversations")), sql)
+    assert rows(job(spark, folder)) == sql_rows(duck_views(folder, extra=("documents", "conversations", "pages")), sql)
 
 
 def test_recipe_benchmark_times_every_recipe(spark, small_folder):
