@@ -11,6 +11,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
+    # Streaming state (deduplicated line ids, open windows) lives in RocksDB on local
+    # disk instead of executor memory, and is checkpointed to the shared folder.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -20,7 +25,7 @@ DEFAULT_CONF = {
 
 
 def build_session(app_name: str = "lexitally", master: str | None = None, conf: dict | None = None) -> SparkSession:
-    """A session with adaptive execution on and UTC as the session time zone."""
+    """A session with adaptive execution on, RocksDB stream state and UTC as the time zone."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
