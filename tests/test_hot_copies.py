@@ -70,3 +70,16 @@ def test_shards_with_hot_copies(spark, hot_folder):
         per_shard[shard] += n
     summary = {r.shard: r.lines for r in shards.shard_summary(spark, hot_folder, shard_bytes=SHARD).collect()}
     assert summary == dict(per_shard)
+
+
+def test_file_frequency_with_hot_copies(spark, hot_folder):
+    from lexitally.plans.groups import file_frequency_per_word
+
+    files, lines = defaultdict(set), defaultdict(set)
+    for r in brute.load(hot_folder, "corpus_lines"):
+        for w in brute.words(r["text"]):
+            files[w].add(r["file_id"])
+            lines[w].add(r["line_id"])
+    expected = sorted((w, len(files[w]), len(lines[w])) for w in files)
+    got = sorted(tuple(r) for r in file_frequency_per_word(spark, hot_folder).collect())
+    assert got == expected
