@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.operators.counts import count_words
+from lexitally.operators.stopwords import small_side
 from lexitally.plans.experiments import WORD_FREQUENCY_TABLE_SQL
 from lexitally.plans.words import corpus_words
 from lexitally.session import fresh_dir
 from lexitally.sources.tables import corpus_files, corpus_lines, stop_list
 
-FILES_PER_COMMIT = 16
 
 
 def counted_files(spark: SparkSession, table_dir: str) -> set[int]:
@@ -50,9 +50,10 @@ def commit_files(spark: SparkSession, folder: str, table_dir: str, file_ids: lis
     """Count the given files and commit their folders to the table in one write."""
     if not file_ids:
         return
-    lines = corpus_lines(spark, folder).where(F.col("file_id").isin(file_ids))
+    chosen = spark.createDataFrame([(f,) for f in file_ids], "file_id bigint")
+    lines = corpus_lines(spark, folder).join(small_side(chosen), "file_id", "left_semi")
     counts = count_words(corpus_words(lines, stop_list(spark, folder), keep=["file_id"]), by=["file_id"])
-    markers = spark.createDataFrame([(f, None, 0) for f in file_ids], "file_id bigint, word string, cnt bigint")
+    markers = chosen.select("file_id", F.lit(None).cast("string").alias("word"), F.lit(0).cast("long").alias("cnt"))
     (
         counts.select("file_id", "word", F.col("cnt").cast("long"))
         .unionByName(markers)
@@ -69,19 +70,23 @@ def update_word_count_table(
     folder: str,
     table_dir: str,
     *,
-    files_per_commit: int = FILES_PER_COMMIT,
+    files_per_commit: int | None = None,
     max_commits: int | None = None,
 ) -> int:
-    """Count pending files into the table, `files_per_commit` per commit; returns files counted.
+    """Count pending files into the table and return how many were counted.
 
-    `max_commits` stops early, as a scheduled run with a time budget would.
+    By default all pending files are counted by one scan and committed by one write; each
+    file's folder still appears whole or not at all.  `files_per_commit` splits the work
+    into several commits in registration order, and `max_commits` stops early, as a
+    scheduled run with a time budget would.
     """
     pending = pending_files(spark, folder, table_dir)
+    step = files_per_commit or max(len(pending), 1)
     counted = 0
-    for n, start in enumerate(range(0, len(pending), files_per_commit)):
+    for n, start in enumerate(range(0, len(pending), step)):
         if max_commits is not None and n >= max_commits:
             break
-        group = pending[start : start + files_per_commit]
+        group = pending[start : start + step]
         commit_files(spark, folder, table_dir, group)
         counted += len(group)
     return counted
