@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lexitally.functions.records import format_record, record_count, record_word
 from lexitally.sources.text_files import read_record_lines
 
+# First line of a top-K report file: "Frequency", space, tab, space, "Word", space.
 REPORT_HEADER = "Frequency \t Word "
 
 
