@@ -72,12 +72,50 @@ def run_update_stream(stream: DataFrame, out_dir: str, *, checkpoint: str | None
     start_update_stream(stream, out_dir, checkpoint=checkpoint).awaitTermination()
 
 
-def latest_values(spark: SparkSession, out_dir: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The current table: for each key, its values from the latest batch that updated it."""
+def _log_since(spark: SparkSession, out_dir: str, snapshot: str | None) -> DataFrame:
     log = spark.read.parquet(out_dir)
+    if not snapshot:
+        return log
+    upto = int(snapshot.rstrip("/").rsplit("=", 1)[1])
+    base = spark.read.parquet(snapshot).withColumn("batch_id", F.lit(upto))
+    # batch_id is a partition column, so only the folders of newer batches are read.
+    return base.unionByName(log.where(F.col("batch_id") > upto))
+
+
+def latest_values(
+    spark: SparkSession, out_dir: str, keys: Sequence[str], values: Sequence[str], snapshot: str | None = None
+) -> DataFrame:
+    """The current table: for each key, its values from the latest batch that updated it.
+
+    With `snapshot` (from `compact_update_log`), only batches after it are read.
+    """
+    log = _log_since(spark, out_dir, snapshot)
     return log.groupBy(*keys).agg(*[F.max_by(v, "batch_id").alias(v) for v in values])
 
 
+def compact_update_log(
+    spark: SparkSession,
+    out_dir: str,
+    keys: Sequence[str],
+    values: Sequence[str],
+    snapshot_root: str,
+    previous: str | None = None,
+) -> str:
+    """Write the current table as a snapshot `<snapshot_root>/upto=<batch>` and return its path.
+
+    The log itself is left as it is; later reads combine the snapshot with newer batches.
+    Starting from the `previous` snapshot, each compaction reads only what came after it.
+    """
+    log = _log_since(spark, out_dir, previous)
+    upto = log.agg(F.max("batch_id")).first()[0]
+    path = f"{snapshot_root.rstrip('/')}/upto={upto}"
+    current = log.where(F.col("batch_id") <= upto).groupBy(*keys).agg(
+        *[F.max_by(v, "batch_id").alias(v) for v in values]
+    )
+    current.write.mode("errorifexists").parquet(path)
+    return path
+
+
 def _words(spark: SparkSession, folder: str, lines: DataFrame, keep: Sequence[str]) -> DataFrame:
     return drop_stopwords(explode_words(lines, keep=keep), stop_list(spark, folder))
 

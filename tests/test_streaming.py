@@ -109,3 +109,18 @@ def test_long_running_stream_picks_up_new_files(spark, folder, arriving, out_dir
     stops = brute.stop_set(folder)
     expected = Counter(w for t in lines.values() for w in brute.words(t) if w not in stops)
     assert sorted((r.word, r.cnt) for r in got.collect()) == sorted(expected.items())
+
+
+def test_compacted_log_reads_the_same_table(spark, folder, arriving, out_dir):
+    log = f"{out_dir}/log"
+    deliver(spark, folder, arriving, 1, "file_id < 15")
+    word_streams.run_update_stream(word_streams.running_word_counts(spark, arriving), log)
+    first = word_streams.compact_update_log(spark, log, ["word"], ["cnt"], f"{out_dir}/snapshots")
+    deliver(spark, folder, arriving, 2, "file_id >= 15 AND file_id < 30")
+    word_streams.run_update_stream(word_streams.running_word_counts(spark, arriving), log)
+    second = word_streams.compact_update_log(spark, log, ["word"], ["cnt"], f"{out_dir}/snapshots", previous=first)
+    deliver(spark, folder, arriving, 3, "file_id >= 30")
+    word_streams.run_update_stream(word_streams.running_word_counts(spark, arriving), log)
+    full = rows(word_streams.latest_values(spark, log, ["word"], ["cnt"]))
+    assert rows(word_streams.latest_values(spark, log, ["word"], ["cnt"], snapshot=second)) == full
+    assert rows(word_streams.latest_values(spark, log, ["word"], ["cnt"], snapshot=first)) == full
