@@ -51,3 +51,16 @@ def test_shard_folders_keep_corpus_order(spark, folder, out_dir):
         if previous_last is not None:
             assert previous_last <= keys[0]
         previous_last = keys[-1]
+
+
+def test_each_run_list_is_stored_under_its_run_id_in_rank_order(spark, folder, out_dir):
+    from lexitally.plans import run_log
+
+    ranked = run_log.run_configured_jobs(spark, folder, out_dir=out_dir).collect()
+    by_run = {}
+    for r in sorted(ranked, key=lambda r: (r.run_id, r.rank)):
+        by_run.setdefault(r.run_id, []).append(f"{r.word}\t{r.cnt}")
+    for run_id, lines in by_run.items():
+        parts = glob.glob(os.path.join(local(out_dir), f"run_id={run_id}", "part-*"))
+        text = "".join(open(p, encoding="utf-8").read() for p in sorted(parts))
+        assert text.splitlines() == lines
