@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from lexitally.operators.stopwords import small_side
 from lexitally.operators.tokens import explode_words
+from lexitally.session import reliable_checkpoint
 
 CORPUS_ORDER = ("file_id", "line_no", "line_id")
 BLOCK_LINES = 1 << 16
@@ -59,7 +60,7 @@ def block_table(keyed: DataFrame, sums: Sequence[str] = (), aggs: Sequence[Colum
         *[F.coalesce(F.sum(c).over(before), F.lit(0)).cast("long").alias(f"_start_{c}") for c in sums],
         (F.row_number().over(order) - 1).cast("long").alias("_block_idx"),
     )
-    return table.checkpoint()
+    return reliable_checkpoint(table)
 
 
 def _broadcast_if(blocks: DataFrame, n_blocks: int) -> DataFrame:

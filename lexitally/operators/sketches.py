@@ -14,6 +14,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexitally.session import reliable_checkpoint
+
 SUMMARY_SCHEMA = "word string, est long, n long"
 FOLD_ROWS = 1_000_000
 
@@ -60,7 +62,9 @@ def heavy_hitters(words: DataFrame, *, support: float = 0.001, error: float = 0.
     """
     capacity = 2 * math.ceil(1 / error)
     slack = 1.0 / (capacity + 1)
-    summaries = words.select(word_col).mapInPandas(_misra_gries(capacity, word_col), SUMMARY_SCHEMA).checkpoint()
+    summaries = reliable_checkpoint(
+        words.select(word_col).mapInPandas(_misra_gries(capacity, word_col), SUMMARY_SCHEMA)
+    )
     total = summaries.agg(F.sum("n")).first()[0] or 0
     estimates = summaries.where(F.col("word").isNotNull()).groupBy("word").agg(F.sum("est").alias("est_cnt"))
     return estimates.where(F.col("est_cnt") >= F.lit((support - slack) * total)).select(

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     # Streaming state (deduplicated line ids, open windows) lives in RocksDB on local
@@ -54,3 +54,13 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialize `df` in the shared checkpoint folder and cut its lineage.
+
+    Executors can be lost: a checkpoint in the shared folder survives them, unlike
+    executor-local storage.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
