@@ -1,6 +1,7 @@
 """Command line: run one job over a folder of tables.
 
     python -m lexitally list
+    python -m lexitally explain top100_words --tables /data/tables
     python -m lexitally run top100_words --tables /data/tables [--out /shared/out] [--show 20]
         [--save /shared/result.parquet] [--master local[*]] [--set name=value ...]
 
@@ -41,6 +42,10 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="lexitally", description="Word-frequency jobs on Spark")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")
+    explain = sub.add_parser("explain", help="print the formatted physical plan of a job's result")
+    explain.add_argument("job", choices=sorted(JOBS))
+    explain.add_argument("--tables", required=True, help="folder holding <table>.parquet")
+    explain.add_argument("--master", help="Spark master, e.g. local[*]")
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job", choices=sorted(JOBS))
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet")
@@ -59,6 +64,10 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     spark = build_session(master=args.master)
+    if args.command == "explain":
+        # Jobs that store files write them first; the plan shown is that of the returned rows.
+        JOBS[args.job](spark, args.tables).explain("formatted")
+        return 0
     job = JOBS[args.job]
     params = inspect.signature(job).parameters
     kwargs = dict(args.settings)

@@ -55,3 +55,8 @@ def test_cli_runs_a_job_with_settings(spark, tiny_folder, tmp_path, capsys):
 def test_cli_rejects_unknown_settings(tiny_folder):
     with pytest.raises(SystemExit):
         main(["run", "top100_words", "--tables", tiny_folder, "--set", "nope=1"])
+
+
+def test_cli_explains_a_plan(tiny_folder, capsys):
+    assert main(["explain", "top10_words", "--tables", tiny_folder]) == 0
+    assert "Physical Plan" in capsys.readouterr().out
