@@ -89,7 +89,7 @@ class TextEncoder:
         if not self.by_words:
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         words = BETWEEN_WORDS.split(text)
-        if missing := set(words) - self.words.keys():
+        if missing := set(words).difference(self.words):
             if len(self.words) + len(missing) > CACHED_WORDS:
                 self.words.clear()
                 missing = set(words)
@@ -108,7 +108,7 @@ class TextEncoder:
         wanted = {part for pair in parts.values() for part in pair}
         if len(self.stems) + len(wanted) > CACHED_STEMS:
             self.stems.clear()
-        missing = wanted - self.stems.keys()
+        missing = wanted.difference(self.stems)
         letters = [part for part in missing if part.isalpha()]
         # One call for many words is cheaper; their ids are told apart by the word ends.
         ids = np.array(self.tokenizer.encode(" ".join(letters), add_special_tokens=False).ids, "<u4")
