@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -68,13 +69,9 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
-        self.by_words = bool(suffix)
+        self.by_words = bool(json.loads(definition)["model"].get("end_of_word_suffix"))
         self.words: dict[str, bytes] = {}
         self.stems: dict[str, bytes] = {}
-        if suffix:
-            self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
-            self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
 
     @classmethod
     def of(cls, definition: str) -> TextEncoder:
@@ -108,17 +105,13 @@ class TextEncoder:
         wanted = {part for pair in parts.values() for part in pair}
         if len(self.stems) + len(wanted) > CACHED_STEMS:
             self.stems.clear()
-        missing = wanted.difference(self.stems)
-        letters = [part for part in missing if part.isalpha()]
-        # One call for many words is cheaper; their ids are told apart by the word ends.
-        ids = np.array(self.tokenizer.encode(" ".join(letters), add_special_tokens=False).ids, "<u4")
-        ends = np.flatnonzero(self.ends_word[ids]) + 1 if len(ids) else ids
-        if len(ends) == len(letters):
-            coded, cuts = ids.tobytes(), (ends * 4).tolist()
-            self.stems.update((word, coded[a:b]) for word, a, b in zip(letters, [0, *cuts], cuts))
-            missing -= set(letters)
-        for part in missing:
-            self.stems[part] = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
+        for part in wanted.difference(self.stems):
+            if part.isascii() and part.isalpha():
+                # Lower-case ASCII letters need none of the clean-up that comes before the model.
+                ids = [token.id for token in self.tokenizer.model.tokenize(part)]
+            else:
+                ids = self.tokenizer.encode(part, add_special_tokens=False).ids
+            self.stems[part] = struct.pack(f"<{len(ids)}I", *ids)
         self.words.update((word, self.stems[stem] + self.stems[tail]) for word, (stem, tail) in parts.items())
 
 
