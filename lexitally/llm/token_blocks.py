@@ -69,6 +69,7 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
         self.by_words = bool(json.loads(definition)["model"].get("end_of_word_suffix"))
         self.words: dict[str, bytes] = {}
         self.stems: dict[str, bytes] = {}
@@ -108,7 +109,7 @@ class TextEncoder:
         for part in wanted.difference(self.stems):
             if part.isascii() and part.isalpha():
                 # Lower-case ASCII letters need none of the clean-up that comes before the model.
-                ids = [token.id for token in self.tokenizer.model.tokenize(part)]
+                ids = [token.id for token in self.model.tokenize(part)]
             else:
                 ids = self.tokenizer.encode(part, add_special_tokens=False).ids
             self.stems[part] = struct.pack(f"<{len(ids)}I", *ids)
