@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lexitally.llm.documents import fold_of, read_documents
 from lexitally.llm.samples import labelled_texts
-from lexitally.llm.words import LOWER, Words, chunks
+from lexitally.llm.words import LOWER, MARKS, Words, chunks
 
 FEATURES = (
     "log words", "mean word length", "longest word", "upper case", "digits", "letters", "other than ASCII",
@@ -36,7 +36,6 @@ def _flags(*ranges: tuple[int, int]) -> np.ndarray:
 
 UPPER, DIGITS = _flags((65, 90)), _flags((48, 57))
 LETTERS, WIDE = _flags((65, 90), (97, 122), (128, 255)), _flags((128, 255))
-MARKS = _flags((33, 47), (58, 64), (91, 96), (123, 126))
 
 
 def text_features(texts: pa.Array) -> np.ndarray:

@@ -15,6 +15,10 @@ import pyarrow.compute as pc
 
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+MARKS = np.zeros(256, bool)
+MARKS[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = True
 # An odd base and its inverse modulo 2**64, for hashes of byte ranges from running sums.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -66,6 +70,18 @@ class Words:
         self.first = np.searchsorted(self.start, self.offsets)
         self.doc = np.repeat(np.arange(len(texts)), np.diff(self.first))
 
+    def trim(self, marks: np.ndarray) -> None:
+        """Leave out the bytes flagged in `marks` (by byte value) at both ends of each word.
+
+        A word of marks alone stays as it is.
+        """
+        place = np.arange(len(self.data))
+        other = ~marks[self.data] & ~SPACES[self.data]
+        last = np.maximum.accumulate(np.where(other, place, -1))[self.end - 1]
+        following = np.minimum.accumulate(np.where(other, place, len(place))[::-1])[::-1][self.start]
+        some = last >= self.start
+        self.start, self.end = np.where(some, following, self.start), np.where(some, last + 1, self.end)
+
     def hashes(self, data: np.ndarray | None = None) -> np.ndarray:
         """A 64-bit hash of each word's bytes; `data` may stand in for them, for example in lower case."""
         data = self.data if data is None else data
@@ -82,5 +98,3 @@ class Words:
         return mix(total)
 
 
-LOWER = np.arange(256, dtype=np.uint8)
-LOWER[65:91] += 32
