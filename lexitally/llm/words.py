@@ -19,9 +19,8 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 MARKS = np.zeros(256, bool)
 MARKS[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = True
-# An odd base and its inverse modulo 2**64, for hashes of byte ranges from running sums.
-BASE = 0x9E3779B97F4A7C15
-INVERSE = pow(BASE, -1, 1 << 64)
+# Odd bases for hashes modulo 2**64; an odd number has an inverse there.
+BASE, SECOND_BASE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 CHUNK_BYTES = 2 << 20
 
 
@@ -32,13 +31,21 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=4)
 def _powers(base: int, size: int) -> np.ndarray:
     out = np.full(size, base, np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
 
 
+def range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray, base: int = BASE) -> np.ndarray:
+    """A 64-bit hash of values[start:end] for each pair, all from one running sum."""
+    size = 1 << max(len(values), 2).bit_length()
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * _powers(base, size)[: len(values)], out=sums[1:])
+    return mix((sums[end] - sums[start]) * _powers(pow(base, -1, 1 << 64), size)[start])
+
+
 def chunks(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
     """Slices of a batch with about 2 MB of text each; a longer text has one of its own."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
@@ -84,17 +91,16 @@ class Words:
 
     def hashes(self, data: np.ndarray | None = None) -> np.ndarray:
         """A 64-bit hash of each word's bytes; `data` may stand in for them, for example in lower case."""
-        data = self.data if data is None else data
-        size = 1 << max(len(data), 2).bit_length()
-        sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(BASE, size)[: len(data)], out=sums[1:])
-        return mix((sums[self.end] - sums[self.start]) * _powers(INVERSE, size)[self.start])
+        return range_hashes(self.data if data is None else data, self.start, self.end)
 
-    def runs_of(self, hashes: np.ndarray, length: int) -> np.ndarray:
+    def runs_of(self, hashes: np.ndarray, length: int, base: int = BASE) -> np.ndarray:
         """A hash of the `length` words from each word on; runs past a text's end mean nothing."""
-        total = np.zeros(max(len(hashes) - length + 1, 0), np.uint64)
-        for place in range(length if len(total) else 0):
-            total = total * np.uint64(BASE) + hashes[place : place + len(total)]
-        return mix(total)
-
-
+        start = np.arange(max(len(hashes) - length + 1, 0))
+        return range_hashes(hashes, start, start + length, base)
+
+    def spaced(self) -> np.ndarray:
+        """The bytes of all words in turn, each followed by one space."""
+        gap = SPACES[self.data]
+        keep = ~gap
+        keep[self.end] = True
+        return np.where(gap, np.uint8(32), self.data)[keep]
