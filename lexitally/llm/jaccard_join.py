@@ -179,13 +179,19 @@ def similarity_components(docs: DataFrame, size: int = 5, percent: int = 80) ->
     everyone = members.select("group", "member", "n_shingles")
     meeting = placed(meetings.select("shingle", "group").join(everyone, "group"), joined)
     split = meeting.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("shingle")
-    meeting = _stored(meeting.join(split, "shingle").select("shingle", "member", "n_shingles", "component"), "shingle-rest")
+    meeting = meeting.join(split, "shingle")
     left, right = (meeting.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("member", "n_shingles", "component")]) for side in "ab")
+    # Beyond its first shingles, a set has less than `percent` % of itself to share.  The rest
+    # of the overlap that a link needs must be among the first ones.
+    later = f"ceil({percent} * greatest(n_shingles_a, n_shingles_b) / 100) - 1"
+    needed = F.expr(f"cast(ceil({percent} * (n_shingles_a + n_shingles_b) / {100 + percent}) - ({later}) as int)")
     rest = (
         left.join(right, "shingle")
         .where(F.expr(f"member_a < member_b AND component_a != component_b AND {near('n_shingles_a', 'n_shingles_b')}"))
-        .select(F.col("member_a").alias("a"), F.col("member_b").alias("b"))
-        .distinct()
+        .groupBy(F.col("member_a").alias("a"), F.col("member_b").alias("b"), needed.alias("needed"))
+        .agg(F.count("*").alias("shared"))
+        .where("shared >= needed")
+        .select("a", "b")
     )
     missing = rest.join(first_pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
     joined = connected_components(links.unionByName(verified(missing)))
