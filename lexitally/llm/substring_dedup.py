@@ -25,6 +25,8 @@ from lexitally.llm.words import SECOND_BASE, Words, chunks, range_hashes
 WINDOW, SEED = 35, 6
 # Windows in a packed string: as many as its bitmap has bits.
 PACKED = 63
+# Packed strings are most of what is shuffled.
+LEVEL = 5
 
 
 def smallest_of(values: np.ndarray, length: int) -> np.ndarray:
@@ -95,7 +97,7 @@ def _send(window: int, buckets: int, common: np.ndarray):
     """Packed strings by bucket, compressed; equal ones of a chunk travel once, with a flag."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = pa.Codec("zstd")
+        codec = pa.Codec("zstd", compression_level=LEVEL)
         for batch in batches:
             for part in chunks(batch):
                 cuts = Cuts(part.column("text"), window, common)
