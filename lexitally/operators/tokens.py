@@ -40,8 +40,3 @@ def longer_than(words: DataFrame, n: int | Column, word_col: str = "word") -> Da
 def drop_lone_apostrophe(words: DataFrame, word_col: str = "word") -> DataFrame:
     """Drop the word that is exactly one apostrophe."""
     return words.where(F.col(word_col) != "'")
-
-
-def with_weight(words: DataFrame, cnt_col: str = "cnt") -> DataFrame:
-    """Give every word the weight 1, so raw words can be merged with stored counts."""
-    return words.withColumn(cnt_col, F.lit(1).cast("long"))

@@ -17,7 +17,10 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
     """Per source, a HyperLogLog++ estimate of the number of distinct lower-cased words."""
-    words = corpus_words(corpus_lines(spark, folder), keep=["source"])
+    lines = corpus_lines(spark, folder)
+    # A row without a word keeps sources that have none.
+    sources = lines.select("source", F.lit(None).cast("string").alias("word")).distinct()
+    words = corpus_words(lines, keep=["source"]).select("source", "word").unionByName(sources)
     return words.groupBy("source").agg(
         F.approx_count_distinct("word", DISTINCT_RSD).cast("double").alias("est_distinct_words")
     )

@@ -2,8 +2,8 @@
 
 Every function takes the session and the folder holding the tables.  Jobs that store a
 result write it under `out_dir` (by default a fresh folder under the shared checkpoint
-folder) and return what they read back from it, so the returned rows are exactly the
-stored ones and collecting them does not recompute the counts.
+folder).  Full tables are returned as read back from there; ranked and bucketed ones come from
+a checkpoint of the rows that were stored.  Collecting them does not recompute the counts.
 """
 
 from __future__ import annotations
@@ -15,10 +15,10 @@ from lexitally.functions.text import ALNUM_WORD_PATTERN, NOISE_PATTERN, WORD_PAT
 from lexitally.operators.ranking import top_k_per_group
 from lexitally.operators.stopwords import drop_stopwords
 from lexitally.plans.words import top_words, word_counts
-from lexitally.session import fresh_dir
+from lexitally.session import fresh_dir, reliable_checkpoint
 from lexitally.sinks.text import (
+    bucket_of,
     read_count_lines,
-    read_ranked_lines,
     read_report,
     report_name,
     write_bucketed_counts,
@@ -28,46 +28,43 @@ from lexitally.sinks.text import (
 from lexitally.sources.tables import corpus_lines, stop_list, stopword_lists
 
 LONG_WORD_LENGTH = 6
-# Above this many candidate words, every list is applied to the whole frequency table.
-MAX_CANDIDATES = 1_000_000
 
 
 def _ranked_list_job(spark: SparkSession, folder: str, name: str, k: int, out_dir: str | None, **options) -> DataFrame:
-    ranked = top_words(corpus_lines(spark, folder), stop_list(spark, folder), k, **options)
-    out = out_dir or fresh_dir(spark, name)
-    write_count_lines(ranked, out, order=["rank"])
-    return read_ranked_lines(spark, out)
+    ranked = reliable_checkpoint(top_words(corpus_lines(spark, folder), stop_list(spark, folder), k, **options))
+    write_count_lines(ranked, out_dir or fresh_dir(spark, name), order=["rank"])
+    return ranked.select("rank", "word", "cnt")
 
 
-def top100_words(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def top100_words(spark: SparkSession, folder: str, out_dir: str | None = None, k: int = 100) -> DataFrame:
     """Experiment 1: the 100 most frequent lower-cased words, stop words removed.
 
     Writes the list as `word<TAB>count` lines in rank order and returns (rank, word, cnt).
     """
-    return _ranked_list_job(spark, folder, "top100_words", 100, out_dir)
+    return _ranked_list_job(spark, folder, "top100_words", k, out_dir)
 
 
-def top10_words(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def top10_words(spark: SparkSession, folder: str, out_dir: str | None = None, k: int = 10) -> DataFrame:
     """The basic counting job: the 10 most frequent lower-cased non-stop words."""
-    return _ranked_list_job(spark, folder, "top10_words", 10, out_dir)
+    return _ranked_list_job(spark, folder, "top10_words", k, out_dir)
 
 
-def top100_long_words(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def top100_long_words(spark: SparkSession, folder: str, out_dir: str | None = None, k: int = 100) -> DataFrame:
     """Experiment 2 as coded: case kept, words longer than six code points, top 100."""
     return _ranked_list_job(
-        spark, folder, "top100_long_words", 100, out_dir, lowercase=False, longer=LONG_WORD_LENGTH
+        spark, folder, "top100_long_words", k, out_dir, lowercase=False, longer=LONG_WORD_LENGTH
     )
 
 
-def top100_normalized_words(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def top100_normalized_words(spark: SparkSession, folder: str, out_dir: str | None = None, k: int = 100) -> DataFrame:
     """Experiment 1 as recorded: lower-cased runs of letters, digits and '_', top 100."""
-    return _ranked_list_job(spark, folder, "top100_normalized_words", 100, out_dir, tokenizer="alnum")
+    return _ranked_list_job(spark, folder, "top100_normalized_words", k, out_dir, tokenizer="alnum")
 
 
-def top100_normalized_long_words(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def top100_normalized_long_words(spark: SparkSession, folder: str, out_dir: str | None = None, k: int = 100) -> DataFrame:
     """Experiment 2 as recorded: normalized words longer than six code points, top 100."""
     return _ranked_list_job(
-        spark, folder, "top100_normalized_long_words", 100, out_dir, tokenizer="alnum", longer=LONG_WORD_LENGTH
+        spark, folder, "top100_normalized_long_words", k, out_dir, tokenizer="alnum", longer=LONG_WORD_LENGTH
     )
 
 
@@ -104,10 +101,9 @@ def compressed_word_counts(spark: SparkSession, folder: str, out_dir: str | None
 
 def partitioned_word_counts(spark: SparkSession, folder: str, out_dir: str | None = None, n_buckets: int = 8) -> DataFrame:
     """The partitioner recipe: the full table stored in `n_buckets` folders, one bucket per word."""
-    counts = word_counts(corpus_lines(spark, folder), stop_list(spark, folder))
-    out = out_dir or fresh_dir(spark, "partitioned_word_counts")
-    write_bucketed_counts(counts, out, n_buckets)
-    return read_count_lines(spark, out).select(F.col("bucket").cast("int"), "word", "cnt")
+    counts = reliable_checkpoint(word_counts(corpus_lines(spark, folder), stop_list(spark, folder)))
+    write_bucketed_counts(counts, out_dir or fresh_dir(spark, "partitioned_word_counts"), n_buckets)
+    return counts.select(bucket_of("word", n_buckets).alias("bucket"), "word", "cnt")
 
 
 def top_report_file(spark: SparkSession, folder: str, out_dir: str | None = None, k: int = 100) -> DataFrame:
@@ -123,8 +119,7 @@ def top100_words_per_stop_list(spark: SparkSession, folder: str, k: int = 100) -
 
     A list removes only its own entries, so its top K lies among the K + (list size) most
     frequent words of the corpus.  The corpus is counted once, those few candidates are
-    taken, and each list is applied to the candidates only.  Lists too long for that are
-    applied to the whole table.
+    taken, and each list is applied to the candidates only.
     """
     lists = stopword_lists(spark, folder).select("list_name", "word")
     sizes = lists.groupBy("list_name").agg(F.count_distinct("word").alias("n")).collect()
@@ -133,9 +128,7 @@ def top100_words_per_stop_list(spark: SparkSession, folder: str, k: int = 100) -
     names = sorted(r["list_name"] for r in sizes)
     n_candidates = k + max(r["n"] for r in sizes)
     counts = word_counts(corpus_lines(spark, folder))
-    candidates = counts
-    if n_candidates <= MAX_CANDIDATES:
-        candidates = counts.orderBy(F.desc("cnt"), F.asc("word")).limit(n_candidates)
+    candidates = counts.orderBy(F.desc("cnt"), F.asc("word")).limit(n_candidates)
     per_list = candidates.withColumn("list_name", F.explode(F.array(*[F.lit(n) for n in names])))
     kept = drop_stopwords(per_list, lists, keys=["list_name"])
     return top_k_per_group(kept, ["list_name"], k).select("list_name", "rank", "word", "cnt")

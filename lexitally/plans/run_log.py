@@ -19,8 +19,7 @@ from lexitally.operators.counts import count_words
 from lexitally.operators.ranking import top_k_per_group
 from lexitally.operators.stopwords import drop_stopwords, small_side
 from lexitally.operators.tokens import explode_words
-from lexitally.session import fresh_dir
-from lexitally.sinks.text import read_ranked_lines
+from lexitally.session import fresh_dir, reliable_checkpoint
 from lexitally.sources.tables import DEFAULT_STOP_LIST, corpus_files, corpus_lines, job_runs, stopword_lists
 
 DEFAULT_K = 10
@@ -82,25 +81,37 @@ def ranked_runs(spark: SparkSession, folder: str, run_ids: Sequence[int] | None
 
 
 def run_configured_jobs(
-    spark: SparkSession, folder: str, out_dir: str | None = None, run_ids: Sequence[int] | None = None
+    spark: SparkSession,
+    folder: str,
+    out_dir: str | None = None,
+    run_ids: Sequence[int] | None = None,
+    valid_only: bool = False,
 ) -> DataFrame:
     """Execute logged runs (all, or `run_ids`) and write each run's list under `run_id=<id>`.
 
+    With `valid_only`, runs that `run_config_checks` flags are left out.  Returns the lists of
+    the executed runs only.
+
     Lists are `word<TAB>count` lines in rank order.  Writing uses dynamic partition
     overwrite, so rerunning a run into the same folder replaces only that run's list.
     """
-    ranked = ranked_runs(spark, folder, run_ids)
+    runs = job_runs(spark, folder).select("run_id").distinct()
+    if run_ids is not None:
+        runs = runs.where(F.col("run_id").isin(list(run_ids)))
+    if valid_only:
+        runs = runs.join(run_config_checks(spark, folder), "run_id", "left_anti")
+    ranked = reliable_checkpoint(ranked_runs(spark, folder, run_ids).join(runs, "run_id", "left_semi"))
     out = out_dir or fresh_dir(spark, "run_configured_jobs")
-    lines = ranked.repartition("run_id").sortWithinPartitions("run_id", "rank")
+    # A run without rows stores an empty line, which replaces the list of an earlier run.
+    lines = runs.join(ranked, "run_id", "left").repartition("run_id").sortWithinPartitions("run_id", "rank")
     (
-        lines.select("run_id", F.concat("word", F.lit("\t"), F.col("cnt").cast("string")).alias("value"))
+        lines.select("run_id", F.coalesce(F.concat("word", F.lit("\t"), F.col("cnt").cast("string")), F.lit("")).alias("value"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_id")
         .text(out)
     )
-    back = read_ranked_lines(spark, out, by=["run_id"])
-    return back.select(F.col("run_id").cast("long"), "rank", "word", "cnt")
+    return ranked
 
 
 def run_config_checks(spark: SparkSession, folder: str) -> DataFrame:

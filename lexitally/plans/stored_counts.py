@@ -17,8 +17,8 @@ from lexitally.operators.ranking import top_k, top_k_per_group
 from lexitally.operators.stopwords import drop_stopwords_folded
 from lexitally.plans.run_log import RUN_WORD_COUNTS_SQL, run_word_counts
 from lexitally.plans.words import word_counts
-from lexitally.session import fresh_dir
-from lexitally.sinks.text import read_ranked_lines, write_count_lines
+from lexitally.session import fresh_dir, reliable_checkpoint
+from lexitally.sinks.text import write_count_lines
 from lexitally.sources.tables import corpus_lines, count_records, job_runs, stop_list
 
 RECORD_KEY = ("run_id", "part_file", "line_no")
@@ -136,9 +136,9 @@ def rerank_stored_counts(spark: SparkSession, folder: str, out_dir: str | None =
     checked.where(F.col("status") == "malformed").select(*RECORD_KEY, "value").write.parquet(f"{out}/malformed")
     valid = checked.where(F.col("status") == "ok").select("word", "cnt")
     totals = sum_counts(drop_stopwords_folded(valid, stop_list(spark, folder)))
-    ranked = top_k(totals, k)
+    ranked = reliable_checkpoint(top_k(totals, k))
     write_count_lines(ranked, f"{out}/ranked", order=["rank"])
-    return read_ranked_lines(spark, f"{out}/ranked")
+    return ranked.select("rank", "word", "cnt")
 
 
 def orphan_count_outputs(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,7 +39,13 @@ def write_count_lines(
     frame = counts
     if order is not None:
         frame = frame.repartition(1).sortWithinPartitions(*order)
-    lines = frame.select(*keep, format_record(word_col, cnt_col).alias("value"))
+    record = format_record(word_col, cnt_col)
+    if not partition_by:
+        # Text readers take U+FEFF at the start of a file for a byte order mark and drop it, so
+        # a file whose first word begins with one gets a mark of its own.
+        first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+        record = F.when(first & record.startswith("\ufeff"), F.concat(F.lit("\ufeff"), record)).otherwise(record)
+    lines = frame.select(*keep, record.alias("value"))
     writer = lines.write.mode(mode)
     if compression:
         writer = writer.option("compression", compression)

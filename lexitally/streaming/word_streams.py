@@ -1,14 +1,14 @@
 """Structured Streaming word counts over the corpus as it arrives.
 
-Every stream drops redelivered lines (same line_id) with state bounded by a watermark on
-publication time, and keeps running counts in state.  Each micro-batch writes the rows
+Every stream drops redelivered lines (same line_id) and keeps running counts in state.  Each micro-batch writes the rows
 it updated to `<out>/batch_id=<n>` with overwrite, so a batch replayed after a restart
 replaces its own output and nothing is counted twice.  The current table is the latest
 value per key across batches.
 
-The watermark delay (`lateness`) must cover how far publication times can run behind
-the newest line: with 31 days, no line of a month-long corpus is ever dropped as late,
-while state for older windows is still released as time moves on.
+Running counts take every line, however late, so they remember all line ids; the state
+store keeps them on disk.  Windowed streams release the state of old windows by a watermark on
+publication time.  Its delay (`lateness`) must be longer than any line is behind the newest
+one: 32 days keep every line of a corpus that spans up to 31.
 """
 
 from __future__ import annotations
@@ -27,23 +27,22 @@ from lexitally.session import fresh_dir
 from lexitally.sources.streams import corpus_stream
 from lexitally.sources.tables import stop_list
 
-LATENESS = "31 days"
+LATENESS = "32 days"
 
 
-def distinct_lines(lines: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Drop lines whose line_id was already seen.
-
-    Redelivered lines are exact copies, so (line_id, published_at) identifies a line as
-    well as line_id does, and with the publication time in the key Spark releases a
-    line's state once the watermark passes it.  A line without a publication time is
-    never late and its line_id stays remembered; such lines are a small share.
-    """
-    return lines.withWatermark("published_at", lateness).dropDuplicates(["line_id", "published_at"])
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each line_id once, whenever it arrives; its id stays remembered."""
+    return lines.dropDuplicates(["line_id"])
 
 
 def distinct_timed_lines(lines: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Lines with a publication time, each line_id once; all state is bounded by the watermark."""
-    return distinct_lines(lines.where(F.col("published_at").isNotNull()), lateness)
+    """Lines with a publication time, each line_id once; all state is bounded by the watermark.
+
+    Redelivered lines are exact copies, so (line_id, published_at) identifies a line as well
+    as line_id does, and Spark releases its state once the watermark passes the time.
+    """
+    timed = lines.where(F.col("published_at").isNotNull())
+    return timed.withWatermark("published_at", lateness).dropDuplicates(["line_id", "published_at"])
 
 
 def start_update_stream(

@@ -7,7 +7,7 @@ from collections import Counter
 
 import duckdb
 
-CLEAN_RE = re.compile(r"(@[A-Za-z]+)|([^A-Za-z '\t])|(\w+://\S+)")
+LETTERS = set("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
 
 
 def load(folder: str, table: str) -> list[dict]:
@@ -25,9 +25,32 @@ def words(text, lowercase: bool = True) -> list[str]:
 
 
 def clean(text):
+    """Read from left to right: mentions, links and all but letters, spaces and ' become gaps."""
     if text is None:
         return None
-    return " ".join(CLEAN_RE.sub(" ", text).split())
+    kept, at = [], 0
+    while at < len(text):
+        end = at + 1
+        if text[at] == "@":
+            while end < len(text) and text[end] in LETTERS:
+                end += 1
+        elif text[at] in LETTERS:
+            while end < len(text) and (text[end].isalnum() or text[end] == "_"):
+                end += 1
+            if text.startswith("://", end) and text[end + 3 : end + 4].strip():
+                end += len(text[end:].split(maxsplit=1)[0])
+            else:
+                end = at + 1
+                kept.append(text[at])
+                at = end
+                continue
+        elif text[at] in " '\t":
+            kept.append(text[at])
+            at = end
+            continue
+        kept.append(" ")
+        at = end
+    return " ".join("".join(kept).split())
 
 
 def stop_set(folder: str, list_name: str = "core") -> set[str]:

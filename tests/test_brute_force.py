@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import brute
 import pytest
+from pyspark.sql import functions as F
 from conftest import data_folder
 
 from lexitally.plans import experiments, run_log, shards, stored_counts, tokens
@@ -63,7 +64,27 @@ def test_rerunning_a_run_replaces_only_its_output(spark, folder, out_dir):
     before = sorted(tuple(r) for r in first.collect())
     run_ids = sorted({r[0] for r in before})
     again = run_log.run_configured_jobs(spark, folder, out_dir=out_dir, run_ids=run_ids[:1])
-    assert sorted(tuple(r) for r in again.collect()) == before
+    assert sorted(tuple(r) for r in again.collect()) == [r for r in before if r[0] == run_ids[0]]
+    assert {r["run_id"] for r in spark.read.text(out_dir).where("value != ''").collect()} == set(run_ids)
+
+
+def test_a_rerun_without_rows_empties_the_list(spark, folder, out_dir):
+    run_id = run_log.run_configured_jobs(spark, folder, out_dir=out_dir).first()["run_id"]
+    changed = f"{out_dir}-tables"
+    for name in ("corpus_lines", "corpus_files", "stopword_lists", "job_runs"):
+        table = spark.read.parquet(f"{folder}/{name}.parquet")
+        table = table.withColumn("k", F.lit(0).cast(table.schema["k"].dataType)) if name == "job_runs" else table
+        table.write.parquet(f"{changed}/{name}.parquet")
+    again = run_log.run_configured_jobs(spark, changed, out_dir=out_dir, run_ids=[run_id])
+    assert again.columns == ["run_id", "rank", "word", "cnt"] and again.count() == 0
+    assert spark.read.text(out_dir).where(f"run_id = {run_id} AND value != ''").count() == 0
+
+
+def test_flagged_runs_can_be_left_out(spark, folder):
+    flagged = {r["run_id"] for r in run_log.run_config_checks(spark, folder).collect()}
+    every = {r["run_id"] for r in run_log.run_configured_jobs(spark, folder).collect()}
+    valid = {r["run_id"] for r in run_log.run_configured_jobs(spark, folder, valid_only=True).collect()}
+    assert valid == every - flagged
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

@@ -124,3 +124,19 @@ def test_compacted_log_reads_the_same_table(spark, folder, arriving, out_dir):
     full = rows(word_streams.latest_values(spark, log, ["word"], ["cnt"]))
     assert rows(word_streams.latest_values(spark, log, ["word"], ["cnt"], snapshot=second)) == full
     assert rows(word_streams.latest_values(spark, log, ["word"], ["cnt"], snapshot=first)) == full
+
+
+def test_lines_that_arrive_late_still_count(spark, tiny_folder, out_dir):
+    """Made-up lines: the newest file is delivered first, then lines 31 and 90 days older."""
+    root = tempfile.mkdtemp(prefix="lexitally-late-")
+    spark.read.parquet(f"{tiny_folder}/stopword_lists.parquet").write.parquet(f"{root}/stopword_lists.parquet")
+    schema = spark.read.parquet(f"{tiny_folder}/corpus_lines.parquet").schema
+    newest = datetime(2026, 4, 10)
+    for i, days in enumerate((0, 31, 90)):
+        line = [(i, 0, i + 1, "s0", newest - timedelta(days=days), f"day{days}")]
+        spark.createDataFrame(line, schema).coalesce(1).write.parquet(f"{root}/corpus_lines.parquet/part={i}")
+        counts = word_streams.streaming_word_counts(spark, root, out_dir=f"{out_dir}/all").collect()
+        if days <= 31:
+            windows = word_streams.windowed_word_counts(spark, root, out_dir=f"{out_dir}/windows").collect()
+    assert {r["word"] for r in counts} == {"day0", "day31", "day90"}
+    assert {r["word"] for r in windows} == {"day0", "day31"}
