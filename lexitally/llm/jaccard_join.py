@@ -159,7 +159,8 @@ def similarity_components(docs: DataFrame, size: int = 5, percent: int = 80) ->
     in_group = members.join(groups.select("group", F.col("member").alias("b")), "group").select(F.col("member").alias("a"), "b")
     first_pairs = _stored(to_centre.unionByName(in_group).where("a != b").distinct(), "shingle-pairs")
 
-    involved = meetings.select("member").unionByName(first_pairs.select(F.col("a").alias("member"))).distinct()
+    paired = first_pairs.select(F.explode(F.array("a", "b")).alias("member"))
+    involved = meetings.select("member").unionByName(paired).distinct()
     known = _stored(
         texts.join(involved, texts["document"] == involved["member"]).groupBy("member").agg(F.first("text").alias("text")), "shingle-texts"
     )

@@ -130,6 +130,17 @@ def test_similar_documents_and_one_of_each(docs):
     assert Counter(r["doc_id"] for r in kept.collect()) == Counter(linked | {0, 1, 2, None})
 
 
+def test_copies_with_one_replaced_word(spark):
+    texts = [random_text(1000 + i, 100).split() for i in range(1500)]
+    for i in range(300):
+        copy = list(texts[i])
+        copy[-1 if i % 2 else 7 * i % 100] = "replaced"
+        texts.append(copy)
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id bigint, text string")
+    found = {r["doc_id"]: r["component_id"] for r in jaccard_join.similarity_components(docs).collect()}
+    assert found == {i: i - 1500 if i >= 1500 else i for i in range(1800)}
+
+
 def test_decontamination(spark, docs):
     words = LONG.split()
     words[20] = "changed"
