@@ -6,7 +6,8 @@ order of elements, provided it is the same for all sets.  Rare shingles come fir
 Documents with equal sets are one member, and members with equal first shingles and size are
 one group; only groups meet.  First every group is compared with one centre for each shingle
 that it shares, which already joins most copies; then any two groups that meet and are still
-in different components are compared too, so that no link between components is missed.
+in different components are compared too, and so are members of one group, so that no link
+between components is missed.
 """
 
 from __future__ import annotations
@@ -176,25 +177,31 @@ def similarity_components(docs: DataFrame, size: int = 5, percent: int = 80) ->
     def placed(rows: DataFrame, joined: DataFrame) -> DataFrame:
         return rows.join(joined, rows["member"] == joined["node"], "left").withColumn("component", F.coalesce("component", "member")).drop("node")
 
+    def apart(rows: DataFrame, key: str) -> DataFrame:
+        """Pairs of rows with the same key whose members are still in different components."""
+        split = rows.groupBy(key).agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select(key)
+        rows = rows.join(split, key)
+        left, right = (rows.select(key, *[F.col(c).alias(f"{c}_{side}") for c in rows.columns if c != key]) for side in "ab")
+        return left.join(right, key).where("member_a < member_b AND component_a != component_b")
+
     # Groups of several members stand for all of them when they meet others.
-    everyone = members.select("group", "member", "n_shingles")
-    meeting = placed(meetings.select("shingle", "group").join(everyone, "group"), joined)
-    split = meeting.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("shingle")
-    meeting = meeting.join(split, "shingle")
-    left, right = (meeting.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("member", "n_shingles", "component")]) for side in "ab")
+    everyone = members.select(F.col("group").alias("own"), "member", "n_shingles")
+    meeting = placed(meetings.select("shingle", F.col("group").alias("own")).join(everyone, "own"), joined)
+    # Members of one group share all first shingles, also those that no other group has.
+    within = apart(placed(everyone, joined), "own").select(F.col("member_a").alias("a"), F.col("member_b").alias("b"))
     # Beyond its first shingles, a set has less than `percent` % of itself to share.  The rest
     # of the overlap that a link needs must be among the first ones.
     later = f"ceil({percent} * greatest(n_shingles_a, n_shingles_b) / 100) - 1"
     needed = F.expr(f"cast(ceil({percent} * (n_shingles_a + n_shingles_b) / {100 + percent}) - ({later}) as int)")
     rest = (
-        left.join(right, "shingle")
-        .where(F.expr(f"member_a < member_b AND component_a != component_b AND {near('n_shingles_a', 'n_shingles_b')}"))
+        apart(meeting, "shingle")
+        .where(F.expr(f"own_a != own_b AND {near('n_shingles_a', 'n_shingles_b')}"))
         .groupBy(F.col("member_a").alias("a"), F.col("member_b").alias("b"), needed.alias("needed"))
         .agg(F.count("*").alias("shared"))
         .where("shared >= needed")
         .select("a", "b")
     )
-    missing = rest.join(first_pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
+    missing = rest.unionByName(within).join(first_pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
     joined = connected_components(links.unionByName(verified(missing)))
 
     placed_members = placed(members.select(*same_set, "member", "doc_id"), joined)

@@ -141,6 +141,16 @@ def test_copies_with_one_replaced_word(spark):
     assert found == {i: i - 1500 if i >= 1500 else i for i in range(1800)}
 
 
+def test_members_of_a_group_that_differ_from_its_first(spark):
+    texts = [random_text(3000 + i, 100) for i in range(2000)]
+    for i in range(300):
+        words = random_text(6000 + i, 23).split()
+        texts += [" ".join(words[:-1] + ["a"]), " ".join(words[:-1] + ["b"]), " ".join(words[:-2] + ["c", "d"])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r["doc_id"]: r["component_id"] for r in jaccard_join.similarity_components(docs, size=4, percent=85).collect()}
+    assert found == {i: i - 1 if i >= 2000 and (i - 2000) % 3 == 1 else i for i in range(2900)}
+
+
 def test_decontamination(spark, docs):
     words = LONG.split()
     words[20] = "changed"
