@@ -127,6 +127,11 @@ def similarity_components(docs: DataFrame, size: int = 5, percent: int = 80) ->
     that links lead to.  A text without words has no shingles and no links.  `document` is a
     hash of (doc_id, text), which tells apart rows that share a doc_id.
     """
+    return _components(docs, size, percent).drop("component")
+
+
+def _components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """The columns of similarity_components and `component`, a key that no two components share."""
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("doc_id", "text").alias("document"), "text")
     slots = texts.select("text").mapInArrow(_frequencies(size), "slot int, uses bigint").groupBy("slot").agg(F.sum("uses").alias("uses")).toArrow()
@@ -206,9 +211,9 @@ def similarity_components(docs: DataFrame, size: int = 5, percent: int = 80) ->
 
     placed_members = placed(members.select(*same_set, "member", "doc_id"), joined)
     smallest = placed_members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    component_of = placed_members.join(smallest, "component").select(*same_set, "component_id")
+    component_of = placed_members.join(smallest, "component").select(*same_set, "component", "component_id")
     return described.join(component_of, same_set, "left").select(
-        "doc_id", "document", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "document", "n_shingles", "component", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
@@ -218,8 +223,8 @@ def one_of_each_component(docs: DataFrame, **settings) -> DataFrame:
     The document with the component's id stays; of rows that share that id, the one with the
     least text hash, and of wholly repeated rows one.
     """
-    found = similarity_components(docs, **settings).where("n_shingles > 0")
-    keep = found.groupBy("component_id").agg(F.min(F.when(F.col("doc_id").eqNullSafe(F.col("component_id")), F.col("document"))).alias("keep"))
+    found = _components(docs, **settings).where("n_shingles > 0")
+    keep = found.groupBy("component").agg(F.min(F.when(F.col("doc_id").eqNullSafe(F.col("component_id")), F.col("document"))).alias("keep"))
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("document"))
     kept = found.join(keep, F.col("document") == F.col("keep"), "left_anti").select("document").distinct()
     return rows.join(kept, "document", "left_anti").dropDuplicates(["document"]).select("row.*")

@@ -151,6 +151,12 @@ def test_members_of_a_group_that_differ_from_its_first(spark):
     assert found == {i: i - 1 if i >= 2000 and (i - 2000) % 3 == 1 else i for i in range(2900)}
 
 
+def test_unrelated_texts_stay_whatever_their_ids(spark):
+    rows = [(None, random_text(11, 30)), (None, random_text(12, 30)), (5, random_text(13, 30)), (5, random_text(14, 30))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert in_order(jaccard_join.one_of_each_component(docs).collect()) == in_order(rows)
+
+
 def test_decontamination(spark, docs):
     words = LONG.split()
     words[20] = "changed"
