@@ -1,12 +1,14 @@
 """Finding benchmark passages in training text, also where a few words were changed.
 
-Every run of SPAN words is hashed under three masks that each leave out every third word, so
-that one changed word in the run is always left out by one of them.  A benchmark run and a
-document run with the same hash propose an alignment, which is then compared word by word.
+Words are hashed under masks: from each word on, the words at a few fixed places.  However the
+changed words lie in a passage, as long as no more are changed than the rule allows, one mask
+fits somewhere between them.  A benchmark hash that a document has too proposes an alignment,
+which is then compared word by word.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,8 +17,11 @@ from pyspark.sql import functions as F
 from lexitally.llm.documents import keyed_texts, read_documents, same_document
 from lexitally.session import fresh_dir
 
-SPAN = 12
-MASKS = [[i for i in range(SPAN) if i % 3 != left_out] for left_out in range(3)]
+# Items of fewer words must agree in all of them, to tell a copy from chance.
+SHORT = 12
+WINDOW, MIN_SHARE = 20, 0.8
+# These fit between the changed words of any passage under WINDOW and MIN_SHARE.
+MASKS = [(0, 1, 2, 4, 5, 6), (0, 1, 4, 7, 9, 10), (0, 1, 3, 7, 8, 10)]
 # Benchmark hashes are broadcast in blocks of this many 16-byte rows, about 30 MB in memory.
 BLOCK_ROWS = 500_000
 
@@ -27,31 +32,54 @@ def words_of(text: Column) -> Column:
     return F.filter(words, lambda w: w != "")
 
 
-def masked_runs(rows: DataFrame, *keys: str) -> DataFrame:
-    """(keys, start, hash): three hashes for each run of SPAN words in the array column `words`.
+def masks_for(window: int, min_share: float) -> list[tuple[int, ...]]:
+    """Masks of which one fits between the changed words of any passage that the rule allows."""
+    if window == WINDOW and min_share >= MIN_SHARE:
+        return MASKS
+    # k changed words leave k + 1 runs, so one run has at least that part of the others.
+    runs = []
+    for size in range(min(SHORT, window), window + 1):
+        same = max(math.ceil(min_share * size), 1)
+        runs.append(-(-same // (size - same + 1)))
+    return [tuple(range(min(runs)))]
+
+
+def masked_runs(rows: DataFrame, masks: list[tuple[int, ...]], *keys: str) -> DataFrame:
+    """(keys, start, hash): a hash for each mask and each place in the array column `words` where it fits.
 
     Shifted copies of the word hashes are zipped and exploded into rows, where the masks are
     hashed as plain columns.
     """
-    hashed = rows.where(F.size("words") >= SPAN).select(*keys, F.transform("words", lambda w: F.xxhash64(w)).alias("words"))
-    shifted = [F.slice("words", place + 1, F.size("words") - (SPAN - 1)).alias(f"w{place}") for place in range(SPAN)]
+    hashed = rows.where(F.size("words") > 0).select(*keys, F.transform("words", lambda w: F.xxhash64(w)).alias("words"))
+    places = sorted({place for mask in masks for place in mask})
+    shifted = [F.slice("words", place + 1, F.size("words")).alias(f"w{place}") for place in places]
     runs = hashed.select(*keys, F.posexplode(F.arrays_zip(*shifted)).alias("start", "run"))
-    masks = [F.xxhash64(F.lit(n), *[F.col(f"run.w{place}") for place in mask]) for n, mask in enumerate(MASKS)]
-    return runs.select(*keys, "start", F.explode(F.array(*masks)).alias("hash"))
+    # Past the end of the text the shifted copies are NULL.
+    hashes = [
+        F.when(F.col(f"run.w{mask[-1]}").isNotNull(), F.xxhash64(F.lit(sum(1 << place for place in mask)), *[F.col(f"run.w{place}") for place in mask]))
+        for mask in masks
+    ]
+    return runs.select(*keys, "start", F.explode(F.array(*hashes)).alias("hash")).where("hash IS NOT NULL")
 
 
-def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 20, min_share: float = 0.8) -> DataFrame:
+def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_share: float = MIN_SHARE) -> DataFrame:
     """(doc_id, text_hash, item_id, matched, item_words) for each document that holds a passage of an item.
 
     A document is contaminated if, in some alignment with an item, `min_share` of the words
     agree in a stretch of `window` words (of the whole item, if that is shorter).  `matched`
-    counts the agreeing words of the best alignment.  Items of fewer than SPAN words are too
-    short to tell from chance and are not searched.
+    counts the agreeing words of the best alignment.  Of an item of fewer than SHORT words, all
+    words must agree.
     """
     spark = docs.sparkSession
-    items = benchmark.select("item_id", words_of(F.col("text")).alias("item")).where(F.size("item") >= SPAN)
+    items = benchmark.select("item_id", words_of(F.col("text")).alias("item")).where(F.size("item") > 0)
     path = fresh_dir(spark, "benchmark-runs")
-    runs = masked_runs(items.withColumnRenamed("item", "words"), "item_id")
+    masks = masks_for(window, min_share)
+    item_words = items.withColumnRenamed("item", "words")
+    # A short item has one hash, of all its words.
+    lengths = sorted(r["length"] for r in items.where(F.size("item") < SHORT).select(F.size("item").alias("length")).distinct().collect())
+    short = [masked_runs(item_words.where(F.size("words") == length), [tuple(range(length))], "item_id") for length in lengths]
+    runs = reduce(DataFrame.unionAll, short, masked_runs(item_words.where(F.size("words") >= SHORT), masks, "item_id"))
+    masks = list(dict.fromkeys(masks + [tuple(range(length)) for length in lengths]))
     runs.groupBy("hash").agg(F.count("*").alias("uses")).select("hash").write.parquet(path)
     hashes = spark.read.parquet(path)
     blocks = -(-hashes.count() // BLOCK_ROWS)
@@ -59,7 +87,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 20, min_
         return docs.sparkSession.createDataFrame([], "doc_id bigint, text_hash bigint, item_id bigint, matched int, item_words int")
 
     texts = keyed_texts(docs)
-    document_runs = masked_runs(texts.select("doc_id", "text_hash", words_of(F.col("text")).alias("words")), "doc_id", "text_hash")
+    document_runs = masked_runs(texts.select("doc_id", "text_hash", words_of(F.col("text")).alias("words")), masks, "doc_id", "text_hash")
     # Each block of benchmark hashes meets all documents; what is broadcast never exceeds a block.
     found = [
         document_runs.join(F.broadcast(hashes.where(F.pmod("hash", F.lit(blocks)) == block)), "hash") for block in range(blocks)
@@ -78,7 +106,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 20, min_
 
     def agrees(start: Column) -> Column:
         matches = F.aggregate(F.slice("same", start + 1, stretch), F.lit(0), lambda a, b: a + b)
-        return matches >= min_share * stretch
+        return matches >= F.when(F.size("same") < SHORT, F.size("same")).otherwise(min_share * stretch)
 
     return (
         aligned.where(F.exists(F.sequence(F.lit(0), F.size("same") - stretch), agrees))

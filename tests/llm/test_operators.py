@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import re
 import zlib
@@ -170,6 +171,31 @@ def test_decontamination(spark, docs):
     assert Counter(r["doc_id"] for r in clean.collect()) == Counter([*(set(range(len(TEXTS))) - holders), None])
 
 
+@pytest.mark.parametrize("window, share", [(20, 0.8), (20, 0.9), (10, 0.8), (16, 0.7)])
+def test_a_mask_fits_between_any_changed_words(window, share):
+    masks = decontamination.masks_for(window, share)
+    for size in range(min(decontamination.SHORT, window), window + 1):
+        changes = max(k for k in range(size) if size - k >= share * size)
+        fits = [sum(1 << place + start for place in mask) for mask in masks for start in range(size - mask[-1])]
+        for changed in itertools.combinations(range(size), changes):
+            bits = sum(1 << place for place in changed)
+            assert any(not bits & fit for fit in fits), (size, changed)
+
+
+def test_scattered_changes_and_short_items(spark):
+    passages = [random_text(200 + i, 12 + i % 9).split() for i in range(180)]
+    texts = []
+    for i, words in enumerate(passages):
+        changes = len(words) - int(np.ceil(0.8 * len(words)))
+        changed = set(np.random.default_rng(i).choice(len(words), changes, replace=False))
+        texts.append((i, "before " + " ".join("changed" if n in changed else w for n, w in enumerate(words)) + " after"))
+    texts += [(1000, "it says: Four words, no more!"), (1001, "four words no less"), (1002, "one"), (1003, "no words")]
+    items = [(i, " ".join(words)) for i, words in enumerate(passages)] + [(1000, "four words no more"), (1002, "One"), (1004, "...")]
+    docs, benchmark = spark.createDataFrame(texts, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.benchmark_hits(docs, benchmark).collect()}
+    assert found == {(i, i) for i in [*range(180), 1000, 1002]}
+
+
 def test_mixing_reaches_the_weights(spark):
     rows = [(i, f"text {i}", "en", "big" if i % 10 else None, i, 0, 0, 0) for i in range(20_000)]
     docs = spark.createDataFrame(rows, SCHEMA)
