@@ -15,8 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-# Entries become whole steps of 1/1024, counted from -100,000 on.
-STEPS, SHIFT = 1024.0, 100_000
+# Entries become whole steps of 1/1024.  Where those are counted from makes no difference here.
+STEPS = 1024.0
 # No deviation within 64 bits involves larger steps; they would only overflow the sums.
 LARGEST_STEP = float(1 << 40)
 PARTS = "place int, vectors bigint, exact array<bigint>, products array<double>"
