@@ -1,5 +1,8 @@
-"""Command line: run one job over a folder of tables.
+"""Command line: count plain text files, or run one job over a folder of tables.
 
+    python -m lexitally count /corpus/*.txt --stopwords stop.txt --k 100 --out /shared/top100
+    python -m lexitally rerank /shared/counts --stopwords stop.txt --k 100 --out /shared/merged
+    python -m lexitally ingest /corpus --out /shared/lines.parquet
     python -m lexitally list
     python -m lexitally explain top100_words --tables /data/tables
     python -m lexitally run top100_words --tables /data/tables [--out /shared/out] [--show 20]
@@ -19,6 +22,7 @@ import inspect
 import sys
 
 from lexitally.jobs import JOBS
+from lexitally.plans import text_files
 from lexitally.session import build_session
 
 
@@ -55,6 +59,19 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--master", help="Spark master, e.g. local[*]")
     run.add_argument("--set", dest="settings", action="append", type=parse_setting, default=[],
                      help="job keyword argument, name=value")
+    for name, about in (
+        ("count", "rank the most frequent words of text files"),
+        ("rerank", "merge stored count files and rank their words"),
+        ("ingest", "store text files as a table of numbered lines"),
+    ):
+        command = sub.add_parser(name, help=about)
+        command.add_argument("files", nargs="+", help="files or folders")
+        command.add_argument("--out", required=True, help="new folder for the result")
+        command.add_argument("--master", help="Spark master, e.g. local[*]")
+        command.add_argument("--show", type=int, default=20, help="rows to print")
+        if name != "ingest":
+            command.add_argument("--stopwords", help="stop-word file, one word per line")
+            command.add_argument("--k", type=int, default=100, help="how many words to keep")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -64,6 +81,13 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     spark = build_session(master=args.master)
+    if args.command == "ingest":
+        text_files.ingest_files(spark, args.files, args.out).show(args.show, truncate=False)
+        return 0
+    if args.command in ("count", "rerank"):
+        rank = text_files.count_files if args.command == "count" else text_files.rerank_files
+        rank(spark, args.files, args.stopwords, args.k, args.out).orderBy("rank").show(args.show, truncate=False)
+        return 0
     if args.command == "explain":
         # Jobs that store files write them first; the plan shown is that of the returned rows.
         JOBS[args.job](spark, args.tables).explain("formatted")

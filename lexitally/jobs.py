@@ -13,6 +13,7 @@ from lexitally.plans import (
     run_log,
     shards,
     stored_counts,
+    text_files,
     tokens,
 )
 from lexitally.streaming import incremental, word_streams
@@ -47,6 +48,7 @@ _BY_MODULE = {
     ),
     corpora: ("documents_top100_words", "multi_corpus_top_words", "documents_top_words_per_language",
               "pages_cleaned_top_words"),
+    text_files: ("text_file_ingest", "top_words_of_text_files", "rerank_count_files", "stopword_file_load"),
     recipes: ("recipe_benchmark",),
     word_streams: (
         "streaming_word_counts", "windowed_word_counts", "streaming_top_words_per_day", "trending_words_sliding",

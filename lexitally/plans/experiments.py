@@ -26,6 +26,7 @@ from lexitally.sinks.text import (
     write_report,
 )
 from lexitally.sources.tables import corpus_lines, stop_list, stopword_lists
+from lexitally.sources.text_files import read_record_lines
 
 LONG_WORD_LENGTH = 6
 
@@ -88,7 +89,7 @@ def count_records_text_output(spark: SparkSession, folder: str, out_dir: str | N
     counts = word_counts(corpus_lines(spark, folder), stop_list(spark, folder))
     out = out_dir or fresh_dir(spark, "count_records_text_output")
     write_count_lines(counts, out)
-    return spark.read.text(out, lineSep="\n").select("value")
+    return read_record_lines(spark, out)
 
 
 def compressed_word_counts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lexitally.functions.records import record_count, record_is_wellformed, record_status, record_word
 from lexitally.functions.text import WORD_PATTERN
-from lexitally.operators.counts import merge_count_tables, sum_counts
+from lexitally.operators.counts import merge_count_tables, sum_counts, total_count
 from lexitally.operators.ranking import top_k, top_k_per_group
 from lexitally.operators.stopwords import drop_stopwords_folded
 from lexitally.plans.run_log import RUN_WORD_COUNTS_SQL, run_word_counts
@@ -100,13 +100,13 @@ def count_record_validation(spark: SparkSession, folder: str, out_dir: str | Non
 def merge_frequency_tables(spark: SparkSession, folder: str, trusted_only: bool = False) -> DataFrame:
     """Merge stored outputs by adding counts per exact word; `runs` = runs that contributed.
 
-    With `trusted_only`, outputs of runs that did not succeed are left out.
+    A total beyond 64 bits is NULL.  With `trusted_only`, outputs of runs that did not succeed are left out.
     """
     records = count_records(spark, folder)
     if trusted_only:
         records = trusted_records(records, job_runs(spark, folder))
     return valid_records(records).groupBy("word").agg(
-        F.sum("cnt").cast("long").alias("cnt"), F.count_distinct("run_id").alias("runs")
+        total_count().alias("cnt"), F.count_distinct("run_id").alias("runs")
     )
 
 

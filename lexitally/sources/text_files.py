@@ -16,13 +16,13 @@ TEXT_SCHEMA = T.StructType([T.StructField("text", T.StringType(), True)])
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Scan text files as one `text` row per line.
+    """Scan text files as one `text` row per line; ill-formed bytes come out as U+FFFD.
 
     Several paths are read as one corpus (UNION ALL); a path listed twice is read twice.
     """
     if isinstance(paths, str):
         paths = [paths]
-    frames = [spark.read.schema(TEXT_SCHEMA).text(p) for p in paths]
+    frames = [spark.read.schema(TEXT_SCHEMA).text(p).select(F.make_valid_utf8("text").alias("text")) for p in paths]
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionAll(frame)
@@ -49,6 +49,12 @@ def read_stopword_file(spark: SparkSession, paths: str | Sequence[str]) -> DataF
 def read_record_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of stored `word<TAB>count` files as a `value` column, split only at '\\n'.
 
-    Partition folders such as `bucket=3` come back as extra columns.
+    Partition folders such as `bucket=3` come back as extra columns.  Each file is read whole: line
+    by line, the reader would drop a U+FEFF that begins its first word.
     """
-    return spark.read.text(path, lineSep="\n")
+    whole = spark.read.text(path, wholetext=True)
+    extra = [F.col(c) for c in whole.columns if c != "value"]
+    lines = F.split("value", "\n", -1)
+    # Nothing follows the line end of the last record.
+    records = F.slice(lines, 1, F.size(lines) - F.when(F.element_at(lines, -1) == "", 1).otherwise(0))
+    return whole.select(F.explode(records).alias("value"), *extra)
