@@ -4,13 +4,13 @@ from lexitally.operators.counts import count_words, merge_count_tables, sum_coun
 from lexitally.operators.ordering import (
     CORPUS_ORDER,
     block_table,
-    count_with_first_seen,
+    count_with_first_file,
     line_key,
+    top_k_first_seen,
     with_block,
     with_corpus_offsets,
     with_prior_max,
     with_running_groups,
-    words_in_corpus_order,
 )
 from lexitally.operators.ranking import by_count_then_word, top_k, top_k_per_group
 from lexitally.operators.sketches import heavy_hitters
@@ -19,7 +19,6 @@ from lexitally.operators.stopwords import (
     drop_stopwords,
     drop_stopwords_folded,
     flag_stopwords,
-    small_side,
 )
 from lexitally.operators.tokens import drop_lone_apostrophe, explode_words, longer_than
 
@@ -28,7 +27,7 @@ __all__ = [
     "block_table",
     "by_count_then_word",
     "cap_stopwords",
-    "count_with_first_seen",
+    "count_with_first_file",
     "count_words",
     "drop_lone_apostrophe",
     "drop_stopwords",
@@ -39,13 +38,12 @@ __all__ = [
     "line_key",
     "longer_than",
     "merge_count_tables",
-    "small_side",
     "sum_counts",
     "top_k",
+    "top_k_first_seen",
     "top_k_per_group",
     "with_block",
     "with_corpus_offsets",
     "with_prior_max",
     "with_running_groups",
-    "words_in_corpus_order",
 ]

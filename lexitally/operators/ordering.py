@@ -3,17 +3,17 @@
 Corpus order sorts rows by (file_id, line_no, line_id); equal keys are identical copies.
 Rows are grouped into blocks of `BLOCK_LINES` consecutive line numbers of one file.  The
 block table has one row per block, with its totals, the totals of all blocks before it,
-and its index in corpus order.  It is computed from a narrow scan, is small (about one
-row per 65,536 lines), and is checkpointed so the questions below read it once:
+and its index in corpus order.  It is computed from a narrow scan and stored, so the
+questions below read it once:
 
 - a row's running group (such as its 512 MiB shard) comes straight from its block when
   the block lies inside one group; only blocks that straddle a group boundary (at most
   one per boundary) order their own rows with a window;
-- a word's first appearance is packed into one bigint (block index, line within the
-  block, position) so that `min()` stays a hash aggregate and no row is shuffled;
 - running offsets for every row, when a job needs them, come from a window inside each
   block added to the block's start.
 
+First appearances are looked up after counting, and only for words that can rank.
+
 No task holds more than one block of lines, so a file holding a third of the corpus is
 spread over many tasks.
 """
@@ -22,19 +22,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lexitally.operators.stopwords import small_side
+from lexitally.functions.text import prepare_text, split_words
+from lexitally.operators.ranking import top_k
 from lexitally.operators.tokens import explode_words
-from lexitally.session import reliable_checkpoint
+from lexitally.session import stored_table
 
 CORPUS_ORDER = ("file_id", "line_no", "line_id")
 BLOCK_LINES = 1 << 16
-MAX_BROADCAST_BLOCKS = 2_000_000
-# Straddling blocks' file ids are pushed into the scan as a filter up to this many files.
-MAX_PUSHED_FILES = 100_000
-POS_BITS = 24
 
 
 def with_block(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
@@ -43,29 +40,35 @@ def with_block(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     return lines.withColumn("_blk", ((F.col("line_no") - F.pmod(F.col("line_no"), size)) / size).cast("long"))
 
 
-def block_table(keyed: DataFrame, sums: Sequence[str] = (), aggs: Sequence[Column] = ()) -> DataFrame:
-    """One checkpointed row per block of `keyed` (which has `_blk`).
+def block_table(keyed: DataFrame, sums: Sequence[str] = ()) -> DataFrame:
+    """One stored row per block of `keyed` (which has `_blk`).
 
     For each column in `sums`: its total in the block and `_start_<col>`, its total over all
-    earlier blocks.  `_block_idx` numbers blocks 0, 1, ... in corpus order.  The running
-    sums run over the small block table in one task.
+    earlier blocks.  `_block_idx` numbers blocks 0, 1, ... in corpus order.
+
+    The running sums have two levels: blocks are dealt into ranges of consecutive ones, each
+    range's start comes from the totals of those before it (one row per range), and every range
+    sums its own blocks.  A corpus of very many small files has as many blocks.
     """
     blocks = keyed.groupBy("file_id", "_blk").agg(
-        *[F.sum(c).cast("long").alias(c) for c in sums], *aggs, F.count(F.lit(1)).alias("_rows")
+        F.count(F.lit(1)).alias("_rows"), *[F.sum(c).cast("long").alias(c) for c in sums]
     )
-    order = Window.orderBy("file_id", "_blk")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    table = blocks.select(
-        "*",
-        *[F.coalesce(F.sum(c).over(before), F.lit(0)).cast("long").alias(f"_start_{c}") for c in sums],
-        (F.row_number().over(order) - 1).cast("long").alias("_block_idx"),
+    ranges = stored_table(
+        blocks.repartitionByRange("file_id", "_blk").withColumn("_range", F.spark_partition_id()), "corpus-blocks"
     )
-    return reliable_checkpoint(table)
+    counted = ranges.withColumn("_one", F.lit(1).cast("long"))
+    columns = {"_one": "_block_idx", **{c: f"_start_{c}" for c in sums}}
 
+    def before(window: WindowSpec, column: str) -> Column:
+        return F.coalesce(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
-def _broadcast_if(blocks: DataFrame, n_blocks: int) -> DataFrame:
-    """Broadcast the block table when its counted size allows, else leave the join to shuffle."""
-    return F.broadcast(blocks) if n_blocks <= MAX_BROADCAST_BLOCKS else blocks
+    totals = counted.groupBy("_range").agg(*[F.sum(c).alias(c) for c in columns])
+    starts = totals.select("_range", *[before(Window.orderBy("_range"), c).alias(f"_from_{c}") for c in columns])
+    within = Window.partitionBy("_range").orderBy("file_id", "_blk")
+    placed = counted.join(starts, "_range").select(
+        *blocks.columns, *[(F.col(f"_from_{c}") + before(within, c)).cast("long").alias(name) for c, name in columns.items()]
+    )
+    return stored_table(placed, "corpus-order")
 
 
 def line_key(block_lines: int = BLOCK_LINES) -> Column:
@@ -99,7 +102,7 @@ def with_corpus_offsets(
     within = Window.partitionBy("file_id", "_blk").orderBy("line_no", "line_id").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    joined = keyed.join(small_side(starts, MAX_BROADCAST_BLOCKS), ["file_id", "_blk"])
+    joined = keyed.join(starts, ["file_id", "_blk"])
     for i, name in enumerate(names):
         joined = joined.withColumn(
             name, (F.col(f"_start__w{i}") + F.coalesce(F.sum(f"_w{i}").over(within), F.lit(0))).cast("long")
@@ -119,9 +122,8 @@ def with_running_groups(
     """Add `out` = (total `weight` of all earlier rows in corpus order) div `size`.
 
     A block whose rows all fall in one group takes that group from the block table; only
-    the rows of blocks straddling a boundary are ordered with a window, and the scan for
-    them is narrowed to their files.  With `key`, also add a bigint that sorts rows in
-    corpus order (see `line_key`).
+    the rows of blocks straddling a boundary are ordered with a window.  With `key`, also add
+    a bigint that sorts rows in corpus order (see `line_key`).
     """
     keyed = with_block(lines.withColumn("_w", weight.cast("long")), block_lines)
     blocks = block_table(keyed.select("file_id", "_blk", "_w"), ["_w"]).select(
@@ -132,90 +134,55 @@ def with_running_groups(
         F.expr(f"_start__w div {int(size)}").alias("_g0"),
         F.expr(f"(_start__w + greatest(_w - 1, 0)) div {int(size)}").alias("_g1"),
     )
-    straddles = F.col("_g0") != F.col("_g1")
-    stats = blocks.agg(F.count(F.lit(1)).alias("n"), F.count_if(straddles).alias("across")).first()
-    straddling_files = []
-    if stats["across"]:
-        straddling = blocks.where(straddles).select("file_id").distinct()
-        straddling_files = [r.file_id for r in straddling.limit(MAX_PUSHED_FILES + 1).collect()]
-    joined = keyed.join(_broadcast_if(blocks, stats["n"]), ["file_id", "_blk"])
-    if key:
-        joined = joined.withColumn(key, line_key(block_lines))
+
+    def rows_of(chosen: DataFrame) -> DataFrame:
+        joined = keyed.join(chosen, ["file_id", "_blk"])
+        return joined.withColumn(key, line_key(block_lines)) if key else joined
+
     helpers = ["_w", "_blk", "_block_idx", "_bs", "_g0", "_g1"]
-    inside = joined.where(F.col("_g0") == F.col("_g1")).withColumn(out, F.col("_g0"))
-    if not straddling_files:
-        return inside.drop(*helpers)
-    across = joined.where(F.col("_g0") != F.col("_g1"))
-    if len(straddling_files) <= MAX_PUSHED_FILES:
-        across = across.where(F.col("file_id").isin(straddling_files))
+    straddling = blocks.where("_g0 != _g1")
+    inside = rows_of(blocks.where("_g0 = _g1")).withColumn(out, F.col("_g0")).drop(*helpers)
+    if straddling.isEmpty():
+        return inside
     within = Window.partitionBy("file_id", "_blk").orderBy("line_no", "line_id").rowsBetween(
         Window.unboundedPreceding, -1
     )
     offset = F.col("_bs") + F.coalesce(F.sum("_w").over(within), F.lit(0))
-    across = across.withColumn("_off", offset).withColumn(out, F.expr(f"_off div {int(size)}")).drop("_off")
-    return inside.unionByName(across).drop(*helpers)
+    across = rows_of(straddling).withColumn("_off", offset).withColumn(out, F.expr(f"_off div {int(size)}"))
+    return inside.unionByName(across.drop("_off", *helpers))
 
 
-def words_in_corpus_order(
-    lines: DataFrame,
-    *,
-    keep: Sequence[str] = (),
-    lowercase: bool | Column = True,
-    tokenizer: str = "whitespace",
-    block_lines: int = BLOCK_LINES,
-) -> DataFrame:
-    """Words with a `seen` key that sorts them in corpus order (line, then position).
+def count_with_first_file(words: DataFrame, *, by: Sequence[str] = ()) -> DataFrame:
+    """One row per word: cnt = occurrences, first_file = the first file_id that holds it."""
+    return words.groupBy(*by, "word").agg(F.count(F.lit(1)).alias("cnt"), F.min("file_id").alias("first_file"))
+
 
-    When (file_id, line_no) identifies a line and the bits fit, `seen` packs the block
-    index, the line within the block and the position into one bigint taken from the
-    scanned rows and the broadcast block table: nothing is shuffled before the count.
-    Otherwise each line gets its ordinal from a window inside its block, or, beyond 63
-    bits, `seen` is the struct of the order columns.
+def top_k_first_seen(counts: DataFrame, lines: DataFrame, k: int) -> DataFrame:
+    """Rank 1..K of (word, cnt, first_file) by count, ties by first appearance in corpus order.
+
+    `lines` are those that the lower-cased words were counted in.  Positions are looked up only for
+    words that can still rank: those not behind the K-th in count and first file.  Their first line
+    comes from their first files alone, and their place in it from that line.
     """
-    keyed = with_block(lines, block_lines)
-    # Line numbers first (copies collapse map-side), then blocks: one pass gives the block
-    # table, the longest line and whether two line_ids ever share a (file_id, line_no).
-    per_line = keyed.groupBy("file_id", "_blk", "line_no").agg(
-        F.max(F.length("text")).alias("_longest"),
-        (F.min("line_id") != F.max("line_id")).alias("_clash"),
-        F.count(F.lit(1)).alias("_copies"),
+    if k <= 0:
+        return top_k(counts.select("word", "cnt"), k)
+    # Each task passes on its own K best and those tied with the last of them.
+    place = F.rank().over(Window.orderBy(F.desc("cnt"), "first_file"))
+    able = stored_table(counts.select("word", "cnt", "first_file", place.alias("place")).where(F.col("place") <= k), "ranked-words")
+    held = lines.join(able.select(F.col("first_file").alias("file_id")).distinct(), "file_id", "left_semi")
+    first_lines = (
+        explode_words(held, keep=["file_id", "line_no"])
+        .join(able.select("word", F.col("first_file").alias("file_id")), ["word", "file_id"])
+        .groupBy("word", "file_id").agg(F.min("line_no").alias("line_no"))
     )
-    blocks = block_table(
-        per_line,
-        aggs=[F.max("_longest").alias("_longest"), F.max("_clash").alias("_clash"), F.sum("_copies").alias("_lines")],
+    first_lines = stored_table(first_lines, "first-lines")
+    at = F.array_position(split_words(prepare_text("text")), F.col("word")).alias("at")
+    places = lines.join(first_lines, ["file_id", "line_no"]).select("word", "line_no", "line_id", at).where("at > 0")
+    # Copies of a line collapse in each task before the first of its line ids is taken.
+    firsts = places.groupBy("word", "line_no", "line_id").agg(F.min("at").alias("at")).groupBy("word").agg(
+        F.min(F.struct("line_no", "line_id", "at")).alias("seen")
     )
-    stats = blocks.agg(
-        F.count(F.lit(1)).alias("n"), F.max("_longest").alias("m"), F.max("_clash").alias("clash"),
-        F.sum("_lines").alias("lines"),
-    ).first()
-    n_blocks, longest = stats["n"] or 0, stats["m"] or 0
-    block_bits = max(1, (n_blocks - 1).bit_length())
-    line_bits = (int(block_lines) - 1).bit_length()
-    pos_bits = max(1, max(0, (longest + 1) // 2 - 1).bit_length())
-    if block_bits + line_bits + pos_bits <= 63 and not stats["clash"]:
-        index = _broadcast_if(blocks.select("file_id", "_blk", "_block_idx"), n_blocks)
-        joined = keyed.join(index, ["file_id", "_blk"])
-        words = explode_words(
-            joined, keep=["_block_idx", "line_no", *keep], lowercase=lowercase, tokenizer=tokenizer, positions=True
-        )
-        seen = line_key(block_lines) * F.lit(1 << pos_bits) + F.col("pos")
-        return words.select(*keep, "word", seen.alias("seen"))
-    n_lines = stats["lines"] or 0
-    if n_lines < (1 << (63 - POS_BITS)) and (longest + 1) // 2 < (1 << POS_BITS):
-        ordered = with_corpus_offsets(lines, F.lit(1), out="_ord", block_lines=block_lines)
-        words = explode_words(ordered, keep=["_ord", *keep], lowercase=lowercase, tokenizer=tokenizer, positions=True)
-        seen = F.col("_ord") * F.lit(1 << POS_BITS) + F.col("pos")
-    else:
-        words = explode_words(
-            lines, keep=[*CORPUS_ORDER, *keep], lowercase=lowercase, tokenizer=tokenizer, positions=True
-        )
-        seen = F.struct(*CORPUS_ORDER, "pos")
-    return words.select(*keep, "word", seen.alias("seen"))
-
-
-def count_with_first_seen(words: DataFrame, *, by: Sequence[str] = ()) -> DataFrame:
-    """One row per word: cnt = occurrences, seen = its first appearance in corpus order."""
-    return words.groupBy(*by, "word").agg(F.count(F.lit(1)).alias("cnt"), F.min("seen").alias("seen"))
+    return top_k(able.join(firsts, "word"), k, order=[F.desc("cnt"), F.asc("first_file"), F.asc("seen")])
 
 
 def with_prior_max(
@@ -229,7 +196,7 @@ def with_prior_max(
     earlier_lines = Window.partitionBy("file_id", "_blk").orderBy("line_no").rangeBetween(
         Window.unboundedPreceding, -1
     )
-    joined = keyed.join(small_side(before, MAX_BROADCAST_BLOCKS), ["file_id", "_blk"])
+    joined = keyed.join(before, ["file_id", "_blk"])
     return joined.withColumn(out, F.greatest(F.col("_before"), F.max(value).over(earlier_lines))).drop(
         "_blk", "_before"
     )

@@ -1,7 +1,7 @@
 """Stop-word removal, flagging and capping.
 
-Stop lists are small, but their size is checked before they are broadcast: a list over
-`MAX_BROADCAST_ROWS` entries is joined with a shuffle instead.
+Stored stop lists are small files, which Spark broadcasts by their size; a huge one is joined
+with a shuffle instead.
 """
 
 from __future__ import annotations
@@ -11,14 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """`df` with a broadcast hint if it holds at most `max_rows` rows, else unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def drop_stopwords(
     words: DataFrame, stops: DataFrame, *, word_col: str = "word", keys: Sequence[str] = ()
@@ -29,18 +21,18 @@ def drop_stopwords(
     whose key columns match its own (for example one list per job run).
     """
     right = stops.select(*keys, F.col("word").alias(word_col))
-    return words.join(small_side(right), on=[*keys, word_col], how="left_anti")
+    return words.join(right, on=[*keys, word_col], how="left_anti")
 
 
 def drop_stopwords_folded(records: DataFrame, stops: DataFrame, *, word_col: str = "word") -> DataFrame:
     """Remove records whose word, lower-cased, equals a stop word; kept words keep their spelling."""
-    right = small_side(stops.select(F.col("word").alias("_stop")))
+    right = stops.select(F.col("word").alias("_stop"))
     return records.join(right, F.lower(records[word_col]) == right["_stop"], "left_anti")
 
 
 def flag_stopwords(df: DataFrame, stops: DataFrame, *, word_col: str = "word", flag: str = "is_stop") -> DataFrame:
     """Add a boolean column telling whether the word exactly equals a stop word."""
-    right = small_side(stops.select(F.col("word").alias(word_col)).distinct().withColumn(flag, F.lit(True)))
+    right = stops.select(F.col("word").alias(word_col)).distinct().withColumn(flag, F.lit(True))
     return df.join(right, on=word_col, how="left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from lexitally.functions.text import WHITESPACE_CHARS, WORD_PATTERN, is_blank, text_file_bytes, word_count
 from lexitally.operators.ordering import with_prior_max
-from lexitally.operators.stopwords import small_side
 from lexitally.plans.words import corpus_words
 from lexitally.session import fresh_dir
 from lexitally.sources.tables import corpus_files, corpus_lines, stopword_lists
@@ -82,7 +81,7 @@ def unused_stopwords(spark: SparkSession, folder: str) -> DataFrame:
     entries = stopword_lists(spark, folder).groupBy("list_name", "word").agg(
         F.min("line_no").alias("first_line_no")
     )
-    entry_words = small_side(entries.select("word").distinct())
+    entry_words = entries.select("word").distinct()
     used = corpus_words(corpus_lines(spark, folder)).join(entry_words, "word", "left_semi").distinct()
     return entries.join(used, "word", "left_anti").select("list_name", "word", "first_line_no")
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from lexitally.functions.text import WORD_PATTERN, fold_case, split_words
 from lexitally.operators.counts import count_words, sum_counts
 from lexitally.operators.ranking import top_k, top_k_per_group
-from lexitally.operators.stopwords import flag_stopwords, small_side
+from lexitally.operators.stopwords import flag_stopwords
 from lexitally.plans.words import corpus_words, word_counts
+from lexitally.session import stored_table
 from lexitally.sources.tables import corpus_lines, stop_list
 
 LONG_WORD_LENGTH = 6
@@ -56,21 +57,22 @@ def file_frequency_per_word(spark: SparkSession, folder: str) -> DataFrame:
     """For every lower-cased word (stop words kept): the files and distinct lines holding it.
 
     Copies of a line share its line_id, so the distinct lines holding a word are the rows
-    holding it minus the extra copies of repeated lines.  Both terms, and the files per
-    word, are counted with map-side partial aggregation; only line ids and the rows of
-    repeated lines move, never one record per (word, line).
+    holding it minus the extra copies of repeated lines.  One count per (word, file) gives
+    both the rows and the files; only line ids and the rows of repeated lines move besides,
+    never one record per (word, line).
     """
     lines = corpus_lines(spark, folder).select("file_id", "line_id", "text")
     once_per_line = F.explode(F.array_distinct(split_words(fold_case("text")))).alias("word")
-    pairs = lines.select("file_id", once_per_line)
-    rows_with = pairs.groupBy("word").agg(F.count(F.lit(1)).alias("rows"))
-    files = pairs.select("word", "file_id").distinct().groupBy("word").agg(F.count(F.lit(1)).alias("files"))
-    repeated = lines.groupBy("line_id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
-    one_copy = lines.join(small_side(repeated), "line_id").dropDuplicates(["line_id"])
+    per_file = lines.select("file_id", once_per_line).groupBy("word", "file_id").agg(F.count(F.lit(1)).alias("rows"))
+    per_word = per_file.groupBy("word").agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("files"))
+    repeated = stored_table(
+        lines.groupBy("line_id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1), "repeated-lines"
+    )
+    one_copy = lines.join(repeated, "line_id").dropDuplicates(["line_id"])
     extra = one_copy.select(once_per_line, (F.col("copies") - 1).alias("extra")).groupBy("word").agg(
         F.sum("extra").alias("extra")
     )
-    counted = rows_with.join(files, "word").join(extra, "word", "left")
+    counted = per_word.join(extra, "word", "left")
     return counted.select(
         "word", "files", (F.col("rows") - F.coalesce(F.col("extra"), F.lit(0))).cast("long").alias("lines")
     )

@@ -3,21 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lexitally.functions.text import WORD_PATTERN
-from lexitally.operators.ordering import count_with_first_seen, words_in_corpus_order
-from lexitally.operators.ranking import top_k
-from lexitally.operators.stopwords import cap_stopwords, drop_stopwords
-from lexitally.operators.tokens import drop_lone_apostrophe
-from lexitally.plans.words import word_counts
+from lexitally.operators.ordering import CORPUS_ORDER, count_with_first_file, top_k_first_seen
+from lexitally.operators.stopwords import cap_stopwords
+from lexitally.plans.words import corpus_words, word_counts
 from lexitally.sources.tables import corpus_lines, stop_list
 
 
-def _by_count_then_first_seen():
-    return [F.desc("cnt"), F.asc("seen")]
-
-
 def capped_stopword_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The local scripts' full table: occurrences per word, stop words counted once, no lone apostrophe."""
     counts = word_counts(corpus_lines(spark, folder), drop_apostrophe=True)
@@ -26,17 +19,16 @@ def capped_stopword_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_words_first_seen(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     """Top K lower-cased non-stop words, ties broken by first appearance in corpus order."""
-    lines = corpus_lines(spark, folder).select("file_id", "line_no", "line_id", "text")
-    words = drop_stopwords(words_in_corpus_order(lines), stop_list(spark, folder))
-    return top_k(count_with_first_seen(words), k, order=_by_count_then_first_seen()).select("rank", "word", "cnt")
+    lines = corpus_lines(spark, folder).select(*CORPUS_ORDER, "text")
+    counts = count_with_first_file(corpus_words(lines, stop_list(spark, folder), keep=["file_id"]))
+    return top_k_first_seen(counts, lines, k).select("rank", "word", "cnt")
 
 
 def capped_top_words_first_seen(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The local counting job: top K with stop words counted once and first-appearance ties."""
-    lines = corpus_lines(spark, folder).select("file_id", "line_no", "line_id", "text")
-    counts = count_with_first_seen(drop_lone_apostrophe(words_in_corpus_order(lines)))
-    capped = cap_stopwords(counts, stop_list(spark, folder))
-    return top_k(capped, k, order=_by_count_then_first_seen()).select("rank", "word", "cnt")
+    lines = corpus_lines(spark, folder).select(*CORPUS_ORDER, "text")
+    counts = count_with_first_file(corpus_words(lines, keep=["file_id"], drop_apostrophe=True))
+    return top_k_first_seen(cap_stopwords(counts, stop_list(spark, folder)), lines, k).select("rank", "word", "cnt")
 
 
 # Expected-result SQL (DuckDB dialect).

@@ -17,14 +17,13 @@ from pyspark.sql import Window
 from lexitally.functions.text import WORD_PATTERN, text_file_bytes
 from lexitally.operators.counts import count_words
 from lexitally.operators.ranking import top_k_per_group
-from lexitally.operators.stopwords import drop_stopwords, small_side
+from lexitally.operators.stopwords import drop_stopwords
 from lexitally.operators.tokens import explode_words
 from lexitally.session import fresh_dir, reliable_checkpoint
 from lexitally.sources.tables import DEFAULT_STOP_LIST, corpus_files, corpus_lines, job_runs, stopword_lists
 
 DEFAULT_K = 10
 KNOWN_STATUSES = ("succeeded", "failed", "killed", "running")
-MAX_BROADCAST_RUN_FILES = 1_000_000
 
 
 def run_settings(runs: DataFrame) -> DataFrame:
@@ -53,9 +52,8 @@ def run_word_counts(spark: SparkSession, folder: str, run_ids: Sequence[int] | N
         .groupBy("run_id", "file_id", "lowercase", "min_length", "stop_list")
         .agg(F.count(F.lit(1)).alias("listed"))
     )
-    listings = small_side(listings, MAX_BROADCAST_RUN_FILES)
     needed = listings.select("file_id", "lowercase").distinct()
-    lines = corpus_lines(spark, folder).select("file_id", "text").join(small_side(needed, MAX_BROADCAST_RUN_FILES), "file_id")
+    lines = corpus_lines(spark, folder).select("file_id", "text").join(needed, "file_id")
     per_file = count_words(
         explode_words(lines, keep=["file_id", "lowercase"], lowercase=F.col("lowercase")),
         by=["file_id", "lowercase"],
@@ -76,7 +74,7 @@ def ranked_runs(spark: SparkSession, folder: str, run_ids: Sequence[int] | None
     empty = spark.createDataFrame([], "run_id bigint, rank int, word string, cnt bigint")
     if k_max is None or k_max <= 0:
         return empty
-    counts = run_word_counts(spark, folder, run_ids).join(small_side(ks, MAX_BROADCAST_RUN_FILES), "run_id")
+    counts = run_word_counts(spark, folder, run_ids).join(ks, "run_id")
     return top_k_per_group(counts, ["run_id"], int(k_max), k_col="k").select("run_id", "rank", "word", "cnt")
 
 
@@ -121,13 +119,13 @@ def run_config_checks(spark: SparkSession, folder: str) -> DataFrame:
     known_files = corpus_files(spark, folder).select("file_id").distinct().withColumn("_known", F.lit(True))
     missing = (
         runs.select("run_id", F.explode("input_files").alias("file_id"))
-        .join(small_side(known_files), "file_id", "left")
+        .join(known_files, "file_id", "left")
         .groupBy("run_id")
         .agg(F.max(F.col("_known").isNull()).alias("missing_input"))
     )
     checked = (
         runs.join(missing, "run_id", "left")
-        .join(small_side(list_names.withColumn("_listed", F.lit(True))), "stop_list", "left")
+        .join(list_names.withColumn("_listed", F.lit(True)), "stop_list", "left")
     )
     status = F.lower(F.trim(F.col("status")))
     problems = F.array(

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from lexitally.functions.text import WORD_PATTERN, text_file_bytes
 from lexitally.operators.counts import count_words
-from lexitally.operators.ordering import CORPUS_ORDER, with_running_groups, words_in_corpus_order
-from lexitally.operators.ranking import top_k
+from lexitally.operators.ordering import CORPUS_ORDER, count_with_first_file, top_k_first_seen, with_running_groups
 from lexitally.operators.stopwords import cap_stopwords, drop_stopwords
 from lexitally.operators.tokens import drop_lone_apostrophe, explode_words
 from lexitally.session import fresh_dir
@@ -96,11 +95,10 @@ def sharded_top_words(shards: DataFrame, stops: DataFrame, k: int = 100) -> Data
 
     `shards` holds the corpus order columns, `text` and `shard` of every row.
     """
-    words = drop_lone_apostrophe(words_in_corpus_order(shards, keep=["shard"]))
-    per_shard = words.groupBy("shard", "word").agg(F.count(F.lit(1)).alias("cnt"), F.min("seen").alias("seen"))
-    capped = cap_stopwords(per_shard, stops)
-    merged = capped.groupBy("word").agg(F.sum("cnt").cast("long").alias("cnt"), F.min("seen").alias("seen"))
-    return top_k(merged, k, order=[F.desc("cnt"), F.asc("seen")]).select("rank", "word", "cnt")
+    words = drop_lone_apostrophe(explode_words(shards, keep=["shard", "file_id"]))
+    capped = cap_stopwords(count_with_first_file(words, by=["shard"]), stops)
+    merged = capped.groupBy("word").agg(F.sum("cnt").cast("long").alias("cnt"), F.min("first_file").alias("first_file"))
+    return top_k_first_seen(merged, shards, k).select("rank", "word", "cnt")
 
 
 def sharded_top_words_report(

@@ -64,3 +64,14 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored_table(df: DataFrame, name: str) -> DataFrame:
+    """`df` written to a new folder under the shared folder and read back.
+
+    Unlike a checkpoint, stored files tell Spark their size, so that it broadcasts small tables
+    in later joins and shuffles large ones.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -37,11 +37,16 @@ def test_top_per_group_limits_before_the_shuffle(spark, folder):
 
 
 def test_first_appearance_moves_no_rows(spark, folder):
+    from lexitally.operators.ordering import count_with_first_file
     from lexitally.plans.local_jobs import top_words_first_seen
+    from lexitally.plans.words import corpus_words
 
+    counts = plan(count_with_first_file(corpus_words(corpus_lines(spark, folder), keep=["file_id"])))
+    assert "partial_min(file_id" in counts and "SortAggregate" not in counts
+    assert counts.count("Exchange hashpartitioning") == 1
+    # Lines are only joined with small stored tables of the words that can rank.
     text = plan(top_words_first_seen(spark, folder))
-    assert "Window [sum" not in text and "hashpartitioning(file_id" not in text
-    assert "partial_min(seen" in text
+    assert "SortMergeJoin" not in text and "Window [sum" not in text
 
 
 def test_per_shard_counts_move_no_rows(spark, folder):

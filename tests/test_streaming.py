@@ -80,19 +80,34 @@ def test_sliding_windows_of_a_day_every_six_hours(spark, folder, out_dir):
     assert sorted((utc(r.window_start), r.rank, r.word, r.cnt) for r in got.collect()) == sorted(expected)
 
 
-def test_incremental_table_survives_stops_and_recounts(spark, folder, out_dir):
-    batch = word_counts(corpus_lines(spark, folder), stop_list(spark, folder))
-    done = incremental.update_word_count_table(spark, folder, out_dir, files_per_commit=7, max_commits=2)
-    assert done == 14
-    assert len(incremental.counted_files(spark, out_dir)) == 14
-    partial = incremental.read_word_count_table(spark, out_dir)
-    assert rows(partial) != rows(batch)
-    # Counting an already committed file again replaces its folder instead of adding to it.
-    already = sorted(incremental.counted_files(spark, out_dir))[:3]
-    incremental.commit_files(spark, folder, out_dir, already)
-    incremental.update_word_count_table(spark, folder, out_dir, files_per_commit=7)
-    assert incremental.pending_files(spark, folder, out_dir) == []
-    assert rows(incremental.read_word_count_table(spark, out_dir)) == rows(batch)
+def test_incremental_table_survives_stops(spark, folder, out_dir):
+    batch = rows(word_counts(corpus_lines(spark, folder), stop_list(spark, folder)))
+    files = incremental.pending_files(spark, folder, out_dir).count()
+    assert incremental.update_word_count_table(spark, folder, out_dir, files_per_commit=7, max_commits=2) == 14
+    partial = rows(incremental.read_word_count_table(spark, out_dir))
+    assert partial != batch
+    # A run that stops after writing the counts of the rest, but before the commit, changes nothing.
+    pending = incremental.pending_files(spark, folder, out_dir)
+    number, _ = incremental.prepare_version(spark, folder, out_dir, pending)
+    assert rows(incremental.read_word_count_table(spark, out_dir)) == partial
+    assert incremental.pending_files(spark, folder, out_dir).count() == files - 14
+    # Neither does one that stops while it writes the commit record.
+    with open(f"{out_dir.removeprefix('file:')}/commits/{number}", "w") as record:
+        record.write("version-")
+    assert rows(incremental.read_word_count_table(spark, out_dir)) == partial
+    assert incremental.update_word_count_table(spark, folder, out_dir) == files - 14
+    assert incremental.update_word_count_table(spark, folder, out_dir) == 0
+    assert rows(incremental.read_word_count_table(spark, out_dir)) == batch
+
+
+def test_incremental_table_counts_unregistered_files(spark, tiny_folder, out_dir):
+    """Lines whose file is missing from corpus_files count like all others."""
+    root = tempfile.mkdtemp(prefix="lexitally-unregistered-")
+    for name in ("corpus_lines", "stopword_lists"):
+        spark.read.parquet(f"{tiny_folder}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    spark.read.parquet(f"{tiny_folder}/corpus_files.parquet").where("file_id = 0").write.parquet(f"{root}/corpus_files.parquet")
+    batch = word_counts(corpus_lines(spark, root), stop_list(spark, root))
+    assert rows(incremental.incremental_word_counts(spark, root, out_dir)) == rows(batch)
 
 
 def test_long_running_stream_picks_up_new_files(spark, folder, arriving, out_dir):
