@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from lexitally.plans import (
     approx,
+    associations,
     corpora,
     corpus_quality,
+    corpus_repair,
     experiments,
     groups,
     local_jobs,
@@ -15,6 +17,7 @@ from lexitally.plans import (
     stored_counts,
     text_files,
     tokens,
+    vocabulary,
 )
 from lexitally.streaming import incremental, word_streams
 
@@ -48,7 +51,11 @@ _BY_MODULE = {
     ),
     corpora: ("documents_top100_words", "multi_corpus_top_words", "documents_top_words_per_language",
               "pages_cleaned_top_words"),
-    text_files: ("text_file_ingest", "top_words_of_text_files", "rerank_count_files", "stopword_file_load"),
+    text_files: ("text_file_ingest", "repaired_text_files", "top_words_of_text_files", "rerank_count_files",
+                 "stopword_file_load"),
+    associations: ("collocations", "distinctive_words_per_source"),
+    corpus_repair: ("deduplicated_corpus",),
+    vocabulary: ("vocabulary_growth", "corpus_search_index", "spelling_suggestions"),
     recipes: ("recipe_benchmark",),
     word_streams: (
         "streaming_word_counts", "windowed_word_counts", "streaming_top_words_per_day", "trending_words_sliding",

@@ -6,8 +6,11 @@ that take paths read the files themselves and serve the command line.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import codecs
+import re
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +21,8 @@ from lexitally.operators.stopwords import drop_stopwords_folded
 from lexitally.plans.words import top_words
 from lexitally.session import fresh_dir, reliable_checkpoint
 from lexitally.sinks.text import write_count_lines
-from lexitally.sources.file_contents import file_lines, numbered_lines, read_contents
-from lexitally.sources.tables import DEFAULT_STOP_LIST, read_table, stopword_lists
+from lexitally.sources.file_contents import BYTE_ORDER_MARK, file_lines, numbered_lines, read_contents
+from lexitally.sources.tables import DEFAULT_STOP_LIST, read_table, stopword_lists, table_path
 from lexitally.sources.text_files import read_lines
 
 
@@ -45,6 +48,70 @@ def text_file_ingest(spark: SparkSession, folder: str, out_dir: str | None = Non
     return spark.read.parquet(out)
 
 
+def repaired_content(content: bytes) -> tuple[bytes, list[tuple[int, str, int]]]:
+    """The file as clean UTF-8, and (line_no, text, damaged_bytes) of each line that held damage.
+
+    Bytes that are no part of well-formed UTF-8 are read as Windows-1252.
+    """
+    try:
+        content.decode()
+        return content, []
+    except UnicodeDecodeError:
+        pass
+    damage = 0
+
+    def restore(error: UnicodeError) -> tuple[str, int]:
+        nonlocal damage
+        damage += error.end - error.start
+        return error.object[error.start : error.end].decode("cp1252", "replace"), error.end
+
+    codecs.register_error("windows-1252", restore)
+    # Lines and their ends take turns; no character holds the bytes of a line end.
+    pieces, found = re.split(b"(\r\n|\r|\n)", content), []
+    for i in range(0, len(pieces), 2):
+        damage = 0
+        text = pieces[i].decode("utf-8", "windows-1252")
+        if damage:
+            found.append((i // 2 + 1, text.removeprefix(BYTE_ORDER_MARK) if i == 0 else text, damage))
+            pieces[i] = text.encode()
+    return b"".join(pieces), found
+
+
+def repair_files(files: DataFrame, out: str) -> DataFrame:
+    """Store each file of (text_file_id, path, content) as clean UTF-8 with its own line ends.
+
+    Returns the stored files with `repaired`, the lines that held damage.
+    """
+    kind = pa.list_(pa.struct([("line_no", pa.int64()), ("text", pa.string()), ("damaged_bytes", pa.int64())]))
+
+    def repair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1)
+                content, lines = repaired_content(row.column("content")[0].as_py())
+                repaired = [dict(zip(("line_no", "text", "damaged_bytes"), line)) for line in lines]
+                yield pa.RecordBatch.from_arrays(
+                    [row.column("text_file_id"), row.column("path"), pa.array([content], pa.binary()), pa.array([repaired], kind)],
+                    ["text_file_id", "path", "content", "repaired"],
+                )
+
+    schema = "text_file_id bigint, path string, content binary, repaired array<struct<line_no: bigint, text: string, damaged_bytes: bigint>>"
+    files.select("text_file_id", "path", "content").mapInArrow(repair, schema).write.parquet(out)
+    return files.sparkSession.read.parquet(out)
+
+
+def repaired_text_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Rewrite raw corpus files as clean UTF-8 and return the lines that were damaged.
+
+    Bytes left over from a one-byte encoding become the characters they stood for, so that damaged
+    words are counted under their right spelling.  The files are stored as
+    `<out>/corpus_text_files.parquet`, which the jobs over text files can read.
+    """
+    path = table_path(out_dir or fresh_dir(spark, "repaired_text_files"), "corpus_text_files")
+    files = repair_files(read_table(spark, folder, "corpus_text_files"), path)
+    return files.select("text_file_id", F.inline("repaired"))
+
+
 def top_words_of_text_files(spark: SparkSession, folder: str, out_dir: str | None = None, k: int = 100) -> DataFrame:
     """The K most frequent lower-cased words of plain text files, without those of a stop-word file.
 

@@ -8,7 +8,19 @@ from __future__ import annotations
 import pytest
 from conftest import data_folder, duck_views, rows, sql_rows
 
-from lexitally.plans import corpus_quality, experiments, groups, local_jobs, run_log, shards, stored_counts, tokens
+from lexitally.plans import (
+    associations,
+    corpus_quality,
+    corpus_repair,
+    experiments,
+    groups,
+    local_jobs,
+    run_log,
+    shards,
+    stored_counts,
+    tokens,
+    vocabulary,
+)
 from lexitally.streaming import incremental, word_streams
 
 JOBS = [
@@ -67,6 +79,11 @@ JOBS = [
     (run_log.run_config_checks, run_log.RUN_CONFIG_CHECKS_SQL),
     (stored_counts.audit_stored_counts, stored_counts.AUDIT_STORED_COUNTS_SQL),
     (shards.sharded_top_words_report, shards.SHARDED_TOP_WORDS_REPORT_SQL),
+    (associations.collocations, associations.COLLOCATIONS_SQL),
+    (associations.distinctive_words_per_source, associations.DISTINCTIVE_WORDS_PER_SOURCE_SQL),
+    (corpus_repair.deduplicated_corpus, corpus_repair.DEDUPLICATED_CORPUS_SQL),
+    (vocabulary.vocabulary_growth, vocabulary.VOCABULARY_GROWTH_SQL),
+    (vocabulary.corpus_search_index, vocabulary.CORPUS_SEARCH_INDEX_SQL),
 ]
 IDS = [job.__name__ for job, _ in JOBS]
 

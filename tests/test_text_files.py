@@ -84,6 +84,50 @@ def test_ingest(spark, tables):
     assert rows(text_files.text_file_ingest(spark, tables)) == want
 
 
+def restored(content: bytes) -> tuple[str, int]:
+    """Characters of a line, byte by byte: well-formed ones as they are, others as Windows-1252."""
+    out, damaged, i = "", 0, 0
+    while i < len(content):
+        for size in (1, 2, 3, 4):
+            try:
+                out += content[i : i + size].decode()
+                break
+            except UnicodeDecodeError:
+                size = 0
+        if not size:
+            out, damaged, size = out + content[i : i + 1].decode("cp1252", "replace"), damaged + 1, 1
+        i += size
+    return out, damaged
+
+
+def test_repaired_files(spark, out_dir):
+    choose = random.Random(2)
+    files = [(i, f"f{i}", b"".join(choose.choices([*PIECES, b"\x81"], k=i % 12))) for i in range(400)]
+    frame = spark.createDataFrame(files, "text_file_id bigint, path string, content binary").repartition(3)
+    want_files, want_lines = [], []
+    for i, path, content in files:
+        pieces = re.split(b"(\r\n|\r|\n)", content)
+        lines = [restored(piece) for piece in pieces]
+        want_files.append((i, path, "".join(text for text, _ in lines).encode()))
+        want_lines += [
+            (i, n + 1, text[1:] if n == 0 and text.startswith(MARK) else text, damaged)
+            for n, (text, damaged) in enumerate(lines[::2]) if damaged
+        ]
+    found = text_files.repair_files(frame, f"{out_dir}/once")
+    assert sorted((r.text_file_id, r.path, bytes(r.content)) for r in found.collect()) == want_files
+    assert rows(found.selectExpr("text_file_id", "inline(repaired)")) == sorted(want_lines, key=repr)
+    again = text_files.repair_files(found, f"{out_dir}/twice")
+    assert sorted((r.text_file_id, r.path, bytes(r.content)) for r in again.collect()) == want_files
+    assert again.where("size(repaired) > 0").count() == 0
+
+
+def test_repaired_table(spark, tables, out_dir):
+    damaged = {(i, n) for i, _, content in stored(spark, tables, "corpus_text_files") for n, _, bad in lines_of(content) if bad}
+    found = text_files.repaired_text_files(spark, tables, out_dir).collect()
+    assert {(r.text_file_id, r.line_no) for r in found} == damaged and damaged
+    assert text_files.text_file_ingest(spark, out_dir).where("damaged").count() == 0
+
+
 def test_top_words(spark, tables, out_dir):
     text = " ".join(decoded(content) + " " for _, _, content in stored(spark, tables, "corpus_text_files"))
     stops = core_words(spark, tables)
