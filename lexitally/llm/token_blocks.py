@@ -22,17 +22,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexitally.llm.documents import read_documents
+from lexitally.llm.words import chunks
 from lexitally.session import fresh_dir
 
 BLOCK_TOKENS = 1 << 20
 BLOCKS = "part int, block bigint, width int, doc_ids array<bigint>, ends array<bigint>, packed binary, n_tokens bigint"
-# Words and stems kept with their ids in each Python worker: about 60 and 150 MB.
-CACHED_WORDS, CACHED_STEMS = 300_000, 800_000
-BETWEEN_WORDS = re.compile(r"[ \n]+")
+# Words kept with their ids in each Python worker: about 250 MB.
+CACHED_WORDS = 1_200_000
 
 
 def pack(ids: np.ndarray, width: int) -> bytes:
@@ -69,57 +70,75 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         suffix = json.loads(definition)["model"].get("end_of_word_suffix")
-        self.by_words = bool(suffix)
-        self.words: dict[str, bytes] = {}
-        self.stems: dict[str, bytes] = {}
+        self.by_words = bool(suffix) and self._ids("ab cd\nef") == self._ids("ab") + self._ids("cd") + self._ids("ef")
+        # Whether marks after a letter are tokens of their own, and capital letters count as small ones.
+        self.marks_apart = self._ids("ab.,") == self._ids("ab") + self._ids(".,")
+        self.lowers = self._ids("AB") == self._ids("ab")
+        added = [re.escape(token["content"].lower()) for token in json.loads(definition).get("added_tokens", [])]
+        self.added = "|".join(added)
+        self.known: dict[str, bytes] = {}
         if suffix:
             self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
             self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
 
     @classmethod
     def of(cls, definition: str) -> TextEncoder:
-        """The worker's encoder for this tokenizer: the caches outlive a task."""
+        """The worker's encoder for this tokenizer: the cache outlives a task."""
         if definition not in cls._loaded:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
             cls._loaded[definition] = cls(definition)
         return cls._loaded[definition]
 
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian 32-bit integers."""
-        if not self.by_words:
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        words = BETWEEN_WORDS.split(text)
-        if missing := set(words).difference(self.words):
-            if len(self.words) + len(missing) > CACHED_WORDS:
-                self.words.clear()
-                missing = set(words)
-            self._learn(missing)
-        return b"".join(map(self.words.__getitem__, words))
-
-    def _learn(self, words: set[str]) -> None:
-        """Put words into the cache: letters are encoded apart from the marks that follow them."""
-        parts = {}
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text as little-endian 32-bit integers; NULL counts as empty."""
+        texts = pc.fill_null(texts, "")
+        # A text that may hold one of the vocabulary's added tokens, such as an end mark, is no row of words.
+        if not self.by_words or (self.added and pc.any(pc.match_substring_regex(texts, self.added, ignore_case=True)).as_py()):
+            yield from (np.frombuffer(self._ids(text.as_py()), "<u4") for text in texts)
+            return
+        spaced = pc.replace_substring(pc.ascii_lower(texts) if self.lowers else texts, "\n", " ")
+        if self.marks_apart:
+            spaced = pc.replace_substring_regex(spaced, "([A-Za-z])([.,;:!?]+)", r"\1 \2")
+        words = pc.split_pattern(spaced, " ")
+        coded = words.flatten().dictionary_encode()
+        known = self._words(coded.dictionary.to_pylist())
+        ids = np.frombuffer(b"".join(known), "<u4")
+        length = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        first = np.cumsum(length) - length
+        code = coded.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(length[code])])
+        # Each id's place among those of the distinct words.
+        place = np.arange(ends[-1]) + np.repeat(first[code] - ends[:-1], length[code])
+        cuts = ends[words.offsets.to_numpy() - words.offsets[0].as_py()]
+        yield from np.split(ids[place], cuts[1:-1])
+
+    def _words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, from the cache or encoded now."""
+        found = list(map(self.known.get, words))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        if len(self.known) + len(missing) > CACHED_WORDS:
+            self.known.clear()
+        new = [words[i] for i in missing]
+        for i, ids in zip(missing, self._encoded(new)):
+            self.known[words[i]] = found[i] = ids
+        return found
+
+    def _encoded(self, words: list[str]) -> Iterator[bytes]:
+        """One call for many words is cheaper; their ids are told apart by the word ends."""
+        letters = [word for word in words if word.isalpha()]
+        ids = np.frombuffer(self._ids(" ".join(letters)), "<u4")
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        coded, cuts, n = ids.tobytes(), [0, *(ends * 4).tolist()], 0
+        together = len(ends) == len(letters)
         for word in words:
-            stem = word.rstrip(".,;:!?|")
-            if stem.isalpha():
-                parts[word] = (stem.lower() if stem.isascii() else stem, word[len(stem) :])
+            if together and word.isalpha():
+                yield coded[cuts[n] : cuts[n + 1]]
+                n += 1
             else:
-                parts[word] = (word, "")
-        wanted = {part for pair in parts.values() for part in pair}
-        if len(self.stems) + len(wanted) > CACHED_STEMS:
-            self.stems.clear()
-        missing = wanted.difference(self.stems)
-        letters = [part for part in missing if part.isalpha()]
-        # One call for many words is cheaper; their ids are told apart by the word ends.
-        ids = np.array(self.tokenizer.encode(" ".join(letters), add_special_tokens=False).ids, "<u4")
-        ends = np.flatnonzero(self.ends_word[ids]) + 1 if len(ids) else ids
-        if len(ends) == len(letters):
-            coded, cuts = ids.tobytes(), (ends * 4).tolist()
-            self.stems.update((word, coded[a:b]) for word, a, b in zip(letters, [0, *cuts], cuts))
-            missing -= set(letters)
-        for part in missing:
-            self.stems[part] = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
-        self.words.update((word, self.stems[stem] + self.stems[tail]) for word, (stem, tail) in parts.items())
+                yield self._ids(word)
 
 
 def _encode_blocks(definition: str, width: int, end_id: int):
@@ -135,12 +154,12 @@ def _encode_blocks(definition: str, width: int, end_id: int):
             types = [pa.int32(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.int64()]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row.values(), types)], list(row))
 
-        for batch in batches:
-            for doc_id, text, part in zip(*(batch.column(c) for c in ("doc_id", "text", "part"))):
-                part = part.as_py()
-                coded.append(encoder.encode(text.as_py() or "") + end)
-                size += len(coded[-1]) // 4
-                doc_ids.append(doc_id.as_py())
+        for piece in (piece for batch in batches for piece in chunks(batch)):
+            ids = encoder.encode(piece.column("text"))
+            for doc_id, part, text_ids in zip(piece.column("doc_id").to_pylist(), piece.column("part").to_pylist(), ids):
+                coded += text_ids.tobytes(), end
+                size += len(text_ids) + 1
+                doc_ids.append(doc_id)
                 ends.append(size)
                 if size >= BLOCK_TOKENS:
                     yield block()
@@ -152,9 +171,10 @@ def _encode_blocks(definition: str, width: int, end_id: int):
     return encode
 
 
-def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, end_id: int = 1) -> None:
+def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, end_id: int = 1, *, by_id: bool = True) -> None:
     """Write the ids of every text, each followed by `end_id`, to a new folder `path`.
 
+    Documents go by ascending doc_id, or with `by_id=False` as they come, which keeps shuffled ones apart.
     NULL and empty texts have the end id alone.  Rows without a doc_id come first; rows that
     share a doc_id are ordered by a hash of their text.
     """
@@ -165,48 +185,53 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, end_id: int =
     width = max(Tokenizer.from_str(definition).get_vocab_size() - 1, end_id, 1).bit_length()
     order = ["doc_id", "text_hash"]
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order) if by_id else texts
     ordered.select("doc_id", "text", F.spark_partition_id().alias("part")).mapInArrow(
         _encode_blocks(definition, width, end_id), BLOCKS
     ).write.parquet(path)
 
 
-def read_blocks(spark: SparkSession, path: str) -> DataFrame:
-    """The blocks, with `start`: the number of ids in all blocks before.
+def block_starts(spark: SparkSession, path: str) -> DataFrame:
+    """(part, block, start): how many ids all blocks before hold.
 
     The running sum over the whole set is taken over one total for each range partition; within
     those, blocks are summed in parallel.
     """
-    blocks = spark.read.parquet(path)
+    blocks = spark.read.parquet(path).select("part", "block", "n_tokens")
     parts = blocks.groupBy("part").agg(F.sum("n_tokens").alias("in_part"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = parts.select("part", F.coalesce(F.sum("in_part").over(before), F.lit(0)).alias("part_start"))
     within = Window.partitionBy("part").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     sizes = blocks.select("part", "block", F.coalesce(F.sum("n_tokens").over(within), F.lit(0)).alias("in_part_start"))
-    placed = sizes.join(starts, "part").select("part", "block", (F.col("part_start") + F.col("in_part_start")).alias("start"))
-    return blocks.join(placed, ["part", "block"])
+    return sizes.join(starts, "part").select("part", "block", (F.col("part_start") + F.col("in_part_start")).alias("start"))
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's place in its block, its number of ids and their checksum."""
     for batch in batches:
         for row in batch.to_pylist():
             cuts = [0, *row["ends"]]
             ids = [unpack(row["packed"], row["width"], a, b) for a, b in zip(cuts, cuts[1:])]
             yield pa.RecordBatch.from_arrays(
                 [
+                    pa.array([row["part"]] * len(ids), pa.int32()),
+                    pa.array([row["block"]] * len(ids), pa.int64()),
                     pa.array(row["doc_ids"], pa.int64()),
-                    pa.array([row["start"] + a for a in cuts[:-1]], pa.int64()),
+                    pa.array(cuts[:-1], pa.int64()),
                     pa.array([len(x) for x in ids], pa.int64()),
                     pa.array([zlib.crc32(x.astype("<u4").tobytes()) for x in ids], pa.int64()),
                 ],
-                ["doc_id", "start", "n_tokens", "ids_crc32"],
+                ["part", "block", "doc_id", "place", "n_tokens", "ids_crc32"],
             )
 
 
 def token_digests(spark: SparkSession, path: str) -> DataFrame:
     """(doc_id, start, n_tokens, ids_crc32) of each document in a token file set."""
-    columns = read_blocks(spark, path).select("start", "width", "doc_ids", "ends", "packed")
-    return columns.mapInArrow(_digests, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    columns = spark.read.parquet(path).select("part", "block", "width", "doc_ids", "ends", "packed")
+    digests = columns.mapInArrow(_digests, "part int, block bigint, doc_id bigint, place bigint, n_tokens bigint, ids_crc32 bigint")
+    return digests.join(block_starts(spark, path), ["part", "block"]).select(
+        "doc_id", (F.col("start") + F.col("place")).alias("start"), "n_tokens", "ids_crc32"
+    )
 
 
 def tokenized_documents(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
@@ -217,9 +242,9 @@ def tokenized_documents(spark: SparkSession, folder: str, tokenizer_file: str |
     return tokenize_and_check(read_documents(spark, folder), tokenizer_file)
 
 
-def tokenize_and_check(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+def tokenize_and_check(docs: DataFrame, tokenizer_file: str | None = None, *, by_id: bool = True) -> DataFrame:
     """Write the token files of `docs` to the shared folder and return what reading them gives."""
     spark = docs.sparkSession
     path = fresh_dir(spark, "tokens")
-    write_tokens(docs, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), path)
+    write_tokens(docs, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), path, by_id=by_id)
     return token_digests(spark, path)

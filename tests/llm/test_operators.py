@@ -259,3 +259,29 @@ def test_recurrent_gradient():
         low = loss()
         weight[place] = before
         assert slope[place] == pytest.approx((high - low) / 2e-2, rel=0.02, abs=1e-3), name
+
+
+def test_ids_in_many_scripts():
+    """The cache of words gives the library's ids, also where normalising turns a letter into two."""
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(file)
+    with open(file, encoding="utf-8") as definition:
+        encoder = token_blocks.TextEncoder(definition.read())
+    random = np.random.default_rng(3)
+    letters = list("aBc\u0130\u0131\u00c9.,;:!?|' \n\t12\u03a3\u03c2\u00df\ufb01\u01c5\u0995\u09af\u09af\u09bc\u0915\u0958\u093c\u6f22\u0439<>\u0301\u0307\u200b\u2003\u212b")
+    texts = ["".join(random.choice(letters, n % 25)) for n in range(4000)]
+    texts += ["TAR\u0130H\u0130.", "<|endoftext|>.", "x<|startoftext|> y", "<|ENDOFTEXT|>", None, ""]
+    for some in (texts[:-6], texts):
+        found = encoder.encode(pa.array(some))
+        assert [list(ids) for ids in found] == [tokenizer.encode(text or "", add_special_tokens=False).ids for text in some]
+
+
+def test_token_files_in_the_given_order(spark, docs):
+    """Copies of a document that come apart stay apart."""
+    texts = [(i % 7, f"text {i % 7}") for i in range(70)]
+    rows = spark.createDataFrame(texts, "doc_id bigint, text string").coalesce(1)
+    found = token_blocks.tokenize_and_check(rows, by_id=False).orderBy("start").collect()
+    assert [row["doc_id"] for row in found] == [doc_id for doc_id, _ in texts]
