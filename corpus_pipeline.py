@@ -38,8 +38,8 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place and checksum of each document in the written token files."""
-    return tokenize_and_check(docs)
+    """The place and checksum of each document in the token files, written in the order of `docs`."""
+    return tokenize_and_check(docs, by_id=False)
 
 
 STAGES = [
