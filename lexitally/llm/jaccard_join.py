@@ -160,28 +160,36 @@ def _components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     def near(a: str, b: str) -> str:
         return f"100 * {a} >= {percent} * {b} AND 100 * {b} >= {percent} * {a}"
 
-    centre = meetings.groupBy("shingle").agg(F.min(F.struct(F.xxhash64("member").alias("h"), "member", "n_shingles")).alias("c"))
-    to_centre = meetings.join(centre, "shingle").where(F.expr(near("n_shingles", "c.n_shingles"))).select(F.col("member").alias("a"), F.col("c.member").alias("b"))
-    in_group = members.join(groups.select("group", F.col("member").alias("b")), "group").select(F.col("member").alias("a"), "b")
-    first_pairs = _stored(to_centre.unionByName(in_group).where("a != b").distinct(), "shingle-pairs")
-
-    paired = first_pairs.select(F.explode(F.array("a", "b")).alias("member"))
-    involved = meetings.select("member").unionByName(paired).distinct()
-    known = _stored(
-        texts.join(involved, texts["document"] == involved["member"]).groupBy("member").agg(F.first("text").alias("text")), "shingle-texts"
-    )
+    # Beyond its first shingles, a set has less than `percent` % of itself to share.  The rest
+    # of the overlap that a link needs must be among the first ones.
+    later = f"ceil({percent} * greatest(n_shingles_a, n_shingles_b) / 100) - 1"
+    needed = F.expr(f"cast(ceil({percent} * (n_shingles_a + n_shingles_b) / {100 + percent}) - ({later}) as int)")
 
     def verified(pairs: DataFrame) -> DataFrame:
+        """The pairs that are links.  Only texts that take part in one are moved."""
+        involved = pairs.select(F.explode(F.array("a", "b")).alias("member")).distinct()
+        known = _stored(
+            texts.join(involved, texts["document"] == involved["member"]).groupBy("member").agg(F.first("text").alias("text")), "shingle-texts"
+        )
         with_a = pairs.join(known.select(F.col("member").alias("a"), F.col("text").alias("text_a")), "a")
         with_both = with_a.join(known.select(F.col("member").alias("b"), F.col("text").alias("text_b")), "b")
         return with_both.select("a", "b", "text_a", "text_b").mapInArrow(_verify(size, percent), "a bigint, b bigint")
 
-    links = _stored(verified(first_pairs), "shingle-links")
-    joined = connected_components(links)
-
     def placed(rows: DataFrame, joined: DataFrame) -> DataFrame:
         return rows.join(joined, rows["member"] == joined["node"], "left").withColumn("component", F.coalesce("component", "member")).drop("node")
 
+    centre = meetings.groupBy("shingle").agg(F.min(F.struct(F.xxhash64("member").alias("h"), "member", "n_shingles")).alias("c"))
+    to_centre = meetings.join(centre, "shingle").where(F.expr(f"member != c.member AND {near('n_shingles', 'c.n_shingles')}")).select(
+        F.col("member").alias("a"), F.col("c.member").alias("b"), F.col("n_shingles").alias("n_shingles_a"), F.col("c.n_shingles").alias("n_shingles_b")
+    )
+    # A shingle's centre has the least hash, so copies meet the same one at most of their shingles.
+    # Who meets it at fewer than half of those needed is left to the pair join.
+    near_centre = to_centre.groupBy("a", "b", needed.alias("needed")).agg(F.count("*").alias("shared")).where("2 * shared >= needed")
+    in_group = members.join(groups.select("group", F.col("member").alias("b")), "group").select(F.col("member").alias("a"), "b").where("a != b")
+    first_pairs = _stored(near_centre.select("a", "b").unionByName(in_group).distinct(), "shingle-pairs")
+    links = _stored(verified(first_pairs), "shingle-links")
+    joined = connected_components(links)
+
     def apart(rows: DataFrame, key: str) -> DataFrame:
         """Pairs of rows with the same key whose members are still in different components."""
         split = rows.groupBy(key).agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select(key)
@@ -194,10 +202,6 @@ def _components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     meeting = placed(meetings.select("shingle", F.col("group").alias("own")).join(everyone, "own"), joined)
     # Members of one group share all first shingles, also those that no other group has.
     within = apart(placed(everyone, joined), "own").select(F.col("member_a").alias("a"), F.col("member_b").alias("b"))
-    # Beyond its first shingles, a set has less than `percent` % of itself to share.  The rest
-    # of the overlap that a link needs must be among the first ones.
-    later = f"ceil({percent} * greatest(n_shingles_a, n_shingles_b) / 100) - 1"
-    needed = F.expr(f"cast(ceil({percent} * (n_shingles_a + n_shingles_b) / {100 + percent}) - ({later}) as int)")
     rest = (
         apart(meeting, "shingle")
         .where(F.expr(f"own_a != own_b AND {near('n_shingles_a', 'n_shingles_b')}"))
@@ -206,7 +210,8 @@ def _components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
         .where("shared >= needed")
         .select("a", "b")
     )
-    missing = rest.unionByName(within).join(first_pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
+    compared = first_pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    missing = _stored(rest.unionByName(within).join(compared, ["a", "b"], "left_anti"), "shingle-pairs")
     joined = connected_components(links.unionByName(verified(missing)))
 
     placed_members = placed(members.select(*same_set, "member", "doc_id"), joined)
