@@ -1,11 +1,14 @@
 """A small bidirectional gated recurrent network with attention pooling, in numpy.
 
-It reads windows of words, each a few numbers, and gives one log-odds value for a window.
+It reads windows of words, each a vector, and gives one log-odds value for a window.  The
+vectors of words and of the character sequences in them are learned along with the network.
 Arrays are laid out as (time, feature, window), so that each step works on whole rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 
@@ -13,6 +16,35 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * x)
 
 
+class SlotVectors:
+    """A learned vector for each slot of a hash table, laid out as (feature, slot).
+
+    The first feature starts at the values given in `start`, the others at small random ones.
+    Slots that are not `known` stay at zero: what was seen once or twice would be learned by heart.
+    """
+
+    def __init__(self, start: np.ndarray, known: np.ndarray, features: int, seed: int):
+        random = np.random.default_rng(seed)
+        self.table = (0.1 * random.standard_normal((features, len(start)))).astype(np.float32)
+        self.table[0] = start
+        self.table *= known
+        self.known = known
+        self.squares = np.full_like(self.table, 0.001)
+
+    def means(self, slots: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The mean vector of each run of slots; the runs follow one another and none is empty."""
+        first = np.cumsum(sizes) - sizes
+        return np.stack([np.add.reduceat(row[slots], first) for row in self.table]) / sizes.astype(np.float32)
+
+    def learn(self, slots: np.ndarray, sizes: np.ndarray, slope: np.ndarray, rate: float) -> None:
+        """Move the vectors of `slots` against the slope by their runs' means (Adagrad)."""
+        size = self.table.shape[1]
+        used = np.flatnonzero((np.bincount(slots, minlength=size) > 0) & self.known)
+        g = np.stack([np.bincount(slots, np.repeat(row, sizes), size)[used] for row in slope / sizes])
+        self.squares[:, used] += g**2
+        self.table[:, used] -= rate * g / np.sqrt(self.squares[:, used])
+
+
 class RecurrentNetwork:
     """Weights of both directions (input, bias, state), and of the attention and the output."""
 
@@ -59,8 +91,8 @@ class RecurrentNetwork:
         pooled = np.einsum("tb,thb->hb", share, states)
         return self.weights["output"] @ pooled + self.weights["offset"], (x, real, states, share, pooled, ahead_steps, back_steps)
 
-    def gradient(self, kept: tuple, slope: np.ndarray) -> dict[str, np.ndarray]:
-        """Slopes of the loss by weight, from its slope by each window's log-odds."""
+    def gradient(self, kept: tuple, slope: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
+        """Slopes of the loss by weight and by input, from its slope by each window's log-odds."""
         x, real, states, share, pooled, ahead_steps, back_steps = kept
         by_pooled = self.weights["output"][:, None] * slope
         by_share = np.einsum("hb,thb->tb", by_pooled, states)
@@ -68,11 +100,13 @@ class RecurrentNetwork:
         by_state = share[:, None] * by_pooled + by_heed[:, None] * self.weights["attention"][:, None]
         out = {"output": pooled @ slope, "offset": slope.sum(keepdims=True), "attention": np.einsum("tb,thb->h", by_heed, states)}
         n = self.hidden
-        out |= self._back("ahead", x, real, ahead_steps, by_state[:, :n])
-        return out | self._back("back", x[::-1], real[::-1], back_steps, by_state[::-1, n:])
+        ahead, ahead_x = self._back("ahead", x, real, ahead_steps, by_state[:, :n])
+        back, back_x = self._back("back", x[::-1], real[::-1], back_steps, by_state[::-1, n:])
+        return out | ahead | back, ahead_x + back_x[::-1]
 
-    def _back(self, way: str, x: np.ndarray, real: np.ndarray, steps: list, by_state: np.ndarray) -> dict[str, np.ndarray]:
-        u = self.weights[f"{way} state"]
+    def _back(self, way: str, x: np.ndarray, real: np.ndarray, steps: list, by_state: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
+        w, u = self.weights[f"{way} input"], self.weights[f"{way} state"]
+        by_x = np.empty_like(x)
         by_input, by_bias, by_u = (np.zeros_like(self.weights[f"{way} {part}"]) for part in ("input", "bias", "state"))
         by_h = np.zeros_like(by_state[0])
         for t in reversed(range(len(x))):
@@ -85,21 +119,30 @@ class RecurrentNetwork:
             by_given = np.concatenate([by_reset, by_stay, by_new])
             by_own = np.concatenate([by_reset, by_stay, by_new * reset])
             by_input += by_given @ x[t].T
+            by_x[t] = w.T @ by_given
             by_bias += by_given.sum(axis=1, keepdims=True)
             by_u += by_own @ h.T
             by_h = by_h - moved * (1 - stay) + u.T @ by_own
-        return {f"{way} input": by_input, f"{way} bias": by_bias, f"{way} state": by_u}
+        return {f"{way} input": by_input, f"{way} bias": by_bias, f"{way} state": by_u}, by_x
+
+    def fit(
+        self, y: np.ndarray, inputs: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], learn: Callable[[np.ndarray, np.ndarray], None],
+        updates: int = 400, size: int = 256, rate: float = 0.01, seed: int = 0,
+    ) -> None:
+        """Adam on the logistic loss, over random batches of windows with labels `y`.
 
-    def fit(self, x: np.ndarray, real: np.ndarray, y: np.ndarray, updates: int = 400, size: int = 256, rate: float = 0.02, seed: int = 0) -> None:
-        """Adam on the logistic loss, over random batches of windows."""
+        `inputs` gives a batch's words and which of them are real; `learn` receives the batch and
+        the slope of the loss by those words.
+        """
         random = np.random.default_rng(seed)
         first = {name: np.zeros_like(w) for name, w in self.weights.items()}
         second = {name: np.zeros_like(w) for name, w in self.weights.items()}
         for t in range(1, updates + 1):
             rows = random.integers(0, len(y), min(size, len(y)))
-            logits, kept = self.forward(x[:, :, rows], real[:, rows], keep=True)
-            slope = (sigmoid(logits) - y[rows]).astype(np.float32) / len(rows)
-            for name, g in self.gradient(kept, slope).items():
+            logits, kept = self.forward(*inputs(rows), keep=True)
+            slopes, by_x = self.gradient(kept, (sigmoid(logits) - y[rows]).astype(np.float32) / len(rows))
+            learn(rows, by_x)
+            for name, g in slopes.items():
                 first[name] = 0.9 * first[name] + 0.1 * g
                 second[name] = 0.999 * second[name] + 0.001 * g**2
                 step = rate * (first[name] / (1 - 0.9**t)) / (np.sqrt(second[name] / (1 - 0.999**t)) + 1e-8)

@@ -1,8 +1,8 @@
 """Toxicity of a text: the most toxic of its overlapping windows of words.
 
-Each word enters the network as two numbers: how much more often than chance the word, and
-the four-byte sequences in it, occur in toxic training texts.  The network reads a window in
-both directions and decides which words to attend to.
+Each word enters the network as two learned vectors: its own, and the mean of those of the
+character sequences in it, which also speaks for words never seen before.  The network reads a
+window in both directions and decides which words to attend to.
 """
 
 from __future__ import annotations
@@ -15,12 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.llm.documents import fold_of, read_documents
-from lexitally.llm.recurrent import RecurrentNetwork, sigmoid
+from lexitally.llm.recurrent import RecurrentNetwork, SlotVectors, sigmoid
 from lexitally.llm.samples import labelled_texts
-from lexitally.llm.words import LOWER, MARKS, Words, chunks
+from lexitally.llm.words import LOWER, MARKS, Words, chunks, range_hashes
 
 WINDOW, STEP = 32, 16
-WORD_SLOTS, SEQUENCE_SLOTS = 1 << 18, 1 << 16
+WORD_SLOTS, SEQUENCE_SLOTS = 1 << 17, 1 << 16
+# Bytes in a character sequence, numbers in a vector, and how fast vectors learn.
+SEQUENCE, FEATURES, RATE = 5, 6, 0.01
+# Words and sequences in fewer labelled texts have no vector of their own.
+MIN_TEXTS = 4
 WINDOWS_AT_ONCE = 2048
 THRESHOLD = 0.7
 
@@ -31,13 +35,30 @@ def _bare_words(texts: pa.Array) -> Words:
     return words
 
 
-def _slots(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The slot of each word, and of the four-byte sequence from each byte on, in lower case."""
-    lower = LOWER[words.data]
-    four = np.zeros(len(lower), np.uint32)
-    wide = lower.astype(np.uint32)
-    four[:-3] = wide[:-3] << 24 | wide[1:-2] << 16 | wide[2:-1] << 8 | wide[3:]
-    return (words.hashes(lower) % np.uint64(WORD_SLOTS)).astype(np.int64), (four * np.uint32(2654435761)).astype(np.int64) >> 16
+class Slots:
+    """The slot of each word, and those of the character sequences in it.
+
+    Sequences are the runs of SEQUENCE bytes in the lower-cased word and the byte after it; a shorter
+    word has one, which reaches beyond it.
+    """
+
+    def __init__(self, words: Words):
+        lower = LOWER[words.data]
+        self.words = (words.hashes(lower) % np.uint64(WORD_SLOTS)).astype(np.int64)
+        start = np.arange(len(lower))
+        self._at = (range_hashes(lower, start, np.minimum(start + SEQUENCE, len(lower))) % np.uint64(SEQUENCE_SLOTS)).astype(np.int64)
+        self._start = words.start
+        self._sizes = np.maximum(words.end - words.start - SEQUENCE + 2, 1)
+
+    def of(self, some: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For some words: their slots, those of their sequences in turn, and each word's number of sequences."""
+        sizes = self._sizes[some]
+        return self.words[some], self._at[ranges(self._start[some], sizes)], sizes
+
+
+def ranges(start: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """start, start + 1 and so on for each start, as many as its size, in turn."""
+    return np.arange(sizes.sum()) + np.repeat(start - np.cumsum(sizes) + sizes, sizes)
 
 
 class SlotCounts:
@@ -59,7 +80,7 @@ class SlotCounts:
 
 
 class ToxicityModel:
-    """Tables of word and sequence values, and the network that reads them."""
+    """Vectors of words and character sequences, and the network that reads them."""
 
     def __init__(self, sample: pa.Table):
         """Learn from a table of (text, label)."""
@@ -67,37 +88,59 @@ class ToxicityModel:
         by_word, by_sequence = SlotCounts(WORD_SLOTS), SlotCounts(SEQUENCE_SLOTS)
         for part in parts:
             words, toxic = _bare_words(part.column("text")), part.column("label").to_numpy()
-            word_slots, sequence_slots = _slots(words)
+            word_slots, sequence_slots, sizes = Slots(words).of()
             by_word.add(word_slots, words.doc, toxic)
-            by_sequence.add(sequence_slots, np.repeat(np.arange(len(toxic)), np.diff(words.offsets)), toxic)
+            by_sequence.add(sequence_slots, np.repeat(words.doc, sizes), toxic)
         share = float(np.mean(sample["label"].to_numpy()))
-        self.word_values, self.sequence_values = by_word.excess(share), by_sequence.excess(share)
-        x, real, y = (np.concatenate(arrays, axis=-1) for arrays in zip(*map(self._lessons, parts)))
-        self.network = RecurrentNetwork(inputs=2)
-        self.network.fit(x, real, y)
+        self.words = SlotVectors(by_word.excess(share), by_word.texts >= MIN_TEXTS, FEATURES, seed=1)
+        self.sequences = SlotVectors(by_sequence.excess(share), by_sequence.texts >= MIN_TEXTS, FEATURES, seed=2)
+        self.network = RecurrentNetwork(inputs=2 * FEATURES)
+        self._fit(*(np.concatenate(arrays, axis=-1) for arrays in zip(*map(self._lessons, parts))))
+
+    def _fit(self, real: np.ndarray, y: np.ndarray, word_slots: np.ndarray, sizes: np.ndarray, sequence_slots: np.ndarray) -> None:
+        """Learn from windows; the slots are those of their real words, window by window."""
+        lengths = real.sum(axis=0)
+        first_word, first_sequence = np.cumsum(lengths) - lengths, np.cumsum(sizes) - sizes
 
-    def _lessons(self, part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Windows to learn from, and their labels.
+        def slots(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            some = ranges(first_word[rows], lengths[rows])
+            return word_slots[some], sequence_slots[ranges(first_sequence[some], sizes[some])], sizes[some]
+
+        def inputs(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            x = np.zeros((len(rows), WINDOW, 2 * FEATURES), np.float32)
+            x[real[:, rows].T] = self._vectors(*slots(rows)).T
+            return x.transpose(1, 2, 0), real[:, rows]
+
+        def learn(rows: np.ndarray, slope: np.ndarray) -> None:
+            by_word = slope.transpose(2, 0, 1)[real[:, rows].T].T
+            some, in_them, counts = slots(rows)
+            self.words.learn(some, np.ones_like(some), by_word[:FEATURES], RATE)
+            self.sequences.learn(in_them, counts, by_word[FEATURES:], RATE)
+
+        self.network.fit(y, inputs, learn)
+
+    def _lessons(self, part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        """Windows to learn from: which words are real, the labels, and the words' slots.
 
         A toxic text need not be toxic throughout: it teaches by the window that stands out
         most, a clean text by that one and by one other.
         """
         words, toxic = _bare_words(part.column("text")), part.column("label").to_numpy().astype(float)
-        start, doc = self._windows(words)
-        x, real = self._gather(self._inputs(words), words, start, doc)
-        peak = np.where(real, x[:, 0], -9).max(axis=0)
+        slots, (start, doc) = Slots(words), self._windows(words)
+        place = start + np.arange(WINDOW)[:, None]
+        real = place < words.first[doc + 1]
+        values = self._vectors(*slots.of())[[0, FEATURES]].sum(axis=0)
+        peak = np.where(real, values[np.where(real, place, 0)], -9).max(axis=0)
         order = np.lexsort((-peak, doc))
         top = order[np.flatnonzero(np.diff(doc[order], prepend=-1))]
         other = np.random.default_rng(0).permutation(len(doc))
         other = other[np.unique(doc[other], return_index=True)[1]]
         rows = np.concatenate([top, other[toxic[doc[other]] == 0]])
-        return x[:, :, rows], real[:, rows], toxic[doc[rows]]
+        word_slots, sequence_slots, sizes = slots.of(place[:, rows].T[real[:, rows].T])
+        return real[:, rows], toxic[doc[rows]], word_slots, sizes, sequence_slots
 
-    def _inputs(self, words: Words) -> np.ndarray:
-        by_word, by_byte = _slots(words)
-        sums = np.concatenate([[0], np.cumsum(self.sequence_values[by_byte], dtype=np.float64)])
-        mean = (sums[words.end] - sums[words.start]) / np.maximum(words.end - words.start, 1)
-        return np.stack([self.word_values[by_word], mean.astype(np.float32)])
+    def _vectors(self, word_slots: np.ndarray, sequence_slots: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        return np.concatenate([self.words.table[:, word_slots], self.sequences.means(sequence_slots, sizes)])
 
     @staticmethod
     def _windows(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -117,8 +160,10 @@ class ToxicityModel:
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The highest window score of each text; 0 for a text without words."""
         words = _bare_words(texts)
-        inputs, (start, doc) = self._inputs(words), self._windows(words)
         out = np.zeros(len(texts))
+        if not len(words.start):
+            return out
+        inputs, (start, doc) = self._vectors(*Slots(words).of()), self._windows(words)
         for i in range(0, len(doc), WINDOWS_AT_ONCE):
             some = slice(i, i + WINDOWS_AT_ONCE)
             logits, _ = self.network.forward(*self._gather(inputs, words, start[some], doc[some]))
