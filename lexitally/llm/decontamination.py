@@ -19,6 +19,8 @@ from lexitally.session import fresh_dir
 
 # Items of fewer words must agree in all of them, to tell a copy from chance.
 SHORT = 12
+# Items of fewer words still, such as "Yes", occur in any text: only a text of nothing else is a copy.
+PHRASE = 4
 WINDOW, MIN_SHARE = 20, 0.8
 # These fit between the changed words of any passage under WINDOW and MIN_SHARE.
 MASKS = [(0, 1, 2, 4, 5, 6), (0, 1, 4, 7, 9, 10), (0, 1, 3, 7, 8, 10)]
@@ -62,13 +64,22 @@ def masked_runs(rows: DataFrame, masks: list[tuple[int, ...]], *keys: str) -> Da
     return runs.select(*keys, "start", F.explode(F.array(*hashes)).alias("hash")).where("hash IS NOT NULL")
 
 
+def tiny_texts(rows: DataFrame, *keys: str) -> DataFrame:
+    """(keys, start, hash) of the rows with fewer than PHRASE words: one hash, of the whole text."""
+    tiny = rows.where((F.size("words") > 0) & (F.size("words") < PHRASE))
+    return tiny.select(*keys, F.lit(0).alias("start"), F.xxhash64(F.lit(-1), "words").alias("hash"))
+
+
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_share: float = MIN_SHARE) -> DataFrame:
     """(doc_id, text_hash, item_id, matched, item_words) for each document that holds a passage of an item.
 
     A document is contaminated if, in some alignment with an item, `min_share` of the words
     agree in a stretch of `window` words (of the whole item, if that is shorter).  `matched`
     counts the agreeing words of the best alignment.  Of an item of fewer than SHORT words, all
-    words must agree.
+    words must agree; one of fewer than PHRASE words must be the whole document.
+
+    Texts and items that are NULL or have no word match nothing.  Repeated documents, and documents
+    with the same doc_id and text, share one row for each item.
     """
     spark = docs.sparkSession
     items = benchmark.select("item_id", words_of(F.col("text")).alias("item")).where(F.size("item") > 0)
@@ -76,10 +87,14 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     masks = masks_for(window, min_share)
     item_words = items.withColumnRenamed("item", "words")
     # A short item has one hash, of all its words.
-    lengths = sorted(r["length"] for r in items.where(F.size("item") < SHORT).select(F.size("item").alias("length")).distinct().collect())
+    found_lengths = sorted(r["length"] for r in items.where(F.size("item") < SHORT).select(F.size("item").alias("length")).distinct().collect())
+    lengths = [length for length in found_lengths if length >= PHRASE]
     short = [masked_runs(item_words.where(F.size("words") == length), [tuple(range(length))], "item_id") for length in lengths]
     runs = reduce(DataFrame.unionAll, short, masked_runs(item_words.where(F.size("words") >= SHORT), masks, "item_id"))
     masks = list(dict.fromkeys(masks + [tuple(range(length)) for length in lengths]))
+    any_tiny = lengths != found_lengths
+    if any_tiny:
+        runs = runs.unionAll(tiny_texts(item_words, "item_id"))
     runs.groupBy("hash").agg(F.count("*").alias("uses")).select("hash").write.parquet(path)
     hashes = spark.read.parquet(path)
     blocks = -(-hashes.count() // BLOCK_ROWS)
@@ -87,7 +102,10 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
         return docs.sparkSession.createDataFrame([], "doc_id bigint, text_hash bigint, item_id bigint, matched int, item_words int")
 
     texts = keyed_texts(docs)
-    document_runs = masked_runs(texts.select("doc_id", "text_hash", words_of(F.col("text")).alias("words")), masks, "doc_id", "text_hash")
+    document_words = texts.select("doc_id", "text_hash", words_of(F.col("text")).alias("words"))
+    document_runs = masked_runs(document_words, masks, "doc_id", "text_hash")
+    if any_tiny:
+        document_runs = document_runs.unionAll(tiny_texts(document_words, "doc_id", "text_hash"))
     # Each block of benchmark hashes meets all documents; what is broadcast never exceeds a block.
     found = [
         document_runs.join(F.broadcast(hashes.where(F.pmod("hash", F.lit(blocks)) == block)), "hash") for block in range(blocks)

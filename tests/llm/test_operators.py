@@ -189,7 +189,7 @@ def test_scattered_changes_and_short_items(spark):
         changes = len(words) - int(np.ceil(0.8 * len(words)))
         changed = set(np.random.default_rng(i).choice(len(words), changes, replace=False))
         texts.append((i, "before " + " ".join("changed" if n in changed else w for n, w in enumerate(words)) + " after"))
-    texts += [(1000, "it says: Four words, no more!"), (1001, "four words no less"), (1002, "one"), (1003, "no words")]
+    texts += [(1000, "it says: Four words, no more!"), (1001, "four words no less"), (1002, "one"), (1003, "no words"), (1005, "one of many"), (1006, None)]
     items = [(i, " ".join(words)) for i, words in enumerate(passages)] + [(1000, "four words no more"), (1002, "One"), (1004, "...")]
     docs, benchmark = spark.createDataFrame(texts, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string")
     found = {(r["doc_id"], r["item_id"]) for r in decontamination.benchmark_hits(docs, benchmark).collect()}
