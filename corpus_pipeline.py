@@ -15,10 +15,14 @@ from lexitally.session import fresh_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity model, learned from the labelled ones, does not reject."""
+    """Documents that the toxicity model, learned from the labelled ones, does not reject.
+
+    Texts that are NULL or have no word stay, and so does everything if the labels teach nothing.
+    """
     scores = learned_toxicity(docs, read_documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/labels.parquet"))
     toxic = scores.where(F.col("score") >= THRESHOLD).select(F.xxhash64("doc_id", "text_hash").alias("key")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", F.xxhash64("text")).alias("key"))
+    # Hashes depend on the type, and scores carry doc_id as bigint.
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(F.col("doc_id").cast("bigint"), F.xxhash64("text")).alias("key"))
     return rows.join(toxic, "key", "left_anti").select("row.*")
 
 
