@@ -5,9 +5,14 @@ order of elements, provided it is the same for all sets.  Rare shingles come fir
 
 Documents with equal sets are one member, and members with equal first shingles and size are
 one group; only groups meet.  First every group is compared with one centre for each shingle
-that it shares, which already joins most copies; then any two groups that meet and are still
-in different components are compared too, and so are members of one group, so that no link
-between components is missed.
+that it shares, which already joins most copies.  What is still apart is compared with several
+centres for each shingle, which joins large clusters whose members are similar enough to some of
+the others only.  Then any two groups that meet and are still in different components are
+compared too, and so are members of one group, so that no link between components is missed.
+
+Texts are moved only for pairs whose sketches allow a link.  A sketch has one bit for each slot
+that an odd number of shingles fall into, so two sketches differ in no more bits than the sets
+differ in shingles.
 """
 
 from __future__ import annotations
@@ -26,6 +31,11 @@ from lexitally.session import fresh_dir
 
 # Frequencies are kept for hashed words and, after them, for hashed shingles: 1.5 MB in all.
 WORD_SLOTS, SHINGLE_SLOTS = 1 << 16, 1 << 17
+# 64-bit numbers in a sketch; the first four bits of a shingle's hash choose one.
+SKETCH = 16
+# First shingles meet by 40 bits of their hashes; a chance meeting only costs a comparison.
+LEAD_SHIFT = 24
+CENTRES = 16
 
 
 class ShingleSets:
@@ -47,6 +57,15 @@ class ShingleSets:
         self.start, self.end, self.hash, self.doc = start[at], end[at], hashes[at], words.doc[start[at]]
         self.count = np.bincount(self.doc, minlength=len(texts))
 
+    def sketches(self) -> np.ndarray:
+        """SKETCH numbers for each text: the bits of slots with an odd number of shingles."""
+        bits = np.uint64(1) << (self.hash >> np.uint64(54) & np.uint64(63))
+        odd = np.concatenate([[np.uint64(0)], np.bitwise_xor.accumulate(bits)])
+        # Hashes are in order, so the shingles of one number follow one another.
+        number = self.doc * SKETCH + (self.hash >> np.uint64(60)).astype(np.int64)
+        edges = np.searchsorted(number, np.arange(len(self.count) * SKETCH + 1))
+        return odd[edges[1:]] ^ odd[edges[:-1]]
+
 
 def _frequencies(size: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,11 +82,12 @@ def _frequencies(size: int):
 
 
 def _describe(size: int, percent: int, frequencies):
-    """Per document: set size, two hashes of the whole set, and its first shingles."""
+    """Per document: set size, two hashes of the whole set, its sketch and its first shingles."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = frequencies.value
-        by_word = np.log2(np.maximum(uses[:WORD_SLOTS], 1) / max(uses[:WORD_SLOTS].sum(), 1))
+        # Multiples of 1/1024 add up without error, so a shingle has the same rank in every text.
+        by_word = np.rint(1024 * np.log2(np.maximum(uses[:WORD_SLOTS], 1) / max(uses[:WORD_SLOTS].sum(), 1))) / 1024
         spare = uses[WORD_SLOTS:] - 2 * np.median(uses[WORD_SLOTS:])
         for batch in batches:
             for part in chunks(batch):
@@ -87,10 +107,12 @@ def _describe(size: int, percent: int, frequencies):
                 for base in (BASE, SECOND_BASE):
                     sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(sets.hash + np.uint64(base)), dtype=np.uint64)])
                     whole.append(pa.array((sums[first + sets.count] - sums[first]).view(np.int64)))
+                numbers = pa.array(np.arange(part.num_rows + 1) * SKETCH, pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("document"), pa.array(sets.count.astype(np.int64)), *whole,
-                     pa.ListArray.from_arrays(pa.array(leads, pa.int32()), pa.array(sets.hash[lead].view(np.int64)))],
-                    ["doc_id", "document", "n_shingles", "set1", "set2", "lead"],
+                     pa.ListArray.from_arrays(numbers, pa.array(sets.sketches().view(np.int64))),
+                     pa.ListArray.from_arrays(pa.array(leads, pa.int32()), pa.array((sets.hash[lead] >> np.uint64(LEAD_SHIFT)).view(np.int64)))],
+                    ["doc_id", "document", "n_shingles", "set1", "set2", "sketch", "lead"],
                 )
 
     return describe
@@ -140,20 +162,21 @@ def _components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     described = _stored(
         texts.mapInArrow(
             _describe(size, percent, spark.sparkContext.broadcast(uses)),
-            "doc_id bigint, document bigint, n_shingles bigint, set1 bigint, set2 bigint, lead array<bigint>",
+            "doc_id bigint, document bigint, n_shingles bigint, set1 bigint, set2 bigint, sketch array<bigint>, lead array<bigint>",
         ),
         "shingle-sets",
     )
+    with_words = described.where("n_shingles > 0").withColumn("group", F.xxhash64("n_shingles", "lead"))
     same_set = ["n_shingles", "set1", "set2"]
-    # One member for each distinct set, one group for each (first shingles, size).
+    # One member for each distinct set, one group for each (first shingles, size).  A group goes
+    # by its least member.
     members = _stored(
-        described.where("n_shingles > 0").groupBy(*same_set)
-        .agg(F.min("document").alias("member"), F.min("doc_id").alias("doc_id"), F.first("lead").alias("lead"))
-        .withColumn("group", F.xxhash64("n_shingles", "lead")),
+        with_words.groupBy(*same_set)
+        .agg(F.min("document").alias("member"), F.min("doc_id").alias("doc_id"), F.first("group").alias("group"), F.first("sketch").alias("sketch")),
         "shingle-members",
     )
-    groups = members.groupBy("group", "n_shingles").agg(F.min("member").alias("member"), F.first("lead").alias("lead"))
-    meetings = groups.select("group", "member", "n_shingles", F.explode("lead").alias("shingle"))
+    groups = _stored(with_words.groupBy("group", "n_shingles").agg(F.min("document").alias("member"), F.first("lead").alias("lead")), "shingle-groups")
+    meetings = groups.select("member", "n_shingles", F.posexplode("lead").alias("nth", "shingle"))
     shared = meetings.groupBy("shingle").agg(F.count("*").alias("groups")).where("groups > 1").select("shingle")
     meetings = _stored(meetings.join(shared, "shingle"), "shingle-meetings")
 
@@ -165,8 +188,15 @@ def _components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     later = f"ceil({percent} * greatest(n_shingles_a, n_shingles_b) / 100) - 1"
     needed = F.expr(f"cast(ceil({percent} * (n_shingles_a + n_shingles_b) / {100 + percent}) - ({later}) as int)")
 
+    differing = "aggregate(zip_with(sketch_a, sketch_b, (x, y) -> bit_count(x ^ y)), 0, (total, x) -> total + x)"
+
+    def side(name: str) -> DataFrame:
+        return members.select(F.col("member").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}"))
+
     def verified(pairs: DataFrame) -> DataFrame:
-        """The pairs that are links.  Only texts that take part in one are moved."""
+        """The pairs that are links.  Only texts whose sketches allow one are moved."""
+        possible = pairs.join(side("a"), "a").join(side("b"), "b").where(f"{100 + percent} * {differing} <= {100 - percent} * (n_a + n_b)")
+        pairs = _stored(possible.select("a", "b"), "shingle-pairs")
         involved = pairs.select(F.explode(F.array("a", "b")).alias("member")).distinct()
         known = _stored(
             texts.join(involved, texts["document"] == involved["member"]).groupBy("member").agg(F.first("text").alias("text")), "shingle-texts"
@@ -185,32 +215,56 @@ def _components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     # A shingle's centre has the least hash, so copies meet the same one at most of their shingles.
     # Who meets it at fewer than half of those needed is left to the pair join.
     near_centre = to_centre.groupBy("a", "b", needed.alias("needed")).agg(F.count("*").alias("shared")).where("2 * shared >= needed")
-    in_group = members.join(groups.select("group", F.col("member").alias("b")), "group").select(F.col("member").alias("a"), "b").where("a != b")
+    # Groups of several members stand for all of them when they meet others.
+    everyone = members.select("group", "member", "n_shingles").join(groups.select("group", F.col("member").alias("own")), "group").drop("group")
+    in_group = everyone.select(F.col("member").alias("a"), F.col("own").alias("b")).where("a != b")
     first_pairs = _stored(near_centre.select("a", "b").unionByName(in_group).distinct(), "shingle-pairs")
     links = _stored(verified(first_pairs), "shingle-links")
     joined = connected_components(links)
 
+    def unsettled(rows: DataFrame, key: str) -> DataFrame:
+        """Rows with a key that several components have."""
+        split = rows.groupBy(key).agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select(key)
+        return rows.join(split, key)
+
     def apart(rows: DataFrame, key: str) -> DataFrame:
         """Pairs of rows with the same key whose members are still in different components."""
-        split = rows.groupBy(key).agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select(key)
-        rows = rows.join(split, key)
+        rows = unsettled(rows, key)
         left, right = (rows.select(key, *[F.col(c).alias(f"{c}_{side}") for c in rows.columns if c != key]) for side in "ab")
         return left.join(right, key).where("member_a < member_b AND component_a != component_b")
 
-    # Groups of several members stand for all of them when they meet others.
-    everyone = members.select(F.col("group").alias("own"), "member", "n_shingles")
-    meeting = placed(meetings.select("shingle", F.col("group").alias("own")).join(everyone, "own"), joined)
+    met = meetings.select("shingle", "nth", F.col("member").alias("own")).join(everyone, "own")
+    open_meetings = _stored(unsettled(placed(met, joined), "shingle"), "shingle-meetings")
+    order = F.xxhash64("member")
+    centres = open_meetings.groupBy("shingle", F.pmod(order, F.lit(CENTRES))).agg(F.min(F.struct(order.alias("h"), "member", "n_shingles", "component")).alias("c"))
+    to_centres = (
+        open_meetings.join(centres.select("shingle", "c"), "shingle")
+        .where(F.expr(f"component != c.component AND {near('n_shingles', 'c.n_shingles')}"))
+        .select(
+            F.least("member", "c.member").alias("a"), F.greatest("member", "c.member").alias("b"),
+            F.col("n_shingles").alias("n_shingles_a"), F.col("c.n_shingles").alias("n_shingles_b"),
+        )
+        .groupBy("a", "b").agg(F.min(needed).alias("needed"), F.count("*").alias("shared")).where("2 * shared >= needed")
+    )
+    more_pairs = _stored(to_centres.select("a", "b"), "shingle-pairs")
+    links = _stored(links.unionByName(verified(more_pairs)), "shingle-links")
+    joined = connected_components(links)
+
+    meeting = placed(open_meetings.drop("component"), joined)
     # Members of one group share all first shingles, also those that no other group has.
     within = apart(placed(everyone, joined), "own").select(F.col("member_a").alias("a"), F.col("member_b").alias("b"))
+    # All sets have their shingles in the same order, so the first one that a pair shares has
+    # the others that it needs after it, on both sides.
+    enough_after = " AND ".join(f"nth_{x} <= n_shingles_{x} - ceil({percent} * n_shingles_{x} / 100) + 1 - needed" for x in "ab")
     rest = (
         apart(meeting, "shingle")
         .where(F.expr(f"own_a != own_b AND {near('n_shingles_a', 'n_shingles_b')}"))
-        .groupBy(F.col("member_a").alias("a"), F.col("member_b").alias("b"), needed.alias("needed"))
-        .agg(F.count("*").alias("shared"))
-        .where("shared >= needed")
-        .select("a", "b")
+        .withColumn("needed", needed)
+        .where(enough_after)
+        .select(F.col("member_a").alias("a"), F.col("member_b").alias("b"))
+        .distinct()
     )
-    compared = first_pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    compared = first_pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).unionByName(more_pairs)
     missing = _stored(rest.unionByName(within).join(compared, ["a", "b"], "left_anti"), "shingle-pairs")
     joined = connected_components(links.unionByName(verified(missing)))
 

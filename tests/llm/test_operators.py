@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lexitally.llm import decontamination, exact_dedup, golomb, jaccard_join, line_dedup, mixing, substring_dedup, token_blocks
@@ -152,6 +153,46 @@ def test_members_of_a_group_that_differ_from_its_first(spark):
     assert found == {i: i - 1 if i >= 2000 and (i - 2000) % 3 == 1 else i for i in range(2900)}
 
 
+def test_a_large_cluster_of_loosely_linked_copies(spark, monkeypatch):
+    """Copies of one text that are similar enough to some of the others only need few comparisons."""
+    random, texts = np.random.default_rng(4), []
+    for i in range(240):
+        words = [f"w{k}" for k in range(150)]
+        for place in random.choice(16, 2, replace=False):
+            words[place] = f"changed{i}at{place}"
+        texts.append(" ".join(words))
+    sets = [{tuple(w[i : i + 4]) for i in range(len(w) - 3)} for w in map(str.split, texts)]
+    component = list(range(len(sets)))
+    for a, b in itertools.combinations(range(len(sets)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and component[a] != component[b]:
+            low, high = sorted((component[a], component[b]))
+            component = [low if c == high else c for c in component]
+    pairs, stored = [], jaccard_join._stored
+
+    def counted(df, name):
+        out = stored(df, name)
+        if name == "shingle-pairs":
+            pairs.append(out.count())
+        return out
+
+    monkeypatch.setattr(jaccard_join, "_stored", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r["doc_id"]: r["component_id"] for r in jaccard_join.similarity_components(docs, size=4, percent=85).collect()}
+    assert found == dict(enumerate(component))
+    assert max(pairs) < len(texts) * (len(texts) - 1) / 2 / 4
+
+
+def test_sketches_differ_in_no_more_bits_than_sets_in_shingles():
+    texts = [random_text(1, 300), random_text(1, 280), random_text(2, 40), "", "one"]
+    sets = jaccard_join.ShingleSets(pa.array(texts), 4)
+    sketches = sets.sketches().reshape(len(texts), -1)
+    hashes = [set(sets.hash[sets.doc == i].tolist()) for i in range(len(texts))]
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        bits = int(np.bitwise_count(sketches[a] ^ sketches[b]).sum())
+        apart = len(hashes[a] ^ hashes[b])
+        assert bits <= apart and (apart - bits) % 2 == 0 and bits > 0
+
+
 def test_unrelated_texts_stay_whatever_their_ids(spark):
     rows = [(None, random_text(11, 30)), (None, random_text(12, 30)), (5, random_text(13, 30)), (5, random_text(14, 30))]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
