@@ -253,16 +253,18 @@ def _components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     meeting = placed(open_meetings.drop("component"), joined)
     # Members of one group share all first shingles, also those that no other group has.
     within = apart(placed(everyone, joined), "own").select(F.col("member_a").alias("a"), F.col("member_b").alias("b"))
-    # All sets have their shingles in the same order, so the first one that a pair shares has
-    # the others that it needs after it, on both sides.
-    enough_after = " AND ".join(f"nth_{x} <= n_shingles_{x} - ceil({percent} * n_shingles_{x} / 100) + 1 - needed" for x in "ab")
+    # All sets have their shingles in the same order, so at each one that a pair shares, what both
+    # have before it and after it limits how many first shingles they share.
+    before, after = "least(nth_a, nth_b)", "least(" + ", ".join(f"n_shingles_{x} - ceil({percent} * n_shingles_{x} / 100) - nth_{x}" for x in "ab") + ")"
     rest = (
         apart(meeting, "shingle")
         .where(F.expr(f"own_a != own_b AND {near('n_shingles_a', 'n_shingles_b')}"))
         .withColumn("needed", needed)
-        .where(enough_after)
-        .select(F.col("member_a").alias("a"), F.col("member_b").alias("b"))
-        .distinct()
+        .where(f"{before} + 1 + {after} >= needed")
+        .groupBy(F.col("member_a").alias("a"), F.col("member_b").alias("b"), "needed")
+        .agg(F.count("*").alias("shared"))
+        .where("shared >= needed")
+        .select("a", "b")
     )
     compared = first_pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).unionByName(more_pairs)
     missing = _stored(rest.unionByName(within).join(compared, ["a", "b"], "left_anti"), "shingle-pairs")
