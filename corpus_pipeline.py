@@ -11,7 +11,7 @@ from lexitally.llm.jaccard_join import one_of_each_component
 from lexitally.llm.mixing import mix_sources
 from lexitally.llm.token_blocks import tokenize_and_check
 from lexitally.llm.toxicity import THRESHOLD, learned_toxicity
-from lexitally.session import fresh_dir
+from lexitally.session import fresh_dir, stored_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -21,6 +21,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     scores = learned_toxicity(docs, read_documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/labels.parquet"))
     toxic = scores.where(F.col("score") >= THRESHOLD).select(F.xxhash64("doc_id", "text_hash").alias("key")).distinct()
+    # Stored first, so that texts are not shuffled, or held in memory, while others are scored.
+    toxic = stored_table(toxic, "toxic-documents")
     # Hashes depend on the type, and scores carry doc_id as bigint.
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64(F.col("doc_id").cast("bigint"), F.xxhash64("text")).alias("key"))
     return rows.join(toxic, "key", "left_anti").select("row.*")

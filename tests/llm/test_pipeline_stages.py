@@ -24,4 +24,6 @@ def test_toxic_documents_go_whatever_the_type_of_their_ids(spark, tmp_path, id_t
     stored = spark.read.parquet(f"{tmp_path}/documents.parquet")
     kept = corpus_pipeline.drop_toxic(spark, stored, str(tmp_path))
     assert kept.schema == stored.schema
+    # Scoring is over before texts are joined, so that both never need memory together.
+    assert "MapInArrow" not in kept._jdf.queryExecution().toString()
     assert {tuple(r) for r in kept.collect()} == {d for d in docs if "vile!" not in (d[1] or "")}
