@@ -56,6 +56,16 @@ def test_labels(tables, label):
     assert np.mean([(found[i] >= 0.5) == y for i, y in truth.items()]) > 0.95
 
 
+def test_toxicity_is_learned_in_a_task(tables, monkeypatch):
+    """The driver gets the finished model only, so its memory does not have to hold the texts."""
+
+    def learn_here(self, sample):
+        raise AssertionError("the driver learns from texts")
+
+    monkeypatch.setattr(toxicity.ToxicityModel, "__init__", learn_here)
+    assert toxicity.train_toxicity_model(*tables).network.weights
+
+
 def test_without_labels(tables):
     docs, labels = tables
     none = labels.limit(0)
