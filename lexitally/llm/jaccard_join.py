@@ -7,8 +7,9 @@ Documents with equal sets are one member, and members with equal first shingles
 one group; only groups meet.  First every group is compared with one centre for each shingle
 that it shares, which already joins most copies.  What is still apart is compared with several
 centres for each shingle, which joins large clusters whose members are similar enough to some of
-the others only.  Then any two groups that meet and are still in different components are
-compared too, and so are members of one group, so that no link between components is missed.
+the others only.  Then any two groups that share enough first shingles and are still in
+different components are compared too, and so are members of one group, so that no link between
+components is missed.
 
 Texts are moved only for pairs whose sketches allow a link.  A sketch has one bit for each slot
 that an odd number of shingles fall into, so two sketches differ in no more bits than the sets
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexitally.llm.components import connected_components
@@ -141,6 +142,56 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _near(a: str, b: str, percent: int) -> str:
+    """Whether sets of these sizes can be linked."""
+    return f"100 * {a} >= {percent} * {b} AND 100 * {b} >= {percent} * {a}"
+
+
+def _needed(percent: int) -> Column:
+    """The first shingles that linked sets of n_shingles_a and n_shingles_b share at least.
+
+    Beyond its first shingles, a set has less than `percent` % of itself to share.  The rest of
+    the overlap that a link needs must be among the first ones.
+    """
+    later = f"ceil({percent} * greatest(n_shingles_a, n_shingles_b) / 100) - 1"
+    return F.expr(f"cast(ceil({percent} * (n_shingles_a + n_shingles_b) / {100 + percent}) - ({later}) as int)")
+
+
+def _unsettled(rows: DataFrame, key: str) -> DataFrame:
+    """Rows with a key that several components have; `uses` is the number of rows with that key."""
+    split = rows.groupBy(key).agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("uses"))
+    return rows.drop("uses").join(split.where("low != high").select(key, "uses"), key)
+
+
+def _apart(rows: DataFrame, key: str) -> DataFrame:
+    """Pairs of rows with the same key whose members are in different components."""
+    left, right = (rows.select(key, *[F.col(c).alias(f"{c}_{side}") for c in rows.columns if c != key]) for side in "ab")
+    return left.join(right, key).where("member_a < member_b AND component_a != component_b")
+
+
+def _sharing_enough(meetings: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of members in different components and groups that may share enough first shingles.
+
+    `meetings` has a row (shingle, own, member, n_shingles, component) for each first shingle of
+    each member, `own` being its group.  Every pair that shares enough of them is found, some
+    pairs more than once.
+    """
+    # Each member's shingles in one order for all, rare ones first.  A pair is found at the first
+    # shingle that it shares: both have enough left from there on, and different ones before it.
+    # So members that share a few common shingles only, or very many, make few rows.
+    backwards = Window.partitionBy("member").orderBy(F.desc("uses"), F.desc("shingle"))
+    ranked = _unsettled(meetings, "shingle").select(
+        "shingle", "own", "member", "n_shingles", "component",
+        F.row_number().over(backwards).alias("left"), F.lead("shingle").over(backwards).alias("before"),
+    )
+    return (
+        _apart(_stored(ranked, "shingle-meetings"), "shingle")
+        .where(F.expr(f"own_a != own_b AND {_near('n_shingles_a', 'n_shingles_b', percent)} AND coalesce(before_a != before_b, true)"))
+        .where(F.least("left_a", "left_b") >= _needed(percent))
+        .select(F.col("member_a").alias("a"), F.col("member_b").alias("b"))
+    )
+
+
 def similarity_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, document, n_shingles, component_id), one row for each row of `docs`.
 
@@ -176,18 +227,11 @@ def _components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
         "shingle-members",
     )
     groups = _stored(with_words.groupBy("group", "n_shingles").agg(F.min("document").alias("member"), F.first("lead").alias("lead")), "shingle-groups")
-    meetings = groups.select("member", "n_shingles", F.posexplode("lead").alias("nth", "shingle"))
+    meetings = groups.select("member", "n_shingles", F.explode("lead").alias("shingle"))
     shared = meetings.groupBy("shingle").agg(F.count("*").alias("groups")).where("groups > 1").select("shingle")
     meetings = _stored(meetings.join(shared, "shingle"), "shingle-meetings")
 
-    def near(a: str, b: str) -> str:
-        return f"100 * {a} >= {percent} * {b} AND 100 * {b} >= {percent} * {a}"
-
-    # Beyond its first shingles, a set has less than `percent` % of itself to share.  The rest
-    # of the overlap that a link needs must be among the first ones.
-    later = f"ceil({percent} * greatest(n_shingles_a, n_shingles_b) / 100) - 1"
-    needed = F.expr(f"cast(ceil({percent} * (n_shingles_a + n_shingles_b) / {100 + percent}) - ({later}) as int)")
-
+    needed = _needed(percent)
     differing = "aggregate(zip_with(sketch_a, sketch_b, (x, y) -> bit_count(x ^ y)), 0, (total, x) -> total + x)"
 
     def side(name: str) -> DataFrame:
@@ -209,7 +253,7 @@ def _components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
         return rows.join(joined, rows["member"] == joined["node"], "left").withColumn("component", F.coalesce("component", "member")).drop("node")
 
     centre = meetings.groupBy("shingle").agg(F.min(F.struct(F.xxhash64("member").alias("h"), "member", "n_shingles")).alias("c"))
-    to_centre = meetings.join(centre, "shingle").where(F.expr(f"member != c.member AND {near('n_shingles', 'c.n_shingles')}")).select(
+    to_centre = meetings.join(centre, "shingle").where(F.expr(f"member != c.member AND {_near('n_shingles', 'c.n_shingles', percent)}")).select(
         F.col("member").alias("a"), F.col("c.member").alias("b"), F.col("n_shingles").alias("n_shingles_a"), F.col("c.n_shingles").alias("n_shingles_b")
     )
     # A shingle's centre has the least hash, so copies meet the same one at most of their shingles.
@@ -222,24 +266,13 @@ def _components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     links = _stored(verified(first_pairs), "shingle-links")
     joined = connected_components(links)
 
-    def unsettled(rows: DataFrame, key: str) -> DataFrame:
-        """Rows with a key that several components have."""
-        split = rows.groupBy(key).agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select(key)
-        return rows.join(split, key)
-
-    def apart(rows: DataFrame, key: str) -> DataFrame:
-        """Pairs of rows with the same key whose members are still in different components."""
-        rows = unsettled(rows, key)
-        left, right = (rows.select(key, *[F.col(c).alias(f"{c}_{side}") for c in rows.columns if c != key]) for side in "ab")
-        return left.join(right, key).where("member_a < member_b AND component_a != component_b")
-
-    met = meetings.select("shingle", "nth", F.col("member").alias("own")).join(everyone, "own")
-    open_meetings = _stored(unsettled(placed(met, joined), "shingle"), "shingle-meetings")
+    met = meetings.select("shingle", F.col("member").alias("own")).join(everyone, "own")
+    open_meetings = _stored(_unsettled(placed(met, joined), "shingle"), "shingle-meetings")
     order = F.xxhash64("member")
     centres = open_meetings.groupBy("shingle", F.pmod(order, F.lit(CENTRES))).agg(F.min(F.struct(order.alias("h"), "member", "n_shingles", "component")).alias("c"))
     to_centres = (
         open_meetings.join(centres.select("shingle", "c"), "shingle")
-        .where(F.expr(f"component != c.component AND {near('n_shingles', 'c.n_shingles')}"))
+        .where(F.expr(f"component != c.component AND {_near('n_shingles', 'c.n_shingles', percent)}"))
         .select(
             F.least("member", "c.member").alias("a"), F.greatest("member", "c.member").alias("b"),
             F.col("n_shingles").alias("n_shingles_a"), F.col("c.n_shingles").alias("n_shingles_b"),
@@ -252,20 +285,8 @@ def _components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
 
     meeting = placed(open_meetings.drop("component"), joined)
     # Members of one group share all first shingles, also those that no other group has.
-    within = apart(placed(everyone, joined), "own").select(F.col("member_a").alias("a"), F.col("member_b").alias("b"))
-    # All sets have their shingles in the same order, so at each one that a pair shares, what both
-    # have before it and after it limits how many first shingles they share.
-    before, after = "least(nth_a, nth_b)", "least(" + ", ".join(f"n_shingles_{x} - ceil({percent} * n_shingles_{x} / 100) - nth_{x}" for x in "ab") + ")"
-    rest = (
-        apart(meeting, "shingle")
-        .where(F.expr(f"own_a != own_b AND {near('n_shingles_a', 'n_shingles_b')}"))
-        .withColumn("needed", needed)
-        .where(f"{before} + 1 + {after} >= needed")
-        .groupBy(F.col("member_a").alias("a"), F.col("member_b").alias("b"), "needed")
-        .agg(F.count("*").alias("shared"))
-        .where("shared >= needed")
-        .select("a", "b")
-    )
+    within = _apart(_unsettled(placed(everyone, joined), "own"), "own").select(F.col("member_a").alias("a"), F.col("member_b").alias("b"))
+    rest = _sharing_enough(meeting, percent).distinct()
     compared = first_pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).unionByName(more_pairs)
     missing = _stored(rest.unionByName(within).join(compared, ["a", "b"], "left_anti"), "shingle-pairs")
     joined = connected_components(links.unionByName(verified(missing)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import math
 import os
 import re
 import zlib
@@ -182,6 +183,24 @@ def test_a_large_cluster_of_loosely_linked_copies(spark, monkeypatch):
     assert max(pairs) < len(texts) * (len(texts) - 1) / 2 / 4
 
 
+def test_pairs_that_share_enough_first_shingles_make_few_rows(spark):
+    """Members with some common shingles only, or with nearly all, do not make a row for each that a pair shares."""
+    random, sets = np.random.default_rng(5), []
+    for i in range(150):
+        sets.append({*range(6), *(1000 + 100 * i + k for k in range(10))})
+    for i in range(30):
+        sets.append({*range(100 + i % 3, 114), *random.choice(range(200, 204), 2, replace=False).tolist()})
+    sizes = [100 + i % 4 for i in range(len(sets))]
+    rows = [(shingle, i, i, sizes[i], i // 2) for i, shingles in enumerate(sets) for shingle in shingles]
+    meetings = spark.createDataFrame(rows, "shingle bigint, own bigint, member bigint, n_shingles bigint, component bigint")
+    found = [tuple(r) for r in jaccard_join._sharing_enough(meetings, 85).collect()]
+    shared = {(a, b): len(sets[a] & sets[b]) for a, b in itertools.combinations(range(len(sets)), 2) if a // 2 != b // 2}
+    needed = {(a, b): math.ceil(85 * (sizes[a] + sizes[b]) / 185) - math.ceil(85 * max(sizes[a], sizes[b]) / 100) + 1 for a, b in shared}
+    enough = {pair for pair in shared if shared[pair] >= needed[pair] > 0}
+    assert enough and enough <= set(found)
+    assert len(found) < sum(shared.values()) / 20
+
+
 def test_sketches_differ_in_no_more_bits_than_sets_in_shingles():
     texts = [random_text(1, 300), random_text(1, 280), random_text(2, 40), "", "one"]
     sets = jaccard_join.ShingleSets(pa.array(texts), 4)
