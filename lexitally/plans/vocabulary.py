@@ -30,21 +30,29 @@ def vocabulary_growth(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def write_search_index(lines: DataFrame, path: str) -> None:
-    """Store where each lower-cased word occurs, one row per (word, file_id, block of 65,536 lines).
+def search_index(lines: DataFrame) -> DataFrame:
+    """Where each lower-cased word occurs, one row per (word, file_id, block of 65,536 lines), sorted by word.
 
-    `lines` has no copies.  The rows are sorted by word, so a lookup skips all files and row groups
-    whose range of words does not hold the one it looks for.
+    `lines` has no copies.  Words go straight to the task that stores them: most occur once on
+    a line, so counting them per line first would hold most of the text in memory.
     """
     # Line numbers count from 1, and so do blocks of them.
     placed = with_block(lines.withColumn("line_no", F.col("line_no") - 1)).withColumn("line_no", F.col("line_no") + 1)
     words = explode_words(placed, keep=["file_id", F.col("_blk").alias("block"), "line_no"])
-    per_line = words.groupBy("word", "file_id", "block", "line_no").agg(F.count(F.lit(1)).alias("cnt"))
-    index = per_line.groupBy("word", "file_id", "block").agg(
-        F.sort_array(F.collect_list("line_no")).alias("lines"), F.sum("cnt").alias("cnt")
-    )
     order = ["word", "file_id", "block"]
-    index.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(path)
+    index = words.repartitionByRange(*order).groupBy(*order).agg(
+        F.sort_array(F.collect_set("line_no")).alias("lines"), F.count(F.lit(1)).alias("cnt")
+    )
+    return index.sortWithinPartitions(*order)
+
+
+def write_search_index(lines: DataFrame, path: str) -> None:
+    """Store the search index of `lines`, which has no copies.
+
+    The rows are sorted by word, so a lookup skips all files and row groups whose range of words
+    does not hold the one it looks for.
+    """
+    search_index(lines).write.parquet(path)
 
 
 def find_words(spark: SparkSession, path: str, words: Sequence[str]) -> DataFrame:

@@ -56,3 +56,11 @@ def test_per_shard_counts_move_no_rows(spark, folder):
         text = plan(df)
         assert "Window" not in text and "hashpartitioning(file_id" not in text
         assert "SortAggregate" not in text
+
+
+def test_search_index_groups_words_only_where_it_stores_them(spark, folder):
+    from lexitally.plans.vocabulary import search_index
+
+    text = plan(search_index(spark.read.parquet(f"{folder}/corpus_lines.parquet")))
+    assert text.count("Exchange") == 1
+    assert "Aggregate" not in text[text.index("Exchange"):]

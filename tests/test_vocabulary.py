@@ -81,6 +81,20 @@ def test_index_lookup(spark, folder, out_dir):
         assert {tuple(r) for r in found.collect()} == want
 
 
+def test_index_of_odd_lines(spark):
+    """Made-up lines: repeated words and line numbers, no text, no file, no number, and the edges of a block."""
+    lines = [
+        (1, 1, "b a B"), (1, 2, "a"), (1, 2, "A c"), (1, 65536, "a"), (1, 65537, "a a"),
+        (2, 3, None), (2, 4, " "), (None, 5, "a"), (2, None, "a a"),
+    ]
+    want = [
+        ("a", None, 0, (5,), 1), ("a", 1, 0, (1, 2, 65536), 4), ("a", 1, 1, (65537,), 2), ("a", 2, None, (), 2),
+        ("b", 1, 0, (1,), 2), ("c", 1, 0, (2,), 1),
+    ]
+    frame = spark.createDataFrame(lines, "file_id bigint, line_no bigint, text string")
+    assert rows(vocabulary.search_index(frame)) == sorted(want, key=repr)
+
+
 def one_edit_apart(a: str, b: str) -> bool:
     splits = [(a[:i], a[i:]) for i in range(len(a) + 1)]
     return a != b and (
