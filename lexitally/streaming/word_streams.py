trending_words_sliding: count six hours once and add up the windows

Symptom: The stream moves several times more data between tasks than it reads, and its state holds every word four times.
Evidence: On 0.07 GB, 405 MB were written to shuffles: 217 MB of them words copied into each of the four 24-hour windows around them before counting, and 80 MB the same counts read back for ranking.
Fix: The stream counts words per six hours. Windows are added up from those counts, for words frequent enough in some six hours to rank. An output folder written before is counted afresh under its subfolder "quarters".
Effect, together with 1 more commit on this code: at 1 GB of input CPU 975 -> 860 s, shuffle 4.23 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.87 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 151 -> 104 MB; at 6 GB of input CPU 4468 -> 2480 s, shuffle 16.62 -> 10.28 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 4.45 GB, longest task 27 -> 17 s, peak JVM execution memory of a task 403 -> 168 MB; with hot keys, at 1 GB of input CPU 1100 -> 792 s, shuffle 4.23 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.87 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 151 -> 104 MB.

@@ -23,7 +23,7 @@ from lexitally.functions.text import WORD_PATTERN, word_count
 from lexitally.operators.ranking import top_k_per_group
 from lexitally.operators.stopwords import drop_stopwords
 from lexitally.operators.tokens import explode_words
-from lexitally.session import fresh_dir
+from lexitally.session import fresh_dir, stored_table
 from lexitally.sources.streams import corpus_stream
 from lexitally.sources.tables import stop_list
 
@@ -140,13 +140,10 @@ def streaming_word_counts(spark: SparkSession, folder: str, out_dir: str | None
     return latest_values(spark, f"{out}/log", ["word"], ["cnt"])
 
 
-def _windowed_counts(
-    spark: SparkSession, folder: str, out: str, duration: str, slide: str | None = None
-) -> DataFrame:
+def _windowed_counts(spark: SparkSession, folder: str, out: str, duration: str) -> DataFrame:
     lines = distinct_timed_lines(corpus_stream(spark, folder))
     words = _words(spark, folder, lines, ["published_at"])
-    window = F.window("published_at", duration, slide) if slide else F.window("published_at", duration)
-    counts = words.groupBy(window.alias("window"), "word").agg(F.count(F.lit(1)).alias("cnt"))
+    counts = words.groupBy(F.window("published_at", duration).alias("window"), "word").agg(F.count(F.lit(1)).alias("cnt"))
     counts = counts.select(F.col("window.start").alias("window_start"), "word", "cnt")
     run_update_stream(counts, f"{out}/log")
     return latest_values(spark, f"{out}/log", ["window_start", "word"], ["cnt"])
@@ -166,11 +163,30 @@ def streaming_top_words_per_day(spark: SparkSession, folder: str, out_dir: str |
     return ranked.select(F.col("window_start").alias("day_start"), "rank", "word", "cnt")
 
 
+def top_words_of_sliding_days(quarters: DataFrame, k: int) -> DataFrame:
+    """Top K words of every 24 hours that overlap the six-hour `quarters` (window_start, word, cnt).
+
+    The K best words of a quarter also count in each day around it, so no word ranks in such a day
+    with less than the K-th of them has.  A word that ranks has a fourth of its count or more in its
+    best quarter; those too rare for that in every quarter are left out before days are added up.
+    """
+    last = top_k_per_group(quarters, ["window_start"], k).where(F.col("rank") == k)
+    last = stored_table(last.select("window_start", F.col("cnt").alias("least")), "quarter-ranks")
+    frequent = F.col("cnt") * 4 >= F.coalesce("least", F.lit(0))
+    able = stored_table(quarters.join(last, "window_start", "left").where(frequent).select("word").distinct(), "able-words")
+    days = F.explode(F.array(*[F.expr(f"window_start - INTERVAL {hours} HOURS") for hours in (0, 6, 12, 18)]))
+    spread = quarters.join(able, "word", "left_semi").select(days.alias("window_start"), "word", "cnt")
+    return top_k_per_group(spread.groupBy("window_start", "word").agg(F.sum("cnt").alias("cnt")), ["window_start"], k)
+
+
 def trending_words_sliding(spark: SparkSession, folder: str, out_dir: str | None = None, k: int = 10) -> DataFrame:
-    """Top 10 words over 24-hour windows of publication time that advance every 6 hours."""
+    """Top 10 words over 24-hour windows of publication time that advance every 6 hours.
+
+    The stream counts each word once, in its six hours; the windows are added up from those counts.
+    """
     out = out_dir or fresh_dir(spark, "trending_words_sliding")
-    counts = _windowed_counts(spark, folder, out, "24 hours", "6 hours")
-    return top_k_per_group(counts, ["window_start"], k).select("window_start", "rank", "word", "cnt")
+    quarters = stored_table(_windowed_counts(spark, folder, f"{out}/quarters", "6 hours"), "quarter-counts")
+    return top_words_of_sliding_days(quarters, k).select("window_start", "rank", "word", "cnt")
 
 
 def streaming_source_volume(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import tempfile
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
@@ -80,6 +81,31 @@ def test_sliding_windows_of_a_day_every_six_hours(spark, folder, out_dir):
     assert sorted((utc(r.window_start), r.rank, r.word, r.cnt) for r in got.collect()) == sorted(expected)
 
 
+def test_sliding_windows_count_each_word_once(spark, folder, out_dir):
+    word_streams.trending_words_sliding(spark, folder, out_dir=out_dir)
+    stops = brute.stop_set(folder)
+    words = sum(w not in stops for _, text in _distinct_timed_lines(folder) for w in brute.words(text))
+    assert spark.read.parquet(f"{out_dir}/quarters/log").agg({"cnt": "sum"}).first()[0] == words
+
+
+@pytest.mark.parametrize("k", [0, 1, 3, 50])
+def test_top_words_of_sliding_days(spark, k):
+    """Made-up counts: busy and quiet quarters, gaps, ties, and words that rank only by their sum."""
+    choose, six = random.Random(5), timedelta(hours=6)
+    counts = {}
+    for quarter in [*range(9), 12, 20, 21]:
+        for word in choose.sample("abcdefghijklmnopqrst", 2 if quarter % 4 == 3 else 15):
+            counts[datetime(2026, 3, 28) + quarter * six, word] = choose.choice([1, 2, 3, 8]) * (1 if quarter % 2 else 5)
+    per_window = defaultdict(Counter)
+    for (start, word), cnt in counts.items():
+        for back in range(4):
+            per_window[start - back * six][word] += cnt
+    expected = [(start, *row) for start, c in per_window.items() for row in brute.ranked(c, k)]
+    frame = spark.createDataFrame([(*key, cnt) for key, cnt in counts.items()], "window_start timestamp, word string, cnt bigint")
+    got = word_streams.top_words_of_sliding_days(frame, k).select("window_start", "rank", "word", "cnt")
+    assert rows(got) == sorted(expected, key=repr)
+
+
 def test_incremental_table_survives_stops(spark, folder, out_dir):
     batch = rows(word_counts(corpus_lines(spark, folder), stop_list(spark, folder)))
     files = incremental.pending_files(spark, folder, out_dir).count()
