@@ -86,9 +86,13 @@ def latest_values(
 ) -> DataFrame:
     """The current table: for each key, its values from the latest batch that updated it.
 
-    With `snapshot` (from `compact_update_log`), only batches after it are read.
+    With `snapshot` (from `compact_update_log`), only batches after it are read.  A batch holds each
+    key once, so where only one has rows, as after a first run, these are the table and don't move.
     """
     log = _log_since(spark, out_dir, snapshot)
+    some = log.select("batch_id").first()
+    if some is None or log.where(F.col("batch_id") != some["batch_id"]).isEmpty():
+        return log.select(*keys, *values)
     return log.groupBy(*keys).agg(*[F.max_by(v, "batch_id").alias(v) for v in values])
 
 

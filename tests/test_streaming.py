@@ -167,6 +167,27 @@ def test_compacted_log_reads_the_same_table(spark, folder, arriving, out_dir):
     assert rows(word_streams.latest_values(spark, log, ["word"], ["cnt"], snapshot=first)) == full
 
 
+def test_rows_of_a_single_batch_are_not_moved(spark, folder, arriving, out_dir):
+    def moved(table):
+        return "Exchange" in table._jdf.queryExecution().executedPlan().toString()
+
+    deliver(spark, folder, arriving, 1, "file_id < 20")
+    first = word_streams.windowed_word_counts(spark, arriving, out_dir=out_dir)
+    assert not moved(first)
+    before = {(r.window_start, r.word): r.cnt for r in first.collect()}
+    assert len(before) == first.count()
+    deliver(spark, folder, arriving, 2, "file_id >= 20")
+    second = word_streams.windowed_word_counts(spark, arriving, out_dir=out_dir)
+    assert moved(second) and rows(second) == rows(word_streams.windowed_word_counts(spark, folder))
+    assert any(before.get((r.window_start, r.word), r.cnt) < r.cnt for r in second.collect())
+
+
+def test_an_update_log_without_rows_is_an_empty_table(spark, out_dir):
+    spark.createDataFrame([], "word string, cnt bigint").write.parquet(f"{out_dir}/batch_id=0")
+    table = word_streams.latest_values(spark, out_dir, ["word"], ["cnt"])
+    assert table.columns == ["word", "cnt"] and table.collect() == []
+
+
 def test_lines_that_arrive_late_still_count(spark, tiny_folder, out_dir):
     """Made-up lines: the newest file is delivered first, then lines 31 and 90 days older."""
     root = tempfile.mkdtemp(prefix="lexitally-late-")
